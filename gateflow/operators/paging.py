@@ -80,3 +80,22 @@ def paginate(df: DataFrame, order: Sequence[Column], page: int = 1, page_size: i
     return (rows.withColumn("total_records", total)
                 .withColumn("total_pages",
                             F.ceil(F.col("total_records") / F.lit(page_size)).cast("bigint")))
+
+
+def with_row_numbers(df: DataFrame, col: str = "row_no") -> DataFrame:
+    """Number rows 1.. in their current partition order without one-task windows.
+
+    For a deterministic input (a file scan or a checkpoint), each row's number
+    is its partition's offset plus its position there, read from
+    `monotonically_increasing_id` (partition in the high bits, position in
+    the low 33).  The offsets table has one row per partition.
+    """
+    mono = F.monotonically_increasing_id()
+    tagged = df.select("*", F.shiftright(mono, 33).alias("_part"),
+                       mono.bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"))
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (tagged.join(F.broadcast(offsets), "_part")
+                  .withColumn(col, (F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
+                  .drop("_part", "_pos", "_offset"))
