@@ -98,7 +98,7 @@ def unify_history(stored: DataFrame, ingest: DataFrame, legacy: DataFrame,
     best = parts.groupBy(*EVENT_KEY).agg(F.min(packed).alias("_b"))
     names = F.array(*[F.lit(n) for n in SOURCE_ORDER])
     return best.select(*[F.col(c) if c in EVENT_KEY else F.col(f"_b.{c}").alias(c) for c in EVENT_COLUMNS],
-                       F.element_at(names, F.col("_b._rank") + 1).alias("source"))
+                       F.try_element_at(names, F.col("_b._rank") + 1).alias("source"))
 
 
 def stored_once(ev: DataFrame) -> DataFrame:

@@ -184,7 +184,8 @@ def top_values(ev: DataFrame, period: str, as_of=None, start=None, end=None,
                       F.coalesce("gate", na).alias("gate"),
                       F.coalesce("color", na).alias("color"),
                       F.coalesce(F.col("_hour").cast("string"), na).alias("hour"),
-                      F.coalesce(F.element_at(names, F.col("_dow") + 1), na).alias("weekday"))
+                      F.coalesce(F.when(F.col("_dow").isNotNull(),
+                                        F.try_element_at(names, F.col("_dow") + 1)), na).alias("weekday"))
 
 
 def traffic_summary(ev: DataFrame, period: str, as_of=None, start=None, end=None,
