@@ -80,9 +80,13 @@ def period_report(ev: DataFrame, period: str, as_of=None, start=None, end=None,
 
     entries, exits, total; category, gate, color, zone; category_entries,
     category_exits; instant; hour; day; weekday_hour (`d:h`); busiest_hour;
-    change_current, change_previous, change_pct.  One scan, one aggregation.
+    change_current, change_previous, change_pct.  One scan, one aggregation:
+    the aggregated groups (one row per group, far fewer than events) are
+    checkpointed once and reshaped three ways from there.
     """
-    g = _bundle(ev, period, as_of, start, end, vehicles_only, _SETS)
+    from gateflow.session import work_dir
+    work_dir(ev.sparkSession)
+    g = _bundle(ev, period, as_of, start, end, vehicles_only, _SETS).checkpoint(eager=True)
     s = F.col("_set")
     key = (F.when(s == "category", F.col("category"))
            .when(s == "gate", F.col("gate"))

@@ -149,7 +149,7 @@ def unify_event_history(spark: SparkSession, stored: DataFrame, raw: DataFrame,
         history.legacy_events(legacy),
         history.snapshot_events(snapshots))
     out = unified.withColumn("event_date", F.to_date("timestamp"))
-    (out.repartitionByRange("event_date", "gate", "insertion_id")
+    (out.hint("rebalance", "event_date")
         .write.mode("overwrite").partitionBy("event_date").parquet(table_path))
     return spark.read.parquet(table_path).select(*EVENT_COLUMNS, "source")
 
@@ -241,7 +241,7 @@ def write_visits(visits_df: DataFrame, path: str, mode: str = "overwrite") -> No
     With mode `dynamic`, only the entry days present in the rows are replaced.
     """
     out = visits_df.withColumn("entry_date", F.to_date("entry_time"))
-    writer = out.repartitionByRange("entry_date", "entry_gate", "insertion_id").write
+    writer = out.hint("rebalance", "entry_date").write
     if mode == "dynamic":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

@@ -40,12 +40,13 @@ def with_event_date(ev: DataFrame) -> DataFrame:
 def write_events(ev: DataFrame, path: str, mode: str = "append") -> None:
     """Write events partitioned by UTC day.
 
-    Rows are range-partitioned on (event_date, gate, insertion_id) before the
-    write: each task then writes one or two day folders, and a busy day is
-    split over several tasks instead of landing in one.
+    Rows are clustered by event_date with a `rebalance` hint before the write:
+    adaptive execution then splits a busy day over several tasks and merges
+    quiet days into one, so each task writes few, well-sized files, without
+    the extra sampling pass of a range partitioning.
     """
     out = with_event_date(ev.select(*EVENT_COLUMNS))
-    (out.repartitionByRange("event_date", "gate", "insertion_id")
+    (out.hint("rebalance", "event_date")
         .write.mode(mode)
         .partitionBy("event_date")
         .parquet(path))
