@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gateflow.operators import filters, paging, periods, reports, stats
 from gateflow.plans.warehouse import DEFAULT_PERIOD, events, latest_instant

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gateflow.schema import EVENT_COLUMNS, EVENT_KEY, EVENT_SCHEMA
+from gateflow.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
@@ -25,11 +25,14 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 def distinct_events(ev: DataFrame) -> DataFrame:
     """Each event once.
 
-    A row stored twice is stored in full, so equal (gate, insertion_id) means
-    equal rows and de-duplicating on the key is exact.  Planned as a hash
-    aggregate on the key with map-side partial de-duplication.
+    A row stored twice is stored in full, so rows equal on (gate,
+    insertion_id) are equal in every column and a full-row distinct is exact.
+    It plans as a hash aggregate whose partial step runs before the shuffle,
+    so copies collapse on the map side however many there are (a key-only
+    `dropDuplicates` would keep the other columns with `first()`, which needs
+    a sort-based aggregate).
     """
-    return ev.dropDuplicates(EVENT_KEY)
+    return ev.distinct()
 
 
 def with_event_date(ev: DataFrame) -> DataFrame:
