@@ -238,3 +238,27 @@ def share_of_total(ev: DataFrame, period: str, as_of=None, start=None, end=None,
     groups = kept.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy())
     return groups.withColumn("share", F.round(F.col("count") * 100.0 / total, digits))
+
+
+def site_of(gate: str | Column = "gate") -> Column:
+    """The site part of a gate id (`lot0001` of `lot0001_car_in`)."""
+    g = F.col(gate) if isinstance(gate, str) else gate
+    return F.substring_index(g, "_", 1)
+
+
+def site_occupancy(ev: DataFrame, period: str, as_of=None, start=None, end=None,
+                   vehicles_only: bool = True) -> DataFrame:
+    """Vehicles inside each site, hour by hour, relative to the period start.
+
+    Per site and UTC hour: entries, exits, net = entries - exits, and
+    occupancy = the running sum of net since the start of the period.  Only
+    hours with an entry or exit appear; the level carries over the gaps.
+    Counted per (site, hour) first, so the running-sum window sees at most one
+    row per hour of the period for a site, however busy the site is.
+    """
+    kept = kept_events(ev, period, as_of, start, end, vehicles_only).where(is_entry() | is_exit())
+    hourly = (kept.groupBy(site_of().alias("site"), F.date_trunc("hour", "timestamp").alias("hour"))
+                  .agg(F.count_if(is_entry()).alias("entries"), F.count_if(is_exit()).alias("exits"))
+                  .withColumn("net", F.col("entries") - F.col("exits")))
+    running = Window.partitionBy("site").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return hourly.withColumn("occupancy", F.sum("net").over(running).cast("bigint"))

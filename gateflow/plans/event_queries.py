@@ -213,3 +213,9 @@ def activity_feed(spark: SparkSession, root: str) -> DataFrame:
 def latest_per_gate(spark: SparkSession, root: str) -> DataFrame:
     from gateflow.operators.windows import latest_per_gate as per_gate
     return per_gate(events(spark, root), n=5)
+
+
+def site_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles inside each site by hour over the month of the newest event."""
+    ev, p = _period_args(spark, root)
+    return stats.site_occupancy(ev, **p)

@@ -282,3 +282,14 @@ SELECT * FROM (
          {_EVENT_COLS}
   FROM ev) WHERE rank <= 5
 """
+
+SITE_OCCUPANCY_SQL = _EV + """
+, h AS (
+  SELECT split_part(gate, '_', 1) AS site, date_trunc('hour', ts) AS hour,
+         count(*) FILTER (WHERE direction = 'entry') AS entries,
+         count(*) FILTER (WHERE direction = 'exit') AS exits
+  FROM kept WHERE direction IS NOT NULL GROUP BY 1, 2)
+SELECT site, hour, entries, exits, entries - exits AS net,
+       CAST(sum(entries - exits) OVER (PARTITION BY site ORDER BY hour) AS BIGINT) AS occupancy
+FROM h
+"""

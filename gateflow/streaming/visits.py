@@ -23,8 +23,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +35,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from gateflow.functions.events import is_entry, is_exit, is_plated
 from gateflow.streaming.common import with_trigger
 
+# The state function runs in Python workers; shipping this module's code by
+# value lets executors run it without gateflow installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _OUT_SCHEMA = ("insertion_id string, license_plate string, category string, color string, "
                "entry_gate string, entry_us long, exit_gate string, exit_us long, zone string, "
                "description string, exit_insertion_id string")
