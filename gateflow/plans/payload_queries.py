@@ -15,8 +15,9 @@ PAYLOADS = "gate_payloads"
 
 
 def _payloads(spark: SparkSession, root: str) -> DataFrame:
+    from gateflow.sources.events import spread
     from gateflow.sources.payloads import PAYLOAD_COLUMNS
-    return table(spark, root, PAYLOADS).select(*PAYLOAD_COLUMNS)
+    return spread(table(spark, root, PAYLOADS).select(*PAYLOAD_COLUMNS))
 
 
 def validate_payloads(spark: SparkSession, root: str) -> DataFrame:

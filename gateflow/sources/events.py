@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from gateflow.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrived in fewer partitions than the cluster has cores.
+
+    Used before CPU-heavy per-row work such as parsing message bodies: a
+    large landing arrives in many file splits and is left alone, while a
+    small one (a single row group) would otherwise parse in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Scan an event table (a Parquet file or a folder partitioned by event_date).
 
