@@ -34,17 +34,33 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 
 def _stored(spark: SparkSession, table_path: str) -> DataFrame | None:
-    return read_events(spark, table_path) if table_exists(spark, table_path) else None
+    """The stored keys: the table's key index when it has one, else its key columns."""
+    from gateflow.sources.keyindex import stored_keys
+    return stored_keys(spark, table_path)
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, table_path: str, key_cols=("gate", "insertion_id"),
+def append_events(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
+    """Append events, then their keys to the table's key index (when it has one).
+
+    Events are written first: if the job stops between the two writes, a
+    re-run appends the same rows again as full copies, which every reader
+    drops, and records their keys.  Keys written first could instead hide rows
+    that were never stored.
+    """
+    from gateflow.sources.keyindex import append_keys, index_path
+    write_events(rows, table_path, mode="append")
+    if table_exists(spark, index_path(table_path)):
+        append_keys(rows, table_path)
+
+
+def _append_new(spark: SparkSession, rows: DataFrame, table_path: str,
                 quarantine: tuple[DataFrame, str] | None = None) -> DataFrame:
     out = _materialize(rows.select(*EVENT_COLUMNS))
     if quarantine is not None:
         rejects, qpath = quarantine
         write_quarantine(spark, rejects, qpath)
     if not out.isEmpty():
-        write_events(out, table_path, mode="append")
+        append_events(spark, out, table_path)
     return out
 
 
@@ -62,10 +78,15 @@ def write_quarantine(spark: SparkSession, rejects: DataFrame, path: str,
 # -- event table maintenance ----------------------------------------------------
 
 def compact_event_table(spark: SparkSession, source_path: str, table_path: str) -> DataFrame:
-    """Rewrite an event table with each event once, partitioned by event_date."""
+    """Rewrite an event table with each event once, partitioned by event_date.
+
+    The table's key index is rebuilt beside it.
+    """
+    from gateflow.sources.keyindex import rebuild_keys
     ensure_utc(spark)
     ev = distinct_events(read_events(spark, source_path))
     write_events(ev, table_path, mode="overwrite")
+    rebuild_keys(spark, table_path)
     return read_events_with_date(spark, table_path)
 
 
@@ -100,10 +121,12 @@ def ingest_payloads(spark: SparkSession, landing_path: str, table_path: str,
 
 def replay_payload_archive(spark: SparkSession, archive_path: str, table_path: str) -> DataFrame:
     """Rebuild an event table from the raw archive alone; two replays are identical."""
+    from gateflow.sources.keyindex import rebuild_keys
     from gateflow.sources.payloads import read_archive
     ensure_utc(spark)
     events = ingest.ingest_events(read_archive(spark, archive_path), None).select(*EVENT_COLUMNS)
     write_events(events, table_path, mode="overwrite")
+    rebuild_keys(spark, table_path)
     return read_events(spark, table_path)
 
 
@@ -114,8 +137,7 @@ def merge_legacy_events(spark: SparkSession, legacy: DataFrame, table_path: str)
     stored and appends nothing.
     """
     ensure_utc(spark)
-    stored = read_events(spark, table_path)
-    _append_new(spark, history.merge_legacy(stored, legacy), table_path)
+    _append_new(spark, history.merge_legacy(_stored(spark, table_path), legacy), table_path)
     return read_events(spark, table_path)
 
 

@@ -1,0 +1,81 @@
+"""A key index beside the event table, so ingest reads only the keys it can hit.
+
+Ingest must skip keys already stored, but reading every stored key for each
+batch costs more and more as the table grows.  The index holds only
+(gate, insertion_id), partitioned by
+
+* `id_block`: the numeric track id divided by a block size (ids count up per
+  gate, so a batch touches one or two recent blocks, plus the blocks of
+  replayed rows), -1 for ids that are not numbers, and
+* `gate_bucket`: a hash bucket of the gate.
+
+The batch computes the same two columns; the few (block, bucket) values it
+touches (at most the blocks touched times GATE_BUCKETS) become a literal
+partition filter, so the scan lists only those index partitions, and the
+key join runs on what is left.  Every writer of the event table appends the
+keys it writes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gateflow.sources.events import read_events, table_exists
+
+ID_BLOCK = 10_000_000
+GATE_BUCKETS = 16
+INDEX_COLUMNS = ["gate", "insertion_id", "id_block", "gate_bucket"]
+
+
+def index_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}_keys"
+
+
+def id_block(insertion_id: Column) -> Column:
+    return F.coalesce(F.floor(insertion_id.try_cast("bigint") / F.lit(ID_BLOCK)), F.lit(-1)).cast("int")
+
+
+def gate_bucket(gate: Column) -> Column:
+    return F.pmod(F.xxhash64(gate), F.lit(GATE_BUCKETS)).cast("int")
+
+
+def with_index_columns(df: DataFrame) -> DataFrame:
+    """The key with its two partition columns."""
+    return df.select("gate", "insertion_id", id_block(F.col("insertion_id")).alias("id_block"),
+                     gate_bucket(F.col("gate")).alias("gate_bucket"))
+
+
+def append_keys(rows: DataFrame, table_path: str) -> None:
+    """Record the keys of rows just appended to the event table."""
+    (with_index_columns(rows).hint("rebalance", "id_block", "gate_bucket")
+        .write.mode("append").partitionBy("id_block", "gate_bucket").parquet(index_path(table_path)))
+
+
+def rebuild_keys(spark: SparkSession, table_path: str) -> None:
+    """Write the index from the event table (after a rewrite of the table)."""
+    keys = with_index_columns(read_events(spark, table_path)).distinct()
+    (keys.hint("rebalance", "id_block", "gate_bucket")
+         .write.mode("overwrite").partitionBy("id_block", "gate_bucket").parquet(index_path(table_path)))
+
+
+def stored_keys(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The stored keys with their partition columns: from the index when present."""
+    path = index_path(table_path)
+    if table_exists(spark, path):
+        return spark.read.parquet(path).select(
+            "gate", "insertion_id", F.col("id_block").cast("int").alias("id_block"),
+            F.col("gate_bucket").cast("int").alias("gate_bucket"))
+    if table_exists(spark, table_path):
+        return with_index_columns(read_events(spark, table_path))
+    return None
+
+
+def prune_to(stored: DataFrame, batch_keys: DataFrame) -> DataFrame:
+    """Keep only the index partitions holding the batch's (block, bucket) values."""
+    parts = batch_keys.select("id_block", "gate_bucket").distinct().collect()
+    if not parts:
+        return stored.where(F.lit(False))
+    blocks = sorted({r.id_block for r in parts})
+    buckets = sorted({r.gate_bucket for r in parts})
+    return stored.where(F.col("id_block").isin(blocks) & F.col("gate_bucket").isin(buckets))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gateflow.operators import ingest
-from gateflow.sources.events import read_events, table_exists, write_events
+from gateflow.sources.events import table_exists
 from gateflow.sources.payloads import PAYLOAD_COLUMNS, _ARCHIVE_OPTIONS
 from gateflow.streaming.common import payload_stream, with_trigger
 
@@ -18,17 +18,17 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, table_path: str, quaran
     Re-running a batch after a failure appends nothing twice: keys already in
     the table are skipped, and quarantined ids are skipped the same way.
     """
-    from gateflow.plans.jobs import write_quarantine
+    from gateflow.plans.jobs import append_events, write_quarantine
+    from gateflow.sources.keyindex import stored_keys
     checked = ingest.validate_payloads(batch)
     rejects = checked.where(~F.col("is_valid")).select("payload_id", "gate", "received_at",
                                                        "raw_json", "reason")
     write_quarantine(spark, rejects, quarantine_path)
-    stored = read_events(spark, table_path) if table_exists(spark, table_path) else None
-    new = ingest.ingest_events(batch, stored).select(
+    new = ingest.ingest_events(batch, stored_keys(spark, table_path)).select(
         "insertion_id", "license_plate", "category", "color", "timestamp", "gate", "zone", "description")
     new = new.checkpoint(eager=True)
     if not new.isEmpty():
-        write_events(new, table_path, mode="append")
+        append_events(spark, new, table_path)
 
 
 def stream_ingest_payloads(spark: SparkSession, landing_path: str, table_path: str,

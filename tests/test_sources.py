@@ -147,3 +147,22 @@ def test_export_history_and_audit_filters(spark, sf_small):
     for r in parsed.values():
         if not r.filters_valid:
             assert r.categories is None and r.license_prefixes is None
+
+
+def test_key_index_prunes_and_keeps_ingest_exact(spark, sf_small, scratch):
+    from gateflow.sources.keyindex import index_path, stored_keys
+    from gateflow.operators import ingest
+    table = os.path.join(scratch, "events")
+    jobs.compact_event_table(spark, f"{sf_small}/gate_events.parquet", table)
+    assert os.path.isdir(index_path(table))
+    raw = spark.read.parquet(f"{sf_small}/gate_payloads.parquet")
+    with_index = ingest.ingest_events(raw, stored_keys(spark, table))
+    plain = ingest.ingest_events(raw, spark.read.parquet(f"{sf_small}/gate_events.parquet"))
+    key = ["gate", "insertion_id"]
+    assert sorted(map(tuple, with_index.select(*key).collect())) == sorted(map(tuple, plain.select(*key).collect()))
+    plan = with_index._jdf.queryExecution().executedPlan().toString()
+    assert "id_block" in plan and "IN (" in plan
+    appended = jobs.ingest_payloads(spark, sf_small, table, landing_glob="gate_payloads.parquet")
+    index = spark.read.parquet(index_path(table)).select(*key)
+    assert index.count() == index.distinct().count() == spark.read.parquet(table).select(*key).distinct().count()
+    assert appended.count() == with_index.count()
