@@ -27,5 +27,6 @@ def search_events(ev: DataFrame, start=None, end=None, prefixes=None, categories
 
     Pedestrians are kept; rows without a timestamp never match.
     """
+    from gateflow.sources.events import within_days
     pred = event_filters(start, end, prefixes, categories, colors, gates, search)
-    return paginate_distinct(ev.where(pred), newest_first(), page, page_size)
+    return paginate_distinct(within_days(ev, start, end).where(pred), newest_first(), page, page_size)

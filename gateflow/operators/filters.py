@@ -49,7 +49,8 @@ def time_predicate(start=None, end=None, whole_days: bool = False,
 
 def filter_time(ev: DataFrame, start=None, end=None, whole_days: bool = False) -> DataFrame:
     """Events between two optional instants, both inclusive, or two whole UTC days."""
-    return ev.where(time_predicate(start, end, whole_days))
+    from gateflow.sources.events import within_days
+    return within_days(ev, start, end).where(time_predicate(start, end, whole_days))
 
 
 def _as_list(values) -> list:

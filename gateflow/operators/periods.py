@@ -144,11 +144,15 @@ def filter_period(ev: DataFrame, period: str, as_of=None, start=None, end=None,
     event_date partitions) as a plain range.  A row at the shared boundary of
     a `custom` period belongs to both periods and carries both flags.
     """
+    from gateflow.sources.events import within_days
     p = period_for(ev, period, as_of, start, end, week_start)
     ts = F.col("timestamp")
     cur = p.current.contains(ts)
     prev = p.previous.contains(ts) if (with_previous and p.previous is not None) else F.lit(False)
-    return (ev.where(cur | prev)
+    lo, hi = p.current.start, p.current.end
+    if with_previous and p.previous is not None:
+        lo, hi = min(lo, p.previous.start), max(hi, p.previous.end)
+    return (within_days(ev, lo, hi).where(cur | prev)
               .withColumn("is_current", F.coalesce(cur, F.lit(False)))
               .withColumn("is_previous", F.coalesce(prev, F.lit(False))))
 
@@ -156,5 +160,8 @@ def filter_period(ev: DataFrame, period: str, as_of=None, start=None, end=None,
 def current_period(ev: DataFrame, period: str, as_of=None, start=None, end=None,
                    week_start: int = 0) -> DataFrame:
     """Only the rows of the current period, no flags."""
+    from gateflow.sources.events import within_days
     p = period_for(ev, period, as_of, start, end, week_start)
-    return ev.where(p.current.contains(F.col("timestamp")))
+    if p.current.start > p.current.end:
+        return ev.where(F.lit(False))
+    return within_days(ev, p.current.start, p.current.end).where(p.current.contains(F.col("timestamp")))

@@ -20,7 +20,7 @@ from gateflow.operators.periods import as_instant, filter_period
 from gateflow.operators.stats import (WEEKDAY_NAMES, change_label, daily_counts,
                                       day_of_week, hour_of_day, kept_events,
                                       share_of_total, weekday_hour_counts)
-from gateflow.sources.events import distinct_events
+from gateflow.sources.events import distinct_events, within_days
 
 # grouping columns of the period bundle; each set is one statistic
 _SETS = {
@@ -245,7 +245,7 @@ def live_dashboard(ev: DataFrame, as_of) -> DataFrame:
     midnight = now.replace(hour=0, minute=0, second=0, microsecond=0)
     recent_from = now - dt.timedelta(minutes=10)
     lo = min(midnight - dt.timedelta(days=1), recent_from)
-    rows = distinct_events(ev.where(time_predicate(lo, now)))
+    rows = distinct_events(within_days(ev, lo, now).where(time_predicate(lo, now)))
     ts = F.col("timestamp")
     today = ts >= F.lit(midnight)
     yesterday = (ts >= F.lit(midnight - dt.timedelta(days=1))) & (ts < F.lit(midnight))

@@ -17,7 +17,7 @@ from gateflow.functions.events import is_entry, is_exit, is_vehicle, direction
 from gateflow.functions.numbers import percent_change
 from gateflow.operators.filters import time_predicate
 from gateflow.operators.periods import as_instant, current_period, filter_period
-from gateflow.sources.events import distinct_events
+from gateflow.sources.events import distinct_events, within_days
 
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 
@@ -47,14 +47,14 @@ def _day_start(t: dt.datetime) -> dt.datetime:
 def category_counts(ev: DataFrame, start=None, end=None) -> DataFrame:
     """Events per category, pedestrians included; a NULL category is its own group."""
     if start is not None or end is not None:
-        ev = ev.where(time_predicate(start, end))
+        ev = within_days(ev, start, end).where(time_predicate(start, end))
     return distinct_events(ev).groupBy("category").agg(F.count(F.lit(1)).alias("count"))
 
 
 def today_counts(ev: DataFrame, as_of) -> DataFrame:
     """Today's vehicle entries and exits, and today's total of all events."""
     now = as_instant(as_of)
-    today = distinct_events(ev.where(time_predicate(_day_start(now), now)))
+    today = distinct_events(within_days(ev, _day_start(now), now).where(time_predicate(_day_start(now), now)))
     veh = is_vehicle()
     return today.agg(F.count_if(veh & is_entry()).alias("entries"),
                      F.count_if(veh & is_exit()).alias("exits"),
@@ -64,7 +64,8 @@ def today_counts(ev: DataFrame, as_of) -> DataFrame:
 def recent_counts(ev: DataFrame, as_of, minutes: int = 10) -> DataFrame:
     """Entries and exits from as_of less `minutes` to as_of, both inclusive."""
     now = as_instant(as_of)
-    recent = distinct_events(ev.where(time_predicate(now - dt.timedelta(minutes=minutes), now)))
+    since = now - dt.timedelta(minutes=minutes)
+    recent = distinct_events(within_days(ev, since, now).where(time_predicate(since, now)))
     return recent.agg(F.count_if(is_entry()).alias("entries"),
                       F.count_if(is_exit()).alias("exits"))
 
@@ -80,7 +81,8 @@ def change_label(today: Column, yesterday: Column) -> Column:
 def _two_day_counts(ev: DataFrame, now: dt.datetime) -> DataFrame:
     """Today's and all of yesterday's entries and exits, any category: one scan."""
     midnight = _day_start(now)
-    rows = distinct_events(ev.where(time_predicate(midnight - dt.timedelta(days=1), now)))
+    since = midnight - dt.timedelta(days=1)
+    rows = distinct_events(within_days(ev, since, now).where(time_predicate(since, now)))
     is_today = F.col("timestamp") >= F.lit(midnight)
     return rows.agg(F.count_if(is_today & is_entry()).alias("te"),
                     F.count_if(is_today & is_exit()).alias("tx"),

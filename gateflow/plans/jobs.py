@@ -127,7 +127,7 @@ def replay_payload_archive(spark: SparkSession, archive_path: str, table_path: s
     events = ingest.ingest_events(read_archive(spark, archive_path), None).select(*EVENT_COLUMNS)
     write_events(events, table_path, mode="overwrite")
     rebuild_keys(spark, table_path)
-    return read_events(spark, table_path)
+    return read_events(spark, table_path).select(*EVENT_COLUMNS)
 
 
 def merge_legacy_events(spark: SparkSession, legacy: DataFrame, table_path: str) -> DataFrame:
@@ -138,7 +138,7 @@ def merge_legacy_events(spark: SparkSession, legacy: DataFrame, table_path: str)
     """
     ensure_utc(spark)
     _append_new(spark, history.merge_legacy(_stored(spark, table_path), legacy), table_path)
-    return read_events(spark, table_path)
+    return read_events(spark, table_path).select(*EVENT_COLUMNS)
 
 
 def load_event_snapshots(spark: SparkSession, csv_path: str, table_path: str,
@@ -219,8 +219,9 @@ def export_events(spark: SparkSession, ev: DataFrame, path: str, audit_path: str
     from gateflow.functions.events import is_vehicle
     from gateflow.operators.paging import newest_first
     ensure_utc(spark)
+    from gateflow.sources.events import within_days
     pred = event_filters(start, end, prefixes, categories, colors, gates, search) & is_vehicle()
-    rows = distinct_events(ev.where(pred))
+    rows = distinct_events(within_days(ev, start, end).where(pred))
     written = _export_csv(rows, newest_first(), EXPORT_COLUMNS, path, EXPORT_TIMESTAMP_FORMAT)
     filters = _filters_doc(startDate=start, endDate=end, licensePrefix=prefixes, categories=categories,
                            colors=colors, gates=gates, search=search)

@@ -24,17 +24,39 @@ def spread(df: DataFrame) -> DataFrame:
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Scan an event table (a Parquet file or a folder partitioned by event_date).
 
-    Only the eight event columns are returned; the partition column, when
-    present, stays available to the optimizer for pruning through filters on
-    `timestamp` that the operators mirror onto `event_date`.
+    The eight event columns, plus `event_date` when the table is partitioned
+    by it: operators mirror their time bounds onto it (`within_days`) so a
+    period reads only its day folders.
     """
     df = spark.read.parquet(path)
     cols = [F.col(c).cast(EVENT_SCHEMA[c].dataType).alias(c) if c in df.columns
             else F.lit(None).cast(EVENT_SCHEMA[c].dataType).alias(c)
             for c in EVENT_COLUMNS]
+    if "event_date" in df.columns:
+        cols.append(F.col("event_date").cast("date").alias("event_date"))
     return df.select(*cols)
 
 
+def within_days(ev: DataFrame, start=None, end=None) -> DataFrame:
+    """Keep the day partitions that can hold instants in [start, end].
+
+    A filter on `timestamp` alone cannot prune the table's `event_date`
+    folders; this adds the matching literal bounds on `event_date` (the UTC
+    day of `timestamp`) when the frame has that column, so the scan lists
+    only those days.  Rows are unchanged: the exact bounds still apply on
+    `timestamp`.
+    """
+    if "event_date" not in ev.columns or (start is None and end is None):
+        return ev
+    from gateflow.operators.periods import as_instant
+    pred = F.lit(True)
+    if start is not None:
+        pred = pred & (F.col("event_date") >= F.lit(as_instant(start).date()))
+    if end is not None:
+        pred = pred & (F.col("event_date") <= F.lit(as_instant(end).date()))
+    return ev.where(pred)
+
+
 def distinct_events(ev: DataFrame) -> DataFrame:
     """Each event once.
 

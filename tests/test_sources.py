@@ -166,3 +166,18 @@ def test_key_index_prunes_and_keeps_ingest_exact(spark, sf_small, scratch):
     index = spark.read.parquet(index_path(table)).select(*key)
     assert index.count() == index.distinct().count() == spark.read.parquet(table).select(*key).distinct().count()
     assert appended.count() == with_index.count()
+
+
+def test_period_filters_prune_day_partitions(spark, sf_small, scratch):
+    from gateflow.operators import stats
+    from gateflow.plans.warehouse import latest_instant
+    from gateflow.sources.events import read_events
+    table = os.path.join(scratch, "events")
+    jobs.compact_event_table(spark, f"{sf_small}/gate_events.parquet", table)
+    part, flat = read_events(spark, table), read_events(spark, f"{sf_small}/gate_events.parquet")
+    as_of = latest_instant(flat)
+    got = stats.category_change(part, "week", as_of)
+    want = stats.category_change(flat, "week", as_of)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan or "event_date#" in plan.split("PartitionFilters")[1][:200]
