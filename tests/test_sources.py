@@ -181,3 +181,18 @@ def test_period_filters_prune_day_partitions(spark, sf_small, scratch):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan or "event_date#" in plan.split("PartitionFilters")[1][:200]
+
+
+def test_refresh_visits_equals_full_rematch_and_is_repeatable(spark, sf_small, scratch):
+    from gateflow.operators.visits import match_visits
+    from gateflow.sources.events import read_events
+    table, vpath = os.path.join(scratch, "events"), os.path.join(scratch, "visits")
+    jobs.compact_event_table(spark, f"{sf_small}/gate_events.parquet", table)
+    jobs.build_visits(spark, table, vpath)
+    appended = jobs.ingest_payloads(spark, sf_small, table, landing_glob="gate_payloads.parquet")
+    got = sorted(map(tuple, jobs.refresh_visits(spark, table, vpath, appended).collect()), key=str)
+    want = sorted(map(tuple, match_visits(read_events(spark, table)).collect()), key=str)
+    assert got == want
+    again = jobs.ingest_payloads(spark, sf_small, table, landing_glob="gate_payloads.parquet")
+    assert again.count() == 0
+    assert sorted(map(tuple, jobs.refresh_visits(spark, table, vpath, again).collect()), key=str) == want
