@@ -98,15 +98,21 @@ def read_events_with_date(spark: SparkSession, table_path: str) -> DataFrame:
 
 def ingest_payloads(spark: SparkSession, landing_path: str, table_path: str,
                     run_date: dt.date | None = None, quarantine_path: str | None = None,
-                    landing_glob: str | None = None) -> DataFrame:
+                    landing_glob: str | None = None, landing_format: str = "parquet") -> DataFrame:
     """Batch ingest of landed messages into the event table; returns the appended rows.
 
+    landing_format: `parquet` (message tables with the payload columns) or
+    `files` (one body per file in `gate=<route>/` folders).
     run_date limits the run to messages received that UTC day (None: all).
     Invalid messages go to the quarantine table with their reason.  Keys
     already stored are skipped, so running again appends nothing.
     """
     ensure_utc(spark)
-    raw = read_landing(spark, landing_path, landing_glob)
+    if landing_format == "files":
+        from gateflow.sources.payloads import read_payload_files
+        raw = read_payload_files(spark, landing_path)
+    else:
+        raw = read_landing(spark, landing_path, landing_glob)
     if run_date is not None:
         day = dt.datetime(run_date.year, run_date.month, run_date.day, tzinfo=UTC)
         raw = raw.where((F.col("received_at") >= F.lit(day))

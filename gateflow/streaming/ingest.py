@@ -34,9 +34,13 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, table_path: str, quaran
 def stream_ingest_payloads(spark: SparkSession, landing_path: str, table_path: str,
                            checkpoint_path: str, quarantine_path: str | None = None,
                            trigger: dict | None = None, glob: str | None = None,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None,
+                           landing_format: str = "parquet") -> StreamingQuery:
     """Validate, flatten and append landed messages once per key, continuously.
 
+    landing_format: `parquet` (message tables) or `files` (one body per file
+    in `gate=<route>/` folders).
+
     The stream's offsets live in the checkpoint; the event table itself is
     the de-duplication state (keys are checked against it per batch), so a
     restart resumes exactly where the last committed batch ended.
@@ -44,7 +48,11 @@ def stream_ingest_payloads(spark: SparkSession, landing_path: str, table_path: s
     from gateflow.session import work_dir
     work_dir(spark)
     qpath = quarantine_path or f"{table_path.rstrip('/')}_quarantine"
-    stream = payload_stream(spark, landing_path, glob, max_files_per_trigger)
+    if landing_format == "files":
+        from gateflow.sources.payloads import payload_file_stream
+        stream = payload_file_stream(spark, landing_path, max_files_per_trigger)
+    else:
+        stream = payload_stream(spark, landing_path, glob, max_files_per_trigger)
     writer = (stream.writeStream
               .foreachBatch(lambda df, _id: _ingest_batch(spark, df, table_path, qpath))
               .option("checkpointLocation", checkpoint_path))

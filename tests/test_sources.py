@@ -196,3 +196,49 @@ def test_refresh_visits_equals_full_rematch_and_is_repeatable(spark, sf_small, s
     again = jobs.ingest_payloads(spark, sf_small, table, landing_glob="gate_payloads.parquet")
     assert again.count() == 0
     assert sorted(map(tuple, jobs.refresh_visits(spark, table, vpath, again).collect()), key=str) == want
+
+
+def _land_files(folder, bodies):
+    # invented upload bodies, one file per message under its gate's folder
+    for gate, name, body in bodies:
+        os.makedirs(os.path.join(folder, f"gate={gate}"), exist_ok=True)
+        with open(os.path.join(folder, f"gate={gate}", name), "w", encoding="utf-8") as fh:
+            fh.write(body)
+
+
+def test_message_files_are_read_whole_with_gate_and_arrival(spark, scratch):
+    from gateflow.operators import ingest
+    body = '{"cube_id": 7, "name": "N",\n "data": {"header": ["ID", "License plate"],\n "data": [["1", "AA"]]}}\n'
+    _land_files(os.path.join(scratch, "in"), [("lot1_car_in", "m1", body), ("lot1_car_out", "m2", "not json")])
+    raw = payloads.read_payload_files(spark, os.path.join(scratch, "in"))
+    rows = {r.payload_id: r for r in raw.collect()}
+    assert rows["m1"].raw_json == body and rows["m1"].gate == "lot1_car_in" and rows["m1"].received_at
+    checked = {r.payload_id: r.reason for r in ingest.validate_payloads(raw).collect()}
+    assert checked == {"m1": None, "m2": "invalid_json"}
+    ev = ingest.ingest_events(raw, None).collect()
+    assert [(e.gate, e.insertion_id, e.license_plate, e.zone) for e in ev] == [("lot1_car_in", "1", "AA", "7")]
+
+
+def test_message_file_stream_matches_batch_read(spark, scratch):
+    landing = os.path.join(scratch, "in")
+    _land_files(landing, [("lot1_car_in", "m1", '{"data": {"data": []}}'), ("lot1_bike_in", "m2", "{}")])
+    out = os.path.join(scratch, "out")
+    q = (payloads.payload_file_stream(spark, landing).writeStream.format("parquet")
+         .option("path", out).option("checkpointLocation", os.path.join(scratch, "ckpt"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(out).select("payload_id", "gate", "raw_json").collect()))
+    want = sorted(map(tuple, payloads.read_payload_files(spark, landing)
+                      .select("payload_id", "gate", "raw_json").collect()))
+    assert got == want and len(got) == 2
+
+
+def test_ingest_from_message_files(spark, scratch):
+    body = '{"cube_id": 3, "data": {"header": ["ID", "License plate", "Category"], "data": [["9", "ZZ", "van"]]}}'
+    landing = os.path.join(scratch, "in")
+    _land_files(landing, [("lot1_car_in", "m1", body)])
+    table = os.path.join(scratch, "events")
+    first = jobs.ingest_payloads(spark, landing, table, landing_format="files").collect()
+    assert [(r.gate, r.insertion_id, r.category, r.description) for r in first] == [
+        ("lot1_car_in", "9", "van", "Car In")]
+    assert jobs.ingest_payloads(spark, landing, table, landing_format="files").count() == 0
