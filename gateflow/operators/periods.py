@@ -4,6 +4,11 @@ A period is a pair of instants (start, end).  Bounds are inclusive unless a
 preset says otherwise; `end_exclusive` marks the previous periods of the
 rolling presets, which stop just before the current start.  Nothing here reads
 the clock: every preset is relative to an explicit `as_of`.
+
+Days, weeks and months follow a time zone: the session's
+`spark.sql.session.timeZone` (UTC in gateflow's sessions), the same zone
+Spark's `hour`, `to_date` and `date_trunc` use, so a period's midnight and a
+row's day always agree.
 """
 
 from __future__ import annotations
@@ -11,6 +16,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 from dataclasses import dataclass
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,9 +63,27 @@ def as_instant(value) -> dt.datetime:
 
 
 def _midnight(t: dt.datetime) -> dt.datetime:
+    """Midnight of the day of `t`, in t's own zone."""
     return t.replace(hour=0, minute=0, second=0, microsecond=0)
 
 
+def _zone(tz: str | None) -> dt.tzinfo:
+    if tz is None or tz.upper() in ("UTC", "Z", "GMT", "+00:00"):
+        return UTC
+    return ZoneInfo(tz)
+
+
+def session_zone(spark) -> str:
+    return spark.conf.get("spark.sql.session.timeZone", "UTC")
+
+
+def day_starts(as_of, tz: str | None = None) -> tuple[dt.datetime, dt.datetime]:
+    """(start of yesterday, start of today) of as_of's day in `tz`, as UTC instants."""
+    local = as_instant(as_of).astimezone(_zone(tz))
+    today = _midnight(local)
+    return (today - dt.timedelta(days=1)).astimezone(UTC), today.astimezone(UTC)
+
+
 def shift_months(t: dt.datetime, months: int) -> dt.datetime:
     """Move by calendar months, clamping to the last day of the target month."""
     m = t.month - 1 + months
@@ -69,17 +93,32 @@ def shift_months(t: dt.datetime, months: int) -> dt.datetime:
 
 
 def resolve_period(period: str, as_of=None, start=None, end=None,
-                   first_event=None, last_event=None, week_start: int = 0) -> Period:
-    """Turn a preset name into current and previous windows.
+                   first_event=None, last_event=None, week_start: int = 0,
+                   tz: str | None = None) -> Period:
+    """Turn a preset name into current and previous windows (UTC instants).
 
     week_start is the weekday a week begins on, Monday = 0.  `all` needs the
     first and last event instants, `custom` takes start and end (default: the
-    30 days before as_of).
+    30 days before as_of).  Midnights, weeks and months are those of `tz`
+    (default UTC).
     """
     if period not in PRESETS:
         raise ValueError(f"unknown period {period!r}; expected one of {PRESETS}")
-    now = as_instant(as_of) if as_of is not None else None
+    zone = _zone(tz)
+    now = as_instant(as_of).astimezone(zone) if as_of is not None else None
     day = dt.timedelta(days=1)
+    return _in_utc(_resolve(period, now, start, end, first_event, last_event, week_start, day))
+
+
+def _in_utc(p: Period) -> Period:
+    def w(x: Window | None) -> Window | None:
+        if x is None:
+            return None
+        return Window(x.start.astimezone(UTC), x.end.astimezone(UTC), x.end_exclusive)
+    return Period(w(p.current), w(p.previous))
+
+
+def _resolve(period, now, start, end, first_event, last_event, week_start, day) -> Period:
 
     def need_now():
         if now is None:
@@ -133,7 +172,8 @@ def period_for(ev: DataFrame, period: str, as_of=None, start=None, end=None,
     first = last = None
     if period == "all":
         first, last = event_bounds(ev)
-    return resolve_period(period, as_of, start, end, first, last, week_start)
+    return resolve_period(period, as_of, start, end, first, last, week_start,
+                          tz=session_zone(ev.sparkSession))
 
 
 def filter_period(ev: DataFrame, period: str, as_of=None, start=None, end=None,

@@ -241,14 +241,15 @@ def recent_days_vs_average(ev: DataFrame, period: str, as_of=None, start=None, e
 
 def live_dashboard(ev: DataFrame, as_of) -> DataFrame:
     """Today's counts, the last ten minutes and day-over-day labels, from one scan."""
+    from gateflow.operators.periods import day_starts, session_zone
     now = as_instant(as_of)
-    midnight = now.replace(hour=0, minute=0, second=0, microsecond=0)
+    yesterday_start, midnight = day_starts(now, session_zone(ev.sparkSession))
     recent_from = now - dt.timedelta(minutes=10)
-    lo = min(midnight - dt.timedelta(days=1), recent_from)
+    lo = min(yesterday_start, recent_from)
     rows = distinct_events(within_days(ev, lo, now).where(time_predicate(lo, now)))
     ts = F.col("timestamp")
     today = ts >= F.lit(midnight)
-    yesterday = (ts >= F.lit(midnight - dt.timedelta(days=1))) & (ts < F.lit(midnight))
+    yesterday = (ts >= F.lit(yesterday_start)) & (ts < F.lit(midnight))
     recent = ts >= F.lit(recent_from)
     veh = is_vehicle()
     c = rows.agg(

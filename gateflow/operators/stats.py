@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from gateflow.functions.events import is_entry, is_exit, is_vehicle, direction
 from gateflow.functions.numbers import percent_change
 from gateflow.operators.filters import time_predicate
-from gateflow.operators.periods import as_instant, current_period, filter_period
+from gateflow.operators.periods import (as_instant, current_period, day_starts, filter_period,
+                                        session_zone)
 from gateflow.sources.events import distinct_events, within_days
 
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
@@ -40,8 +41,9 @@ def kept_events(ev: DataFrame, period: str, as_of=None, start=None, end=None,
     return distinct_events(out)
 
 
-def _day_start(t: dt.datetime) -> dt.datetime:
-    return t.replace(hour=0, minute=0, second=0, microsecond=0)
+def _day_start(ev: DataFrame, t: dt.datetime) -> dt.datetime:
+    """Midnight of t's day in the session's time zone (UTC in gateflow's sessions)."""
+    return day_starts(t, session_zone(ev.sparkSession))[1]
 
 
 def category_counts(ev: DataFrame, start=None, end=None) -> DataFrame:
@@ -54,7 +56,8 @@ def category_counts(ev: DataFrame, start=None, end=None) -> DataFrame:
 def today_counts(ev: DataFrame, as_of) -> DataFrame:
     """Today's vehicle entries and exits, and today's total of all events."""
     now = as_instant(as_of)
-    today = distinct_events(within_days(ev, _day_start(now), now).where(time_predicate(_day_start(now), now)))
+    midnight = _day_start(ev, now)
+    today = distinct_events(within_days(ev, midnight, now).where(time_predicate(midnight, now)))
     veh = is_vehicle()
     return today.agg(F.count_if(veh & is_entry()).alias("entries"),
                      F.count_if(veh & is_exit()).alias("exits"),
@@ -80,8 +83,7 @@ def change_label(today: Column, yesterday: Column) -> Column:
 
 def _two_day_counts(ev: DataFrame, now: dt.datetime) -> DataFrame:
     """Today's and all of yesterday's entries and exits, any category: one scan."""
-    midnight = _day_start(now)
-    since = midnight - dt.timedelta(days=1)
+    since, midnight = day_starts(now, session_zone(ev.sparkSession))
     rows = distinct_events(within_days(ev, since, now).where(time_predicate(since, now)))
     is_today = F.col("timestamp") >= F.lit(midnight)
     return rows.agg(F.count_if(is_today & is_entry()).alias("te"),

@@ -140,3 +140,22 @@ def test_breakdowns_sum_to_total(spark, sf_small):
     for dim in ("category", "gate", "color", "zone"):
         s = sum(r["count"] for r in stats.dimension_counts(ev, **args).collect() if r.dimension == dim)
         assert s == total
+
+
+def test_periods_and_days_follow_the_session_time_zone(spark):
+    # invented rows around New York midnight
+    rows = [("1", "P", "car", "2024-01-10 04:30:00", "s_car_in"),   # 23:30 on the 9th in New York
+            ("2", "P", "car", "2024-01-10 05:30:00", "s_car_in"),   # 00:30 on the 10th
+            ("3", "P", "car", "2024-01-10 06:00:00", "s_car_out")]
+    ev = _ev(spark, rows)
+    p = periods.resolve_period("today", t("2024-01-10 06:00:00"), tz="America/New_York")
+    assert p.current.start == t("2024-01-10 05:00:00")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        today = stats.today_counts(ev, t("2024-01-10 06:00:00")).first()
+        days = {str(r.day): r["count"] for r in
+                stats.daily_counts(ev, "custom", start=t("2024-01-09 00:00:00"), end=t("2024-01-11 00:00:00")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (today.entries, today.exits, today.total) == (1, 1, 2)
+    assert days == {"2024-01-09": 1, "2024-01-10": 2}
