@@ -9,13 +9,16 @@ _FILTERS_SCHEMA = ("startDate string, endDate string, categories array<string>,
                    "colors array<string>, gates array<string>, licensePrefix string")
 
 
-def export_history(audit: DataFrame, keep: int = 10) -> DataFrame:
+def export_history(audit: DataFrame, keep: int | None = 10) -> DataFrame:
     """The `keep` latest exports (later id wins ties), oldest first, numbered from 1.
 
     A missing user shows as `System`.  The ordering limit runs as a bounded
-    top-k; the numbering window sees at most `keep` rows.
+    top-k; the numbering window sees at most `keep` rows.  `keep=None` lists
+    the whole log (numbered by a sort of the log, which stays small: one row
+    per export).
     """
-    latest = audit.orderBy(F.col("timestamp").desc_nulls_last(), F.col("id").desc()).limit(keep)
+    latest = audit if keep is None else \
+        audit.orderBy(F.col("timestamp").desc_nulls_last(), F.col("id").desc()).limit(keep)
     oldest_first = Window.orderBy(F.col("timestamp").asc_nulls_first(), F.col("id").asc())
     return latest.select(
         F.row_number().over(oldest_first).cast("int").alias("seq"),

@@ -73,12 +73,32 @@ def recent_counts(ev: DataFrame, as_of, minutes: int = 10) -> DataFrame:
                       F.count_if(is_exit()).alias("exits"))
 
 
-def change_label(today: Column, yesterday: Column) -> Column:
-    """Signed whole percent, `+` when today >= yesterday; `0%` when yesterday is 0."""
-    pct = F.round((today - yesterday).cast("double") / yesterday.cast("double") * 100.0, 0)
+LABEL_STYLES = ("whole", "tenths", "plain")
+
+
+def change_label(today: Column, yesterday: Column, style: str = "whole") -> Column:
+    """Percent change today against yesterday as a label.
+
+    whole (default): signed whole percent, `+` when today >= yesterday, and
+    `0%` when yesterday is 0.  tenths: signed to one place, `+100.0%` (or
+    `0.0%` when today is 0 too) when yesterday is 0.  plain: one place, no
+    plus sign, `0.0%` when yesterday is 0.
+    """
+    if style not in LABEL_STYLES:
+        raise ValueError(f"style is one of {LABEL_STYLES}")
+    places = 0 if style == "whole" else 1
+    pct = F.round((today - yesterday).cast("double") / yesterday.cast("double") * 100.0, places)
+    number = pct.cast("bigint").cast("string") if places == 0 else F.format_number(pct, 1)
+    number = F.regexp_replace(number, ",", "")
+    if style == "plain":
+        return F.when(yesterday == 0, F.lit("0.0%")).otherwise(F.concat(number, F.lit("%")))
     sign = F.when(today >= yesterday, F.lit("+")).otherwise(F.lit(""))
-    return (F.when(yesterday == 0, F.lit("0%"))
-            .otherwise(F.concat(sign, pct.cast("bigint").cast("string"), F.lit("%"))))
+    labelled = F.concat(sign, number, F.lit("%"))
+    if style == "whole":
+        return F.when(yesterday == 0, F.lit("0%")).otherwise(labelled)
+    return (F.when((yesterday == 0) & (today > 0), F.lit("+100.0%"))
+            .when(yesterday == 0, F.lit("0.0%"))
+            .otherwise(labelled))
 
 
 def _two_day_counts(ev: DataFrame, now: dt.datetime) -> DataFrame:
@@ -92,8 +112,8 @@ def _two_day_counts(ev: DataFrame, now: dt.datetime) -> DataFrame:
                     F.count_if(~is_today & is_exit()).alias("yx"))
 
 
-def day_over_day(ev: DataFrame, as_of) -> DataFrame:
-    """Entries, exits and their sum today against all of yesterday, with labels."""
+def day_over_day(ev: DataFrame, as_of, style: str = "whole") -> DataFrame:
+    """Entries, exits and their sum today against all of yesterday, with labels (see change_label)."""
     c = _two_day_counts(ev, as_instant(as_of))
     rows = F.explode(F.array(
         F.struct(F.lit("entries").alias("metric"), F.col("te").alias("today"), F.col("ye").alias("yesterday")),
@@ -101,7 +121,7 @@ def day_over_day(ev: DataFrame, as_of) -> DataFrame:
         F.struct(F.lit("total").alias("metric"), (F.col("te") + F.col("tx")).alias("today"),
                  (F.col("ye") + F.col("yx")).alias("yesterday"))))
     return (c.select(rows.alias("r")).select("r.*")
-             .withColumn("change_label", change_label(F.col("today"), F.col("yesterday"))))
+             .withColumn("change_label", change_label(F.col("today"), F.col("yesterday"), style)))
 
 
 def traffic_totals(ev: DataFrame, period: str, as_of=None, start=None, end=None,

@@ -159,3 +159,22 @@ def test_periods_and_days_follow_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert (today.entries, today.exits, today.total) == (1, 1, 2)
     assert days == {"2024-01-09": 1, "2024-01-10": 2}
+
+
+@pytest.mark.parametrize("style,today,yesterday,label", [
+    ("tenths", 5, 0, "+100.0%"), ("tenths", 0, 0, "0.0%"), ("tenths", 3, 2, "+50.0%"), ("tenths", 1, 3, "-66.7%"),
+    ("plain", 5, 0, "0.0%"), ("plain", 3, 2, "50.0%"), ("plain", 1, 3, "-66.7%"),
+])
+def test_day_over_day_label_styles(spark, style, today, yesterday, label):
+    rows = [(f"t{i}", "P", "car", "2024-01-10 08:00:00", "s_car_in") for i in range(today)]
+    rows += [(f"y{i}", "P", "car", "2024-01-09 08:00:00", "s_car_in") for i in range(yesterday)]
+    out = {r.metric: r.change_label
+           for r in stats.day_over_day(_ev(spark, rows), t("2024-01-10 12:00:00"), style=style).collect()}
+    assert out["entries"] == label
+
+
+def test_export_history_can_list_the_whole_log(spark, sf_small):
+    from gateflow.operators import audit
+    log = spark.read.parquet(f"{sf_small}/export_audit.parquet")
+    rows = audit.export_history(log, keep=None).collect()
+    assert sorted(r.seq for r in rows) == list(range(1, log.count() + 1))
