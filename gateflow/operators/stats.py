@@ -238,18 +238,23 @@ def facet_values(ev: DataFrame, facets=("category", "color", "gate")) -> DataFra
 
 
 def category_change(ev: DataFrame, period: str, as_of=None, start=None, end=None,
-                    week_start: int = 0) -> DataFrame:
+                    week_start: int = 0, digits: int = 2, current_only: bool = False) -> DataFrame:
     """Vehicle counts per category now and in the previous period, with percent change.
 
     One scan of both periods and conditional counts; a row in both periods
     counts in both.  When previous is 0 the change is 100, or 0 if current is 0.
+    `digits` rounds the change; `current_only` lists only categories seen in
+    the current period (the default lists categories of either period).
     """
     both = filter_period(ev, period, as_of, start, end, with_previous=True, week_start=week_start)
     both = distinct_events(both.where(is_vehicle()))
     counts = both.groupBy("category").agg(F.count_if("is_current").alias("current"),
                                           F.count_if("is_previous").alias("previous"))
+    if current_only:
+        counts = counts.where(F.col("current") > 0)
     at_zero = F.when(F.col("current") > 0, F.lit(100.0)).otherwise(F.lit(0.0))
-    return counts.withColumn("change_pct", percent_change(F.col("current"), F.col("previous"), 2, at_zero))
+    return counts.withColumn("change_pct",
+                             percent_change(F.col("current"), F.col("previous"), digits, at_zero))
 
 
 def share_of_total(ev: DataFrame, period: str, as_of=None, start=None, end=None,

@@ -178,3 +178,12 @@ def test_export_history_can_list_the_whole_log(spark, sf_small):
     log = spark.read.parquet(f"{sf_small}/export_audit.parquet")
     rows = audit.export_history(log, keep=None).collect()
     assert sorted(r.seq for r in rows) == list(range(1, log.count() + 1))
+
+
+def test_category_change_variant_current_only_one_place(spark):
+    rows = [("1", "P", "car", "2024-01-10 08:00:00", "s_car_in"), ("2", "P", "car", "2024-01-10 09:00:00", "s_car_in"),
+            ("3", "P", "car", "2024-01-03 08:00:00", "s_car_in"), ("4", "P", "car", "2024-01-03 09:00:00", "s_car_in"),
+            ("5", "P", "car", "2024-01-03 10:00:00", "s_car_in"), ("6", "P", "van", "2024-01-03 10:00:00", "s_car_in")]
+    got = {r.category: r.change_pct for r in stats.category_change(
+        _ev(spark, rows), "week", t("2024-01-10 12:00:00"), digits=1, current_only=True).collect()}
+    assert got == {"car": -33.3}
