@@ -63,6 +63,17 @@ def test_strict_matching_equals_brute_force(spark, rows, bucket_minutes):
     assert got == _brute(table, inclusive=False)
 
 
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=rows_strategy, hot_rows=st.integers(min_value=1, max_value=6),
+       per_bucket=st.integers(min_value=1, max_value=4))
+def test_hot_plate_buckets_keep_matches_exact(spark, rows, hot_rows, per_bucket):
+    table = _table(rows)
+    df = spark.createDataFrame(table, EVENT_SCHEMA)
+    out = visits.match_visits(df, hot_plate_rows=hot_rows, rows_per_bucket=per_bucket)
+    got = {(r.entry_gate, r.insertion_id): r.exit_insertion_id for r in out.collect()}
+    assert got == _brute(table, inclusive=False)
+
+
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=rows_strategy, bucket_minutes=st.sampled_from([5, 15, 60, 600]),
        tolerance_minutes=st.sampled_from([0, 10, 60, 1000]))
