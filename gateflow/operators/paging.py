@@ -99,3 +99,25 @@ def with_row_numbers(df: DataFrame, col: str = "row_no") -> DataFrame:
     return (tagged.join(F.broadcast(offsets), "_part")
                   .withColumn(col, (F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
                   .drop("_part", "_pos", "_offset"))
+
+
+def with_file_row_numbers(scan: DataFrame, col: str = "row_no") -> DataFrame:
+    """Number the rows of a file scan 1.. in file order: by file name, then position.
+
+    For output written as ordered part files (`part-00000`, `part-00001`, ...)
+    this is the written order, however Spark packs or splits the files when
+    reading them back.  Inside one split, rows keep their order and
+    `monotonically_increasing_id` counts up; a small table of split sizes
+    (one row per split) gives each split's offset.
+    """
+    tagged = scan.select("*", F.col("_metadata.file_name").alias("_file"),
+                         F.col("_metadata.file_block_start").alias("_block"),
+                         F.monotonically_increasing_id().alias("_mono"))
+    splits = tagged.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_size"),
+                                                   F.min("_mono").alias("_first"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_block", "_first",
+                            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (tagged.join(F.broadcast(offsets), ["_file", "_block"])
+                  .withColumn(col, (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("bigint"))
+                  .drop("_file", "_block", "_mono", "_first", "_offset"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from gateflow.operators import history, ingest
 from gateflow.operators.filters import event_filters
-from gateflow.operators.paging import with_row_numbers
 from gateflow.schema import EVENT_COLUMNS, EVENT_SCHEMA, EXPORT_COLUMNS
 from gateflow.session import ensure_utc, work_dir
 from gateflow.sources import audit as audit_log
@@ -183,16 +182,21 @@ def unify_event_history(spark: SparkSession, stored: DataFrame, raw: DataFrame,
 
 # -- exports ---------------------------------------------------------------------
 
-def _export_csv(rows: DataFrame, order, out_cols, path: str, timestamp_format: str) -> int:
-    """Write rows in order as one CSV file with a header; returns the rows written.
+def _export_csv(rows: DataFrame, order, out_cols, path: str, timestamp_format: str,
+                single_file: bool = True) -> int:
+    """Write rows in order as CSV with a header; returns the rows written.
 
-    The sort runs range-partitioned over the cluster; only the final merge of
-    the sorted partitions into one file is a single task.  The count is
+    The sort runs range-partitioned over the cluster.  With `single_file` the
+    sorted partitions are merged into one file by one task; otherwise each
+    sorted range is its own part file (`part-00000`, `part-00001`, ... in
+    order), each with a header, and the write stays parallel.  The count is
     observed on the written rows themselves, after the sort.
     """
     obs = Observation("export")
     ordered = rows.orderBy(*order).select(*out_cols).observe(obs, F.count(F.lit(1)).alias("rows"))
-    (ordered.coalesce(1).write.mode("overwrite")
+    if single_file:
+        ordered = ordered.coalesce(1)
+    (ordered.write.mode("overwrite")
             .option("header", "true").option("escape", '"')
             .option("timestampFormat", timestamp_format)
             .option("nullValue", "")
@@ -204,9 +208,10 @@ EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
 
 def _read_back(spark: SparkSession, path: str, schema: str, columns) -> DataFrame:
+    from gateflow.operators.paging import with_file_row_numbers
     back = (spark.read.option("header", "true").option("escape", '"')
             .option("timestampFormat", EXPORT_TIMESTAMP_FORMAT).schema(schema).csv(path))
-    return with_row_numbers(back).select("row_no", *columns)
+    return with_file_row_numbers(back).select("row_no", *columns)
 
 
 def _filters_doc(**filters) -> dict:
@@ -216,8 +221,12 @@ def _filters_doc(**filters) -> dict:
 def export_events(spark: SparkSession, ev: DataFrame, path: str, audit_path: str, *,
                   user: str | None = None, file_name: str = "events.csv", start=None, end=None,
                   prefixes=None, categories=None, colors=None, gates=None, search=None,
-                  export_type: str = "Full Database", now: dt.datetime | None = None) -> DataFrame:
-    """Export filtered vehicle events newest first as one CSV; audit the rows written.
+                  export_type: str = "Full Database", now: dt.datetime | None = None,
+                  single_file: bool = True) -> DataFrame:
+    """Export filtered vehicle events newest first as CSV; audit the rows written.
+
+    One file by default; `single_file=False` writes ordered part files so a
+    very large export is written in parallel.
 
     Only rows with a timestamp and a category other than NULL or pedestrian
     are exported.  Returns the file read back, numbered in file order.
@@ -228,7 +237,7 @@ def export_events(spark: SparkSession, ev: DataFrame, path: str, audit_path: str
     from gateflow.sources.events import within_days
     pred = event_filters(start, end, prefixes, categories, colors, gates, search) & is_vehicle()
     rows = distinct_events(within_days(ev, start, end).where(pred))
-    written = _export_csv(rows, newest_first(), EXPORT_COLUMNS, path, EXPORT_TIMESTAMP_FORMAT)
+    written = _export_csv(rows, newest_first(), EXPORT_COLUMNS, path, EXPORT_TIMESTAMP_FORMAT, single_file)
     filters = _filters_doc(startDate=start, endDate=end, licensePrefix=prefixes, categories=categories,
                            colors=colors, gates=gates, search=search)
     audit_log.append_audit(spark, audit_path, file_name, ".csv", export_type, filters, written, user, now)
@@ -248,13 +257,15 @@ VISIT_REPORT_SCHEMA = ("insertion_id string, license_plate string, category stri
 def export_visit_report(spark: SparkSession, ev: DataFrame, path: str, audit_path: str, *,
                         user: str | None = None, file_name: str = "visits.csv", start=None, end=None,
                         prefixes=None, categories=None, colors=None, gates=None,
-                        gate_side: str = "entry", search=None, now: dt.datetime | None = None) -> DataFrame:
-    """Export the filtered visit list as one CSV in search order; audit the rows written."""
+                        gate_side: str = "entry", search=None, now: dt.datetime | None = None,
+                        single_file: bool = True) -> DataFrame:
+    """Export the filtered visit list as CSV in search order; audit the rows written."""
     from gateflow.operators import visits
     ensure_utc(spark)
     picked = visits.filtered_visits(ev, start, end, prefixes, categories, colors, gates, gate_side, search)
     report = visits.visit_report(picked, keep=("entry_time",))
-    written = _export_csv(report, visits.visit_order(), VISIT_REPORT_COLUMNS, path, EXPORT_TIMESTAMP_FORMAT)
+    written = _export_csv(report, visits.visit_order(), VISIT_REPORT_COLUMNS, path, EXPORT_TIMESTAMP_FORMAT,
+                          single_file)
     filters = _filters_doc(startDate=start, endDate=end, licensePrefix=prefixes, categories=categories,
                            colors=colors, gates=gates, search=search)
     audit_log.append_audit(spark, audit_path, file_name, ".csv", "Visits", filters, written, user, now)

@@ -242,3 +242,24 @@ def test_ingest_from_message_files(spark, scratch):
     assert [(r.gate, r.insertion_id, r.category, r.description) for r in first] == [
         ("lot1_car_in", "9", "van", "Car In")]
     assert jobs.ingest_payloads(spark, landing, table, landing_format="files").count() == 0
+
+
+def test_export_as_ordered_part_files_reads_back_in_order(spark, sf_mid, scratch):
+    from gateflow.plans.warehouse import events
+    one = jobs.export_events(spark, events(spark, sf_mid), os.path.join(scratch, "one"),
+                             os.path.join(scratch, "audit"), categories=["car"])
+    # small data: keep the sorted ranges apart so several part files are written
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        many = jobs.export_events(spark, events(spark, sf_mid), os.path.join(scratch, "many"),
+                                  os.path.join(scratch, "audit"), categories=["car"], single_file=False)
+        many = spark.createDataFrame(many.collect(), many.schema)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = [f for f in os.listdir(os.path.join(scratch, "many")) if f.endswith(".csv")]
+    assert len(files) > 1
+    a = [tuple(r) for r in one.orderBy("row_no").collect()]
+    b = [tuple(r) for r in many.orderBy("row_no").collect()]
+    assert a == b and [r[0] for r in a] == list(range(1, len(a) + 1))
+    log = spark.read.parquet(os.path.join(scratch, "audit")).orderBy("id").collect()
+    assert [r.record_count for r in log] == [len(a), len(a)]
