@@ -1,19 +1,20 @@
 """Live counters over the event stream: daily entries/exits and sliding windows.
 
 Rows can be stored days after newer rows, and a row can be stored twice, so
-a watermark would either drop late rows or keep state for ever.  Instead
-each micro-batch
-
-1. adds its rows, once per key, to a staging copy of the events partitioned
-   by day (the copy is the durable de-duplication state: a key is checked
-   only against the days the batch touches),
-2. recounts just the days or windows the batch touched from that copy, and
-3. writes those counts to a change log under `batch_id=<n>`, replacing the
-   folder if the batch is run again after a failure.
-
-Reading takes the newest count per day or window.  A re-run batch finds its
-rows already staged and rewrites the same counts, so a restart neither loses
-nor double counts.
+a watermark would either drop late rows or keep state for ever.  Counts are
+additive, so each micro-batch
+
+1. keeps the batch's rows that no earlier batch has seen (checked against a
+   staging copy of the events, read only for the days the batch touches),
+   and stages them under its own `batch_id` partition, replacing that
+   partition if the batch runs again after a failure;
+2. counts just those new rows per day or per window, and writes the counts
+   to a change log under `batch_id=<n>`, again replacing its own folder.
+
+Reading sums the change log per day or window.  A re-run batch finds the
+same new rows (only earlier batches count as seen) and writes the same
+counts, so a restart neither loses nor double counts, and a batch's cost
+follows its own size, not the size of the days it touches.
 """
 
 from __future__ import annotations
@@ -30,39 +31,39 @@ from gateflow.sources.events import table_exists
 from gateflow.streaming.common import with_trigger
 
 
-def stage_batch(spark: SparkSession, batch: DataFrame, staging_path: str) -> list[dt.date]:
-    """Append the batch's rows not staged yet; return the days the batch touches.
+def stage_batch(spark: SparkSession, batch: DataFrame, staging_path: str, batch_id: int) -> DataFrame:
+    """The batch's rows that no earlier batch staged, staged under this batch's id.
 
-    The list of days is bounded by the table's time span, not by its size.
+    Copies share a row's instant and so its day: the check reads only the
+    staged keys of the days the batch touches (a list bounded by the time
+    span, not the table size).
     """
     rows = (batch.where(F.col("timestamp").isNotNull())
-                 .dropDuplicates(EVENT_KEY)
+                 .select(*EVENT_COLUMNS).distinct()
                  .withColumn("event_date", F.to_date("timestamp")))
     rows = rows.checkpoint(eager=True)
     days = sorted(r[0] for r in rows.select("event_date").distinct().collect())
-    if not days:
-        return []
-    if table_exists(spark, staging_path):
-        staged = (spark.read.parquet(staging_path).where(F.col("event_date").isin(days))
-                  .select(*EVENT_KEY, "event_date"))
-        rows = rows.join(staged, [*EVENT_KEY, "event_date"], "left_anti")
+    if days and table_exists(spark, staging_path):
+        seen = (spark.read.parquet(staging_path)
+                .where(F.col("event_date").isin(days) & (F.col("batch_id") < batch_id))
+                .select(*EVENT_KEY, "event_date"))
+        rows = rows.join(seen, [*EVENT_KEY, "event_date"], "left_anti")
     new = rows.checkpoint(eager=True)
-    if not new.isEmpty():
-        new.select(*EVENT_COLUMNS, "event_date").write.mode("append").partitionBy("event_date") \
-            .parquet(staging_path)
-    return days
+    (new.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id", "event_date").parquet(staging_path))
+    return new
 
 
 def _write_changes(df: DataFrame, changes_path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{changes_path.rstrip('/')}/batch_id={batch_id}")
 
 
-def latest_changes(spark: SparkSession, changes_path: str, key: list[str]) -> DataFrame:
-    """The newest row per key of a change log."""
+def summed_changes(spark: SparkSession, changes_path: str, key: list[str]) -> DataFrame:
+    """The change log summed per key."""
     log = spark.read.parquet(changes_path)
     values = [c for c in log.columns if c not in key and c != "batch_id"]
-    best = log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return best.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return log.groupBy(*key).agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
 
 
 def stream_daily_counts(spark: SparkSession, events: DataFrame, staging_path: str, changes_path: str,
@@ -72,22 +73,19 @@ def stream_daily_counts(spark: SparkSession, events: DataFrame, staging_path: st
     work_dir(spark)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        days = stage_batch(spark, batch, staging_path)
-        if not days:
-            return
-        staged = spark.read.parquet(staging_path).where(F.col("event_date").isin(days))
-        veh = staged.where(is_vehicle() & (is_entry() | is_exit()))
-        counts = (veh.groupBy(F.col("event_date").alias("day"))
-                     .agg(F.count_if(is_entry()).alias("entries"), F.count_if(is_exit()).alias("exits")))
-        _write_changes(counts, changes_path, batch_id)
+        new = stage_batch(spark, batch, staging_path, batch_id)
+        veh = new.where(is_vehicle() & (is_entry() | is_exit()))
+        delta = (veh.groupBy(F.col("event_date").alias("day"))
+                    .agg(F.count_if(is_entry()).alias("entries"), F.count_if(is_exit()).alias("exits")))
+        _write_changes(delta, changes_path, batch_id)
 
     writer = events.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
     return with_trigger(writer, trigger).start()
 
 
 def read_daily_counts(spark: SparkSession, changes_path: str) -> DataFrame:
-    out = latest_changes(spark, changes_path, ["day"])
-    return out.select(F.col("day").cast("date"), F.col("entries").cast("bigint"), F.col("exits").cast("bigint"))
+    out = summed_changes(spark, changes_path, ["day"]).where((F.col("entries") + F.col("exits")) > 0)
+    return out.select(F.col("day").cast("date"), "entries", "exits")
 
 
 def _window_starts(ts, size_us: int, slide_us: int):
@@ -110,21 +108,11 @@ def stream_recent_counts(spark: SparkSession, events: DataFrame, staging_path: s
     slide_us = int(slide / dt.timedelta(microseconds=1))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        days = stage_batch(spark, batch, staging_path)
-        if not days:
-            return
-        touched = (batch.where(F.col("timestamp").isNotNull() & (is_entry() | is_exit()))
-                        .select(F.explode(_window_starts(F.col("timestamp"), size_us, slide_us)).alias("_s"))
-                        .distinct())
-        # rows that can fall in a touched window lie on a touched day or the day before
-        near = sorted({d for day in days for d in (day, day - dt.timedelta(days=1), day + dt.timedelta(days=1))})
-        staged = (spark.read.parquet(staging_path).where(F.col("event_date").isin(near))
-                  .where(is_entry() | is_exit()))
-        exploded = staged.select(F.explode(_window_starts(F.col("timestamp"), size_us, slide_us)).alias("_s"),
-                                 is_entry().alias("_in"), is_exit().alias("_out"))
-        counts = (exploded.join(touched, "_s", "left_semi")
-                          .groupBy("_s").agg(F.count_if("_in").alias("entries"), F.count_if("_out").alias("exits")))
-        _write_changes(counts.select(F.col("_s").alias("window_start_us"), "entries", "exits"),
+        new = stage_batch(spark, batch, staging_path, batch_id).where(is_entry() | is_exit())
+        exploded = new.select(F.explode(_window_starts(F.col("timestamp"), size_us, slide_us)).alias("_s"),
+                              is_entry().alias("_in"), is_exit().alias("_out"))
+        delta = exploded.groupBy("_s").agg(F.count_if("_in").alias("entries"), F.count_if("_out").alias("exits"))
+        _write_changes(delta.select(F.col("_s").alias("window_start_us"), "entries", "exits"),
                        changes_path, batch_id)
 
     writer = events.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
@@ -134,10 +122,10 @@ def stream_recent_counts(spark: SparkSession, events: DataFrame, staging_path: s
 def read_recent_counts(spark: SparkSession, changes_path: str,
                        size: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
     size_us = int(size / dt.timedelta(microseconds=1))
-    out = latest_changes(spark, changes_path, ["window_start_us"])
+    out = summed_changes(spark, changes_path, ["window_start_us"]).where((F.col("entries") + F.col("exits")) > 0)
     return out.select(F.timestamp_micros("window_start_us").alias("window_start"),
                       F.timestamp_micros(F.col("window_start_us") + F.lit(size_us)).alias("window_end"),
-                      F.col("entries").cast("bigint"), F.col("exits").cast("bigint"))
+                      "entries", "exits")
 
 
 def stream_activity_feed(spark: SparkSession, events: DataFrame, feed_path: str, checkpoint_path: str,
