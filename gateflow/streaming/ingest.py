@@ -7,23 +7,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gateflow.operators import ingest
-from gateflow.sources.events import table_exists
-from gateflow.sources.payloads import PAYLOAD_COLUMNS, _ARCHIVE_OPTIONS
+from gateflow.sources.payloads import PAYLOAD_COLUMNS, ARCHIVE_OPTIONS
 from gateflow.streaming.common import payload_stream, with_trigger
 
 
-def _ingest_batch(spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str) -> None:
+def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows as its own partition, replacing it if the batch runs again."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
+def _ingest_batch(spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str,
+                  batch_id: int) -> None:
     """Validate, quarantine, and append the batch's first sightings of new keys.
 
     Re-running a batch after a failure appends nothing twice: keys already in
-    the table are skipped, and quarantined ids are skipped the same way.
+    the table are skipped, and the batch's rejects replace its own quarantine
+    partition.
     """
-    from gateflow.plans.jobs import append_events, write_quarantine
+    from gateflow.plans.jobs import append_events
     from gateflow.sources.keyindex import stored_keys
     checked = ingest.validate_payloads(batch)
     rejects = checked.where(~F.col("is_valid")).select("payload_id", "gate", "received_at",
                                                        "raw_json", "reason")
-    write_quarantine(spark, rejects, quarantine_path)
+    _write_batch_partition(rejects, quarantine_path, batch_id)
     new = ingest.ingest_events(batch, stored_keys(spark, table_path)).select(
         "insertion_id", "license_plate", "category", "color", "timestamp", "gate", "zone", "description")
     new = new.checkpoint(eager=True)
@@ -54,7 +60,7 @@ def stream_ingest_payloads(spark: SparkSession, landing_path: str, table_path: s
     else:
         stream = payload_stream(spark, landing_path, glob, max_files_per_trigger)
     writer = (stream.writeStream
-              .foreachBatch(lambda df, _id: _ingest_batch(spark, df, table_path, qpath))
+              .foreachBatch(lambda df, batch_id: _ingest_batch(spark, df, table_path, qpath, batch_id))
               .option("checkpointLocation", checkpoint_path))
     return with_trigger(writer, trigger).start()
 
@@ -69,8 +75,9 @@ def stream_fan_out(spark: SparkSession, landing_path: str, archive_path: str, mi
     that fails does not hold back the others and catches up on restart.
     archive: CSV text files (the file sink commits each batch exactly once).
     mirror: Parquet copies of the messages (file sink).
-    ingest: the messages are kept in an inbox table (skipping payload ids
-    already there) and ingested into the event table.
+    ingest: the messages are kept in an inbox table (one partition per
+    micro-batch, replaced if the batch runs again) and ingested into the
+    event table.
     """
     root = checkpoint_root.rstrip("/")
 
@@ -79,7 +86,7 @@ def stream_fan_out(spark: SparkSession, landing_path: str, archive_path: str, mi
 
     archive = with_trigger(
         source().writeStream.format("csv")
-        .options(**{k: v for k, v in _ARCHIVE_OPTIONS.items() if v is not None})
+        .options(**{k: v for k, v in ARCHIVE_OPTIONS.items() if v is not None})
         .option("nullValue", "\\N")
         .option("path", archive_path).option("checkpointLocation", f"{root}/archive"),
         trigger).start()
@@ -88,14 +95,9 @@ def stream_fan_out(spark: SparkSession, landing_path: str, archive_path: str, mi
         .option("path", mirror_path).option("checkpointLocation", f"{root}/mirror"),
         trigger).start()
 
-    def to_inbox(df: DataFrame, _id: int) -> None:
-        rows = df
-        if table_exists(spark, inbox_path):
-            rows = rows.join(spark.read.parquet(inbox_path).select("payload_id"), "payload_id", "left_anti")
-        rows = rows.checkpoint(eager=True)
-        if not rows.isEmpty():
-            rows.write.mode("append").parquet(inbox_path)
-        _ingest_batch(spark, df, table_path, f"{table_path.rstrip('/')}_quarantine")
+    def to_inbox(df: DataFrame, batch_id: int) -> None:
+        _write_batch_partition(df, inbox_path, batch_id)
+        _ingest_batch(spark, df, table_path, f"{table_path.rstrip('/')}_quarantine", batch_id)
 
     inbox = with_trigger(
         source().writeStream.foreachBatch(to_inbox).option("checkpointLocation", f"{root}/ingest"),
