@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from gateflow.functions.timeparse import parse_timestamp_text
 from gateflow.operators.ingest import new_events
 from gateflow.schema import EVENT_COLUMNS, EVENT_KEY
-from gateflow.sources.events import distinct_events
 from gateflow.sources.snapshots import cast_legacy
 
 _VALUE_COLUMNS = [c for c in EVENT_COLUMNS if c not in EVENT_KEY]
@@ -99,7 +98,3 @@ def unify_history(stored: DataFrame, ingest: DataFrame, legacy: DataFrame,
     names = F.array(*[F.lit(n) for n in SOURCE_ORDER])
     return best.select(*[F.col(c) if c in EVENT_KEY else F.col(f"_b.{c}").alias(c) for c in EVENT_COLUMNS],
                        F.try_element_at(names, F.col("_b._rank") + 1).alias("source"))
-
-
-def stored_once(ev: DataFrame) -> DataFrame:
-    return distinct_events(ev)

@@ -19,15 +19,6 @@ def newest_first(time_col: str = "timestamp", ties: Sequence[str] = ("gate", "in
     return [F.col(time_col).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in ties]
 
 
-def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str | None = "rank") -> DataFrame:
-    """The first n rows of an order, with their rank 1..n."""
-    head = df.orderBy(*order).limit(n)
-    if rank_col is None:
-        return head
-    # the window runs over at most n rows
-    return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
-
-
 def distinct_page(df: DataFrame, order: Sequence[Column], first: int, last: int,
                   key: Sequence[str] = ("gate", "insertion_id"), rank_col: str = "rank") -> DataFrame:
     """Positions first..last (1-based) of an order over rows that may hold copies.

@@ -96,7 +96,3 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def empty_events(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], EVENT_SCHEMA)
