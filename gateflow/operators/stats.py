@@ -291,3 +291,32 @@ def site_occupancy(ev: DataFrame, period: str, as_of=None, start=None, end=None,
                   .withColumn("net", F.col("entries") - F.col("exits")))
     running = Window.partitionBy("site").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     return hourly.withColumn("occupancy", F.sum("net").over(running).cast("bigint"))
+
+
+def gate_daily_health(ev: DataFrame, lookback_days: int = 7, drop_ratio: float = 0.5,
+                      spike_ratio: float = 2.0) -> DataFrame:
+    """Per gate and UTC day: volume and read quality against the gate's own recent days.
+
+    events, unread_share (plate NULL or `-`) and unknown_share (category NULL
+    or `N/A`) per gate and day; trailing_events and trailing_unread_share are
+    the means over the gate's previous `lookback_days` days with events.
+    flag: `volume_drop` when events fall below drop_ratio x trailing_events,
+    else `unread_spike` when unread_share exceeds spike_ratio x
+    trailing_unread_share, else NULL.  Counted per (gate, day) first, so the
+    trailing window sees one row per day of a gate, however busy it is.
+    """
+    rows = distinct_events(ev.where(F.col("timestamp").isNotNull()))
+    daily = (rows.groupBy("gate", F.to_date("timestamp").alias("day"))
+                 .agg(F.count(F.lit(1)).alias("events"),
+                      F.count_if(~F.coalesce(F.col("license_plate") != "-", F.lit(False))).alias("_unread"),
+                      F.count_if(F.coalesce(F.col("category") == "N/A", F.lit(True))).alias("_unknown"))
+                 .withColumn("unread_share", F.col("_unread") / F.col("events"))
+                 .withColumn("unknown_share", F.col("_unknown") / F.col("events")))
+    before = Window.partitionBy("gate").orderBy("day").rowsBetween(-lookback_days, -1)
+    out = (daily.withColumn("trailing_events", F.avg("events").over(before))
+                .withColumn("trailing_unread_share", F.avg("unread_share").over(before)))
+    flag = (F.when(F.col("events") < F.lit(drop_ratio) * F.col("trailing_events"), F.lit("volume_drop"))
+             .when(F.col("unread_share") > F.lit(spike_ratio) * F.col("trailing_unread_share"),
+                   F.lit("unread_spike")))
+    return out.select("gate", "day", "events", "unread_share", "unknown_share", "trailing_events",
+                      "trailing_unread_share", flag.alias("flag"))

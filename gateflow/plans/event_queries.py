@@ -219,3 +219,8 @@ def site_occupancy(spark: SparkSession, root: str) -> DataFrame:
     """Vehicles inside each site by hour over the month of the newest event."""
     ev, p = _period_args(spark, root)
     return stats.site_occupancy(ev, **p)
+
+
+def gate_daily_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per gate and day: volume and read quality against the gate's previous 7 active days."""
+    return stats.gate_daily_health(events(spark, root))

@@ -293,3 +293,21 @@ SELECT site, hour, entries, exits, entries - exits AS net,
        CAST(sum(entries - exits) OVER (PARTITION BY site ORDER BY hour) AS BIGINT) AS occupancy
 FROM h
 """
+
+GATE_DAILY_HEALTH_SQL = _EV + """
+, d AS (
+  SELECT gate, CAST(ts AS DATE) AS day, count(*) AS events,
+         count(*) FILTER (WHERE license_plate IS NULL OR license_plate = '-') / count(*) AS unread_share,
+         count(*) FILTER (WHERE category IS NULL OR category = 'N/A') / count(*) AS unknown_share
+  FROM ev WHERE ts IS NOT NULL GROUP BY 1, 2),
+w AS (
+  SELECT *, avg(events) OVER (PARTITION BY gate ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+              AS trailing_events,
+            avg(unread_share) OVER (PARTITION BY gate ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+              AS trailing_unread_share
+  FROM d)
+SELECT gate, day, events, unread_share, unknown_share, trailing_events, trailing_unread_share,
+       CASE WHEN events < 0.5 * trailing_events THEN 'volume_drop'
+            WHEN unread_share > 2.0 * trailing_unread_share THEN 'unread_spike' END AS flag
+FROM w
+"""
