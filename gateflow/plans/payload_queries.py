@@ -65,3 +65,8 @@ def payload_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
 def stamp_source_times(spark: SparkSession, root: str) -> DataFrame:
     """Camera-side times from each row's trajectory end."""
     return ingest.stamp_source_times(_payloads(spark, root), mode="vehicle")
+
+
+def gate_message_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per gate and day: landed messages, invalid and empty-page shares, rows per page."""
+    return ingest.gate_message_health(_payloads(spark, root))
