@@ -39,3 +39,19 @@ def test_scans_read_only_needed_columns(spark, sf_small):
     plan = _plan(event_queries.hourly_profile(spark, sf_small))
     scan = [line for line in plan.split("\\n") if "FileScan parquet" in line][0]
     assert "description" not in scan.split("ReadSchema")[1]
+
+
+@pytest.mark.parametrize("name", ["match_visits_within", "period_report", "category_change", "search_events",
+                                  "latest_per_gate", "hourly_average"])
+def test_results_do_not_depend_on_partition_count(spark, sf_small, name):
+    module = visit_queries if hasattr(visit_queries, name) else event_queries
+    results = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in ("1", "7", "31"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            rows = getattr(module, name)(spark, sf_small).collect()
+            results.append(sorted(map(tuple, rows), key=str))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] == results[2]
