@@ -118,3 +118,17 @@ def test_stream_ingest_survives_a_replayed_batch(spark, sf_small, scratch):
     base = spark.read.parquet(f"{sf_small}/gate_events.parquet").select("gate", "insertion_id").distinct()
     added = stored.select("gate", "insertion_id").join(base, ["gate", "insertion_id"], "left_anti")
     assert sorted(map(tuple, added.collect())) == sorted(map(tuple, want.select("gate", "insertion_id").collect()))
+
+
+def test_visit_stream_edge_cases_out_of_order(spark, scratch):
+    from events_fixture import J2, VISIT_ROWS
+    rows = [(i, p, c, "white", t(ts), g, "1", "Counter") for i, p, c, ts, g in VISIT_ROWS]
+    landing, ckpt, out = (os.path.join(scratch, x) for x in ("in", "ckpt", "out"))
+    # later rows land first; the last file carries copies and a far-future heartbeat
+    heartbeat = [("hb", "heartbeat", None, None, t("2030-01-01 00:00:00"), "clock_out", None, None)]
+    for name, part in (("a", rows[10:]), ("b", rows[:10]), ("c", rows[:3] + heartbeat)):
+        _land(spark, landing, name, part)
+    visits.stream_visits(spark, event_stream(spark, landing, max_files_per_trigger=1), out, ckpt,
+                         watermark="30 days").awaitTermination()
+    got = {r.insertion_id: (r.exit_insertion_id, r.duration) for r in spark.read.parquet(out).collect()}
+    assert got == J2
