@@ -47,13 +47,13 @@ def visit_events(spark, copies: bool = False):
 
 
 # Expected (exit id, seconds) per entry id of VISIT_ROWS: strictly later exits
-# (J1, vehicles with read plates), at-or-after exits within 7 days (J2, every
-# entry), and strictly later exits with no limit (J3, every entry).
-J1 = {"1": ("3", 3600.0), "2": ("3", 1800.0), "4": ("6", 300.0), "7": ("8", 604800.0),
+# (vehicles with read plates), at-or-after exits within 7 days (every
+# entry), and strictly later exits with no limit (every entry).
+STRICT_MATCHES = {"1": ("3", 3600.0), "2": ("3", 1800.0), "4": ("6", 300.0), "7": ("8", 604800.0),
       "9": ("10", 604801.0), "12": (None, None), "17": ("19", 3600.0)}
-J2 = {"1": ("3", 3600.0), "2": ("3", 1800.0), "4": ("5", 0.0), "7": ("8", 604800.0),
+WITHIN_MATCHES = {"1": ("3", 3600.0), "2": ("3", 1800.0), "4": ("5", 0.0), "7": ("8", 604800.0),
       "9": (None, None), "12": (None, None), "13": (None, None), "15": ("16", 600.0),
       "17": ("19", 3600.0), "20": (None, None)}
-J3 = {"1": ("3", 3600.0), "2": ("3", 1800.0), "4": ("6", 300.0), "7": ("8", 604800.0),
+DURATION_MATCHES = {"1": ("3", 3600.0), "2": ("3", 1800.0), "4": ("6", 300.0), "7": ("8", 604800.0),
       "9": ("10", 604801.0), "12": (None, None), "13": (None, None), "15": ("16", 600.0),
       "17": ("19", 3600.0), "20": (None, None)}

@@ -121,7 +121,7 @@ def test_stream_ingest_survives_a_replayed_batch(spark, sf_small, scratch):
 
 
 def test_visit_stream_edge_cases_out_of_order(spark, scratch):
-    from events_fixture import J2, VISIT_ROWS
+    from events_fixture import WITHIN_MATCHES, VISIT_ROWS
     rows = [(i, p, c, "white", t(ts), g, "1", "Counter") for i, p, c, ts, g in VISIT_ROWS]
     landing, ckpt, out = (os.path.join(scratch, x) for x in ("in", "ckpt", "out"))
     # later rows land first; the last file carries copies and a far-future heartbeat
@@ -131,4 +131,4 @@ def test_visit_stream_edge_cases_out_of_order(spark, scratch):
     visits.stream_visits(spark, event_stream(spark, landing, max_files_per_trigger=1), out, ckpt,
                          watermark="30 days").awaitTermination()
     got = {r.insertion_id: (r.exit_insertion_id, r.duration) for r in spark.read.parquet(out).collect()}
-    assert got == J2
+    assert got == WITHIN_MATCHES
