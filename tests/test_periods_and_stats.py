@@ -101,7 +101,7 @@ def test_heatmap_is_dense(spark):
     assert cell[(0, 10)] == 1.0 and cell[(1, 11)] == pytest.approx(0.6) and cell[(3, 3)] == 0.0
 
 
-def test_empty_period_gives_zero_rows_where_promised(spark):
+def test_empty_period_gives_zeros_and_empty_shapes(spark):
     ev = _ev(spark, [("1", "P", "car", "2024-01-07 10:00:00", "s_car_in")])
     as_of = t("2030-01-01 00:00:00")
     assert stats.traffic_totals(ev, "today", as_of).first().asDict() == {"entries": 0, "exits": 0, "total": 0}
