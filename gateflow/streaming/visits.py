@@ -21,6 +21,7 @@ delay must cover the source's worst backfill.
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import json
 import sys
@@ -50,14 +51,14 @@ def _settle(st: dict, wm: int, tol: int, unplated: bool):
     """Emit settled entries; return (rows, next deadline in micros or None)."""
     out, keep, deadline = [], [], None
     exits = sorted((x[0], x[1] or "", x[2] or "", x[1], x[2]) for x in st["exits"])
+    times = [x[0] for x in exits]
     for e in st["entries"]:
         t = e["t"]
         best = None
         if not unplated:
-            for x in exits:
-                if x[0] >= t:
-                    best = x
-                    break
+            i = bisect.bisect_left(times, t)
+            if i < len(exits):
+                best = exits[i]
         if best is not None and best[0] - t <= tol:
             if wm > best[0]:
                 out.append((e, best))
