@@ -187,3 +187,22 @@ def test_category_change_variant_current_only_one_place(spark):
     got = {r.category: r.change_pct for r in stats.category_change(
         _ev(spark, rows), "week", t("2024-01-10 12:00:00"), digits=1, current_only=True).collect()}
     assert got == {"car": -33.3}
+
+
+def test_analytics_report_sections_equal_their_sources(spark, sf_small):
+    from gateflow.plans.warehouse import events, latest_instant
+    ev = events(spark, sf_small)
+    args = dict(period="month", as_of=latest_instant(ev))
+    rep = reports.analytics_report(ev, **args).collect()
+    sections = {}
+    for r in rep:
+        sections.setdefault(r.section, {})[r.key] = r.value
+    top = reports.top_values(ev, **args).first().asDict()
+    assert sections["headline"] == {k: str(v) for k, v in top.items()}
+    assert len(sections["heatmap"]) == 168
+    summary = reports.traffic_summary(ev, **args).first()
+    assert sections["summary"]["total_traffic"] == str(summary.total_traffic)
+    shares = {(r.value or "(none)"): r.share for r in
+              stats.share_of_total(ev, **args, dim="category", digits=1).collect()}
+    assert {k: float(v) for k, v in sections["share_category"].items()} == shares
+    assert len(sections["recent_day"]) == min(5, len(stats.daily_counts(ev, **args).collect()))
