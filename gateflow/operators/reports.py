@@ -37,14 +37,14 @@ _ALL_COLS = ["category", "gate", "color", "zone", "timestamp", "_hour", "_day",
 
 
 def _bundle(ev: DataFrame, period: str, as_of, start, end, vehicles_only: bool,
-            sets: dict[str, list[str]]) -> DataFrame:
-    """One grouping-sets aggregation over the period (and its previous period).
+            sets: dict[str, list[str]], with_previous: bool = True) -> DataFrame:
+    """One grouping-sets aggregation over the period (and its previous period when asked).
 
     Columns: the grouping columns, `_set` (the statistic's name), `kept`
     (events counted by the period statistics), `entries`, `exits`, and
     `cur_veh` / `prev_veh` (vehicle counts of both periods for the change).
     """
-    both = filter_period(ev, period, as_of, start, end, with_previous=True)
+    both = filter_period(ev, period, as_of, start, end, with_previous=with_previous)
     both = distinct_events(both)
     kept = F.col("is_current") & (is_vehicle() if vehicles_only else F.lit(True))
     cols = [c for c in _ALL_COLS if any(c in v for v in sets.values())]
@@ -143,7 +143,8 @@ def stats_document(ev: DataFrame, period: str, as_of=None, start=None, end=None,
                    vehicles_only: bool = True) -> DataFrame:
     """One nested row: entries, exits, category and gate count maps, weekday-hour array."""
     sets = {"category": ["category"], "gate": ["gate"], "weekday_hour": ["_dow", "_hour"]}
-    g = _bundle(ev, period, as_of, start, end, vehicles_only, sets).where(F.col("kept") > 0)
+    g = _bundle(ev, period, as_of, start, end, vehicles_only, sets, with_previous=False) \
+        .where(F.col("kept") > 0)
     s = F.col("_set")
 
     def label(c: str) -> Column:

@@ -206,3 +206,18 @@ def test_analytics_report_sections_equal_their_sources(spark, sf_small):
               stats.share_of_total(ev, **args, dim="category", digits=1).collect()}
     assert {k: float(v) for k, v in sections["share_category"].items()} == shares
     assert len(sections["recent_day"]) == min(5, len(stats.daily_counts(ev, **args).collect()))
+
+
+def test_stats_document_equals_its_parts(spark, sf_small):
+    from gateflow.plans.warehouse import events, latest_instant
+    ev = events(spark, sf_small)
+    args = dict(period="month", as_of=latest_instant(ev))
+    doc = reports.stats_document(ev, **args).first()
+    tot = stats.traffic_totals(ev, **args).first()
+    assert (doc.entries, doc.exits) == (tot.entries, tot.exits)
+    dims = stats.dimension_counts(ev, **args).collect()
+    assert doc.by_category == {(r.value if r.value is not None else "(none)"): r["count"]
+                               for r in dims if r.dimension == "category"}
+    assert doc.by_gate == {r.value: r["count"] for r in dims if r.dimension == "gate"}
+    cells = sorted((r.day_of_week, r.hour, r["count"]) for r in stats.weekday_hour_counts(ev, **args).collect())
+    assert [tuple(c) for c in doc.heatmap] == cells
