@@ -28,9 +28,26 @@ def build_session(app_name: str = "gateflow", master: str | None = None,
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     ensure_utc(spark)
+    if not shuffle_partitions:
+        size_shuffles(spark)
     return spark
 
 
+def size_shuffles(spark: SparkSession, per_core: int = 4, target: str = "256m") -> None:
+    """Start shuffles wide and let adaptive execution merge them to `target` bytes.
+
+    Adaptive execution can merge small shuffle partitions but only splits
+    skewed ones, so a fixed 200 partitions would leave each one far too big
+    on a large cluster.  Starting at `per_core` partitions per core keeps
+    every partition small enough to avoid spills; merging restores sensible
+    sizes for small inputs.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+                   str(max(200, per_core * cores)))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", target)
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """Calendar fields (day, hour, weekday) are defined in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
