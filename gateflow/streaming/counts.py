@@ -59,13 +59,58 @@ def _write_changes(df: DataFrame, changes_path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{changes_path.rstrip('/')}/batch_id={batch_id}")
 
 
-def summed_changes(spark: SparkSession, changes_path: str, key: list[str]) -> DataFrame:
-    """The change log summed per key."""
+def _folded_path(changes_path: str) -> str:
+    return f"{changes_path.rstrip('/')}_folded"
+
+
+def _latest_fold(spark: SparkSession, changes_path: str, at_most: int | None = None) -> int | None:
+    """The newest fold (its last batch id), optionally no newer than `at_most`."""
+    path = _folded_path(changes_path)
+    if not table_exists(spark, path):
+        return None
+    folds = spark.read.parquet(path)
+    if at_most is not None:
+        folds = folds.where(F.col("upto") <= at_most)
+    return folds.agg(F.max("upto")).first()[0]
+
+
+def summed_changes(spark: SparkSession, changes_path: str, key: list[str],
+                   upto: int | None = None) -> DataFrame:
+    """The change log summed per key (over batches up to `upto` when given).
+
+    Reads the newest fold that covers the range plus the batches after it, so
+    the cost follows the batches since the last fold, not the whole history.
+    """
     log = spark.read.parquet(changes_path)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
     values = [c for c in log.columns if c not in key and c != "batch_id"]
+    fold = _latest_fold(spark, changes_path, upto)
+    if fold is not None:
+        folded = (spark.read.parquet(_folded_path(changes_path)).where(F.col("upto") == fold)
+                  .select(*key, *values))
+        log = log.where(F.col("batch_id") > fold).select(*key, *values).unionByName(folded)
     return log.groupBy(*key).agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
 
 
+def fold_changes(spark: SparkSession, changes_path: str, key: list[str]) -> int | None:
+    """Write the change log's sum so far as a fold; return the last batch it covers.
+
+    The fold goes to `<log>_folded/upto=<last batch>`; batch folders stay in
+    place for whatever retention the deployment applies.  Safe while the
+    stream runs: readers add the batches after the newest fold.
+    """
+    upto = spark.read.parquet(changes_path).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    current = _latest_fold(spark, changes_path)
+    if current is not None and current >= upto:
+        return current
+    summed = summed_changes(spark, changes_path, key, upto).checkpoint(eager=True)
+    summed.write.mode("overwrite").parquet(f"{_folded_path(changes_path)}/upto={upto}")
+    return upto
+
+
 def stream_daily_counts(spark: SparkSession, events: DataFrame, staging_path: str, changes_path: str,
                         checkpoint_path: str, trigger: dict | None = None) -> StreamingQuery:
     """Running vehicle entries and exits per UTC day."""
@@ -83,8 +128,12 @@ def stream_daily_counts(spark: SparkSession, events: DataFrame, staging_path: st
     return with_trigger(writer, trigger).start()
 
 
+DAILY_KEY = ["day"]
+WINDOW_KEY = ["window_start_us"]
+
+
 def read_daily_counts(spark: SparkSession, changes_path: str) -> DataFrame:
-    out = summed_changes(spark, changes_path, ["day"]).where((F.col("entries") + F.col("exits")) > 0)
+    out = summed_changes(spark, changes_path, DAILY_KEY).where((F.col("entries") + F.col("exits")) > 0)
     return out.select(F.col("day").cast("date"), "entries", "exits")
 
 
@@ -122,7 +171,7 @@ def stream_recent_counts(spark: SparkSession, events: DataFrame, staging_path: s
 def read_recent_counts(spark: SparkSession, changes_path: str,
                        size: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
     size_us = int(size / dt.timedelta(microseconds=1))
-    out = summed_changes(spark, changes_path, ["window_start_us"]).where((F.col("entries") + F.col("exits")) > 0)
+    out = summed_changes(spark, changes_path, WINDOW_KEY).where((F.col("entries") + F.col("exits")) > 0)
     return out.select(F.timestamp_micros("window_start_us").alias("window_start"),
                       F.timestamp_micros(F.col("window_start_us") + F.lit(size_us)).alias("window_end"),
                       "entries", "exits")

@@ -132,3 +132,27 @@ def test_visit_stream_edge_cases_out_of_order(spark, scratch):
                          watermark="30 days").awaitTermination()
     got = {r.insertion_id: (r.exit_insertion_id, r.duration) for r in spark.read.parquet(out).collect()}
     assert got == WITHIN_MATCHES
+
+
+def test_folding_the_change_log_keeps_the_counts(spark, scratch):
+    landing, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "ckpt")
+    staging, out = os.path.join(scratch, "staging"), os.path.join(scratch, "out")
+
+    def run():
+        counts.stream_daily_counts(spark, event_stream(spark, landing, max_files_per_trigger=1),
+                                   staging, out, ckpt).awaitTermination()
+
+    _land(spark, landing, "a", _rows(2, 20, 0))
+    _land(spark, landing, "b", _rows(1, 10, 100))
+    run()
+    before = sorted(map(tuple, counts.read_daily_counts(spark, out).collect()))
+    upto = counts.fold_changes(spark, out, counts.DAILY_KEY)
+    assert upto == 1
+    assert sorted(map(tuple, counts.read_daily_counts(spark, out).collect())) == before
+    _land(spark, landing, "c", _rows(2, 8, 200))
+    run()
+    rows = _rows(2, 20, 0) + _rows(1, 10, 100) + _rows(2, 8, 200)
+    want = sorted(map(tuple, _daily_twin(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()))
+    assert sorted(map(tuple, counts.read_daily_counts(spark, out).collect())) == want
+    assert counts.fold_changes(spark, out, counts.DAILY_KEY) == 2
+    assert sorted(map(tuple, counts.read_daily_counts(spark, out).collect())) == want
