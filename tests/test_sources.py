@@ -263,3 +263,15 @@ def test_export_as_ordered_part_files_reads_back_in_order(spark, sf_mid, scratch
     assert a == b and [r[0] for r in a] == list(range(1, len(a) + 1))
     log = spark.read.parquet(os.path.join(scratch, "audit")).orderBy("id").collect()
     assert [r.record_count for r in log] == [len(a), len(a)]
+
+
+def test_replay_from_archive_equals_direct_ingest_and_repeats(spark, sf_small, scratch):
+    from gateflow.operators import ingest
+    raw = spark.read.parquet(f"{sf_small}/gate_payloads.parquet").select(*PAYLOAD_SCHEMA.names)
+    archive = os.path.join(scratch, "archive")
+    payloads.archive_payloads(raw, archive)
+    first = jobs.replay_payload_archive(spark, archive, os.path.join(scratch, "t1"))
+    second = jobs.replay_payload_archive(spark, archive, os.path.join(scratch, "t2"))
+    direct = ingest.ingest_events(raw, None).select(*EVENT_COLUMNS)
+    a, b, c = (sorted(map(tuple, d.collect()), key=str) for d in (first, second, direct))
+    assert a == b == c
