@@ -14,7 +14,7 @@ BATCH_QUERIES = [(event_queries, n) for n in (
     "resample_counts", "busiest_hour", "hourly_average", "facet_values", "category_change",
     "share_of_total", "stats_document", "top_values", "traffic_summary", "heatmap_intensity",
     "live_dashboard", "filter_period", "search_text", "search_events", "latest_events",
-    "activity_feed", "latest_per_gate", "site_occupancy")] + [(visit_queries, n) for n in (
+    "activity_feed", "latest_per_gate", "site_occupancy", "gate_daily_health")] + [(visit_queries, n) for n in (
     "match_visits_within", "entry_durations", "search_visits", "visit_report", "dwell_change")]
 
 
