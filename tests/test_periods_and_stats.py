@@ -221,3 +221,15 @@ def test_stats_document_equals_its_parts(spark, sf_small):
     assert doc.by_gate == {r.value: r["count"] for r in dims if r.dimension == "gate"}
     cells = sorted((r.day_of_week, r.hour, r["count"]) for r in stats.weekday_hour_counts(ev, **args).collect())
     assert [tuple(c) for c in doc.heatmap] == cells
+
+
+def test_resample_by_day_fills_gaps_and_filters_categories(spark):
+    rows = [("1", "P", "van", "2024-01-10 08:10:00", "s_car_in"), ("2", "P", "car", "2024-01-11 10:20:00", "s_car_in"),
+            ("3", "P", "van", "2024-01-13 23:59:59", "s_car_out"), ("4", "P", "pedestrian", "2024-01-12 01:00:00", "s_bike_in")]
+    ev = _ev(spark, rows)
+    args = dict(start=t("2024-01-01 00:00:00"), end=t("2024-01-31 00:00:00"), unit="day")
+    vans = [r["count"] for r in stats.resample_counts(ev, "custom", categories=["van"], **args).orderBy("bucket").collect()]
+    assert vans == [1, 0, 0, 1]
+    every = [r["count"] for r in stats.resample_counts(ev, "custom", **args).orderBy("bucket").collect()]
+    assert every == [1, 1, 1, 1]
+    assert stats.resample_counts(ev, "custom", categories=["bus"], **args).count() == 0
