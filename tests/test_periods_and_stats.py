@@ -233,3 +233,12 @@ def test_resample_by_day_fills_gaps_and_filters_categories(spark):
     every = [r["count"] for r in stats.resample_counts(ev, "custom", **args).orderBy("bucket").collect()]
     assert every == [1, 1, 1, 1]
     assert stats.resample_counts(ev, "custom", categories=["bus"], **args).count() == 0
+
+
+def test_recent_counts_include_both_bounds(spark):
+    rows = [("1", "P", "pedestrian", "2024-01-10 11:50:00", "s_bike_in"),   # exactly as_of - 10 minutes
+            ("2", "P", "car", "2024-01-10 12:00:00", "s_car_out"),          # exactly as_of
+            ("3", "P", "car", "2024-01-10 11:49:59", "s_car_in"),           # just before the window
+            ("4", "P", "car", "2024-01-10 11:55:00", "s_cabin")]            # no direction
+    got = stats.recent_counts(_ev(spark, rows), t("2024-01-10 12:00:00"), minutes=10).first()
+    assert (got.entries, got.exits) == (1, 1)
