@@ -242,3 +242,15 @@ def test_recent_counts_include_both_bounds(spark):
             ("4", "P", "car", "2024-01-10 11:55:00", "s_cabin")]            # no direction
     got = stats.recent_counts(_ev(spark, rows), t("2024-01-10 12:00:00"), minutes=10).first()
     assert (got.entries, got.exits) == (1, 1)
+
+
+def test_traffic_summary_edges(spark):
+    rows = [("1", "P", "car", "2024-01-10 08:00:00", "s_car_in"), ("2", "P", "car", "2024-01-10 09:00:00", "s_car_in"),
+            ("3", "P", "car", "2024-01-11 09:00:00", "s_car_in"), ("4", "P", "car", "2024-01-11 10:00:00", "s_cabin")]
+    ev = _ev(spark, rows)
+    got = reports.traffic_summary(ev, "custom", start=t("2024-01-01 00:00:00"), end=t("2024-01-31 00:00:00")).first()
+    assert (got.total_traffic, got.days, got.daily_average, got.weekly_projection) == (3, 2, 2, 14.0)
+    assert str(got.peak_day) == "2024-01-10" and got.entry_exit_ratio is None
+    empty = reports.traffic_summary(ev, "today", t("2030-01-01 00:00:00")).first()
+    assert (empty.total_traffic, empty.days, empty.daily_average) == (0, 0, 0)
+    assert empty.weekly_projection is None and empty.peak_day is None and empty.entry_exit_ratio is None
