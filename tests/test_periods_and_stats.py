@@ -254,3 +254,12 @@ def test_traffic_summary_edges(spark):
     empty = reports.traffic_summary(ev, "today", t("2030-01-01 00:00:00")).first()
     assert (empty.total_traffic, empty.days, empty.daily_average) == (0, 0, 0)
     assert empty.weekly_projection is None and empty.peak_day is None and empty.entry_exit_ratio is None
+
+
+def test_hourly_average_divides_by_active_days(spark):
+    rows = [("1", "P", "car", "2024-01-10 08:00:00", "s_car_in"), ("2", "P", "car", "2024-01-10 08:30:00", "s_car_in"),
+            ("3", "P", "car", "2024-01-12 08:10:00", "s_car_out"), ("4", "P", "car", "2024-01-12 17:00:00", "s_car_in"),
+            ("5", "P", "pedestrian", "2024-01-13 08:00:00", "s_bike_in")]
+    got = {r.hour: (r["count"], r.average) for r in stats.hourly_average(
+        _ev(spark, rows), "custom", start=t("2024-01-01 00:00:00"), end=t("2024-01-31 00:00:00")).collect()}
+    assert got == {8: (3, 1.5), 17: (1, 0.5)}
