@@ -263,3 +263,12 @@ def test_hourly_average_divides_by_active_days(spark):
     got = {r.hour: (r["count"], r.average) for r in stats.hourly_average(
         _ev(spark, rows), "custom", start=t("2024-01-01 00:00:00"), end=t("2024-01-31 00:00:00")).collect()}
     assert got == {8: (3, 1.5), 17: (1, 0.5)}
+
+
+def test_share_by_direction_keeps_a_null_group(spark):
+    rows = [("1", "P", "car", "2024-01-10 08:00:00", "s_car_in"), ("2", "P", "car", "2024-01-10 09:00:00", "s_car_in"),
+            ("3", "P", "car", "2024-01-10 10:00:00", "s_car_out"), ("4", "P", "van", "2024-01-10 11:00:00", "s_cabin")]
+    got = {r.value: (r["count"], r.share) for r in stats.share_of_total(
+        _ev(spark, rows), "custom", start=t("2024-01-01 00:00:00"), end=t("2024-01-31 00:00:00"),
+        dim="direction", digits=1).collect()}
+    assert got == {"entry": (2, 50.0), "exit": (1, 25.0), None: (1, 25.0)}
