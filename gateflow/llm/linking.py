@@ -25,20 +25,25 @@ from gateflow.llm.cluster import save
 from gateflow.llm.components import connected_components
 
 SKETCH = [f"s{i}" for i in range(8)]
-SET_SCHEMA = "id long, size long, hashes binary, " + ", ".join(f"{s} long" for s in SKETCH)
+ABOUT_SCHEMA = "size long, " + ", ".join(f"{s} long" for s in SKETCH)
+SET_SCHEMA = "id long, hashes binary"
 
 
-def describe_sets(ids, sets: list[np.ndarray]) -> pa.RecordBatch:
-    """Rows of SET_SCHEMA for sets of distinct sorted uint64 hashes."""
+def describe(sets: list[np.ndarray]) -> list[pa.Array]:
+    """The columns of ABOUT_SCHEMA for sets of distinct uint64 hashes."""
     bits = 64 * len(SKETCH)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     cells = (np.concatenate(sets) >> np.uint64(7)).astype(np.int64) % bits if sets else np.zeros(0, np.int64)
     odd = np.bincount(owner * bits + cells, minlength=len(sets) * bits).astype(np.uint8) & 1
     words = np.packbits(odd.reshape(len(sets), bits), axis=1).view(np.int64)
-    columns = [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-               pa.array([s.tobytes() for s in sets], pa.binary()),
-               *(pa.array(np.ascontiguousarray(words[:, i])) for i in range(len(SKETCH)))]
-    return pa.RecordBatch.from_arrays(columns, names=["id", "size", "hashes", *SKETCH])
+    return [pa.array([len(s) for s in sets], pa.int64()),
+            *(pa.array(np.ascontiguousarray(words[:, i])) for i in range(len(SKETCH)))]
+
+
+def set_rows(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+    """Rows of SET_SCHEMA."""
+    return pa.RecordBatch.from_arrays([ids, pa.array([s.tobytes() for s in sets], pa.binary())],
+                                      names=["id", "hashes"])
 
 
 def _possible(a: str, b: str, threshold: float) -> Column:
@@ -49,8 +54,11 @@ def _possible(a: str, b: str, threshold: float) -> Column:
     return (small >= large * F.lit(threshold) - F.lit(1e-6)) & (differing <= allowed)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """The pairs (a, b) whose sets have a Jaccard similarity of at least percent / 100."""
+    pairs = save(pairs, "pairs")
+    ids = save(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "ids")
+    sets = save(sets_of(ids), "sets")
 
     def compare(batches):
         for batch in batches:
@@ -66,7 +74,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     left = sets.select(F.col("id").alias("a"), F.col("hashes").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("hashes").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    found = pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
+    return save(found.mapInArrow(compare, "a long, b long"), "links")
 
 
 def shared_signatures(entries: DataFrame) -> DataFrame:
@@ -76,23 +85,23 @@ def shared_signatures(entries: DataFrame) -> DataFrame:
             .where("low < high").select("sig", "id", "low"))
 
 
-def similar_groups(shared: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def similar_groups(shared: DataFrame, about: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
+                   percent: int) -> DataFrame:
     """(id, component) for every item linked to another one.
 
-    `shared` comes from `shared_signatures`; `sets_of` turns a table of ids
-    into SET_SCHEMA rows.  Two items link when 100 * shared >= percent * union.
+    `shared` comes from `shared_signatures`; `about` has id and ABOUT_SCHEMA
+    once per item; `sets_of` turns a table of ids into SET_SCHEMA rows and is
+    asked only for items with a possible partner.  Two items link when
+    100 * shared >= percent * union.
     """
     threshold = percent / 100
     shared = save(shared, "signatures")
-    sets = save(sets_of(shared.select("id").distinct()), "sets")
-    about = sets.drop("hashes")
-
     first = shared.where("low < id").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
-    first = (first.join(about.alias("x"), F.col("a") == F.col("x.id")).join(about.alias("y"), F.col("b") == F.col("y.id"))
-             .where(_possible("x", "y", threshold)).select("a", "b"))
-    first = save(first, "pairs")
-    links = save(_verified(first, sets, percent), "verified")
-    groups = save(connected_components(links), "groups")
+    first = save(first.join(about.alias("x"), F.col("a") == F.col("x.id"))
+                 .join(about.alias("y"), F.col("b") == F.col("y.id"))
+                 .where(_possible("x", "y", threshold)).select("a", "b"), "first")
+    links = _verified(first, sets_of, percent)
+    groups = connected_components(links)
 
     w = Window.partitionBy("sig")
     mixed = (shared.select("sig", "id").join(groups, "id", "left")
@@ -105,5 +114,4 @@ def similar_groups(shared: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
                      & (F.col("x.component") != F.col("y.component")) & _possible("x", "y", threshold))
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
               .join(first, ["a", "b"], "left_anti"))
-    more = _verified(save(across, "pairs"), sets, percent)
-    return connected_components(links.union(more))
+    return connected_components(links.union(_verified(across, sets_of, percent)))

@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gateflow.llm.cluster import save, ship_package
-from gateflow.llm.linking import SET_SCHEMA, describe_sets, shared_signatures, similar_groups
+from gateflow.llm.linking import ABOUT_SCHEMA, SET_SCHEMA, SKETCH, describe, set_rows, shared_signatures, similar_groups
 from gateflow.llm.words import mix, shingle_sets
 from gateflow.plans.warehouse import table
 
-FREQUENT = 32
+# Holders above which a token counts as frequent.
+FREQUENT = 8
 
 
 def size_classes(size: int, percent: int) -> list[tuple[int, int]]:
@@ -56,8 +57,8 @@ def _prefixes(words: int, percent: int):
                        if len(s) else None for s in sets]
                 tokens = [s[:prefix_length(len(s), percent)].astype(np.int64) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(2), pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(tokens, pa.list_(pa.int64()))], names=["doc_id", "row", "id", "size", "tokens"])
+                    [part.column(0), part.column(2), pa.array(ids, pa.int64()), *describe(sets),
+                     pa.array(tokens, pa.list_(pa.int64()))], names=["doc_id", "row", "id", "size", *SKETCH, "tokens"])
     return run
 
 
@@ -76,7 +77,7 @@ def ngram_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("row"))
     marked = save(texts.mapInArrow(_prefixes(words, percent),
-                                   "doc_id long, row long, id long, size long, tokens array<long>"), "prefixes")
+                                   f"doc_id long, row long, id long, {ABOUT_SCHEMA}, tokens array<long>"), "prefixes")
 
     sets = marked.where("id is not null").select("id", "size", "tokens").dropDuplicates(["id"])
     w = Window.partitionBy("sig")
@@ -100,11 +101,13 @@ def ngram_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
             for batch in batches:
                 for at in range(0, len(batch), 1000):
                     part = batch.slice(at, 1000)
-                    yield describe_sets(part.column(0), shingle_sets(part.column(1), words))
+                    yield set_rows(part.column(0), shingle_sets(part.column(1), words))
 
         return texts.join(chosen, "row").select("id", "text").mapInArrow(run, SET_SCHEMA)
 
-    groups = similar_groups(shared_signatures(entries), sets_of, percent)
+    about = save(marked.where("id is not null").groupBy("id").agg(*(F.max(c).alias(c) for c in ["size", *SKETCH])),
+                 "about")
+    groups = similar_groups(shared_signatures(entries), about, sets_of, percent)
     labelled = (marked.select("doc_id", "id", "size").join(groups, "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
     first = labelled.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
