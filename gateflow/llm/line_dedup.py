@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gateflow.llm.cluster import save, ship_package
 from gateflow.llm.linking import ABOUT_SCHEMA, SET_SCHEMA, SKETCH, describe, set_rows, shared_signatures, similar_groups
-from gateflow.llm.words import mix
+from gateflow.llm.words import mix, text_slices
 from gateflow.plans.warehouse import table
 
 SHINGLE = 8
@@ -72,16 +72,6 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _slices(lines: pa.Array, chars: int = 1_000_000):
-    """(start, length) of runs of lines with about `chars` characters each."""
-    ends = np.cumsum(pc.utf8_length(lines).to_numpy().astype(np.int64) + 1)
-    at = 0
-    while at < len(lines):
-        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + chars)))
-        yield at, to - at
-        at = to
-
-
 def _sign(batches):
     seen: set[int] = set()
     for batch in batches:
@@ -94,7 +84,7 @@ def _sign(batches):
         if len(seen) > REMEMBERED:
             seen.clear()
         batch = batch.take(pa.array(new, pa.int64()))
-        for at, n in _slices(batch.column(1)):
+        for at, n in text_slices(batch.column(1), 1_000_000):
             part = batch.slice(at, n)
             sets = char_sets(part.column(1))
             bands = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS),
@@ -105,7 +95,7 @@ def _sign(batches):
 
 def _line_sets(batches):
     for batch in batches:
-        for at, n in _slices(batch.column(1)):
+        for at, n in text_slices(batch.column(1), 1_000_000):
             part = batch.slice(at, n)
             yield set_rows(part.column(0), char_sets(part.column(1)))
 

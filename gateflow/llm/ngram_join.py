@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gateflow.llm.cluster import save, ship_package
 from gateflow.llm.linking import ABOUT_SCHEMA, SET_SCHEMA, SKETCH, describe, set_rows, shared_signatures, similar_groups
-from gateflow.llm.words import mix, shingle_sets
+from gateflow.llm.words import mix, shingle_sets, text_slices
 from gateflow.plans.warehouse import table
 
 # Holders above which a token counts as frequent.
@@ -50,8 +50,8 @@ def prefix_length(size: int, percent: int) -> int:
 def _prefixes(words: int, percent: int):
     def run(batches):
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at, n in text_slices(batch.column(1)):
+                part = batch.slice(at, n)
                 sets = shingle_sets(part.column(1), words)
                 ids = [int(mix(np.array([np.bitwise_xor.reduce(mix(s)) ^ np.uint64(len(s))]))[0].astype(np.int64))
                        if len(s) else None for s in sets]
@@ -99,8 +99,8 @@ def ngram_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
 
         def run(batches):
             for batch in batches:
-                for at in range(0, len(batch), 1000):
-                    part = batch.slice(at, 1000)
+                for at, n in text_slices(batch.column(1)):
+                    part = batch.slice(at, n)
                     yield set_rows(part.column(0), shingle_sets(part.column(1), words))
 
         return texts.join(chosen, "row").select("id", "text").mapInArrow(run, SET_SCHEMA)

@@ -6,6 +6,8 @@ of each text in it.  Each distinct word of a batch is hashed once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -22,6 +24,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def text_slices(texts: pa.Array, chars: int = 4_000_000) -> Iterator[tuple[int, int]]:
+    """(start, length) of runs of texts with about `chars` characters each, so that memory stays bounded."""
+    ends = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + chars)))
+        yield at, to - at
+        at = to
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Lower-case A-Z and split at ASCII white space: (flat words, offsets per text).
 
