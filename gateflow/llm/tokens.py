@@ -7,6 +7,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -28,11 +29,12 @@ class TextEncoder:
 
     The public BPE vocabularies never join characters across a single space,
     so a text's ids are those of its words, each with the space before it.
+    Remembered words are told apart by 64-bit hashes.
     Texts with longer runs of white space, where this doesn't hold, are
     encoded in one piece.
     """
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 4_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
@@ -45,9 +47,10 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[str, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(1 << 14, np.int64)  # of slot i, at i + 1
+        self.known = np.zeros(0, np.uint64)  # sorted hashes of the words seen
+        self.slots = np.zeros(0, np.int64)  # and where their ids are: slot i ends at ends[i + 1]
+        self.ids = np.zeros(0, np.uint32)
+        self.ends = np.zeros(1, np.int64)
 
     def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         """Ids of each piece; plain Latin words go straight to the BPE model."""
@@ -55,8 +58,9 @@ class TextEncoder:
         model, rest = self.tokenizer.model, []
         for i, piece in enumerate(pieces):
             word = piece[1:] if piece[:1] == " " else piece
-            if word.isalpha() and max(word) < "\u0100":
-                word = (word.lower() if self.lowers else word).encode().decode("latin-1").translate(_BYTES)
+            if word.isalpha() and (word.isascii() or max(word) < "\u0100"):
+                word = word.lower() if self.lowers else word
+                word = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
                 found[i] = [t.id for t in model.tokenize(self.space + word if piece[0] == " " else word)]
             else:
                 rest.append(i)
@@ -64,24 +68,24 @@ class TextEncoder:
             found[i] = e.ids
         return found
 
-    def _learn(self, pieces: list[str]) -> None:
-        for at in range(0, len(pieces), 20_000):
-            part = pieces[at:at + 20_000]
-            found = self._encode_pieces(part)
-            n, lengths = len(self.slots), np.array([len(x) for x in found])
-            ends = self.ends[n] + np.cumsum(lengths)
-            while ends[-1] > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            while n + len(part) + 1 > len(self.ends):
-                self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-            self.ids[self.ends[n]:ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
-            self.ends[n + 1:n + 1 + len(part)] = ends
-            self.slots.update(zip(part, range(n, n + len(part))))
-
-    def _slots_of(self, pieces: list[str]) -> np.ndarray:
-        new = [p for p in dict.fromkeys(pieces) if p not in self.slots]
-        self._learn(new)
-        return np.fromiter(map(self.slots.__getitem__, pieces), np.int64, len(pieces))
+    def _slots_of(self, pieces: pa.Array, before: str) -> np.ndarray:
+        """Slots of pieces that each have `before` in front of them."""
+        words = pieces.to_numpy(zero_copy_only=False)
+        hashes = pd.util.hash_array(words, categorize=False) + np.uint64(len(before))
+        _, first = np.unique(hashes, return_index=True)
+        at = np.searchsorted(self.known, hashes[first])
+        old = at < len(self.known)
+        old[old] = self.known[at[old]] == hashes[first][old]
+        new = first[~old]
+        if len(new):
+            found = self._encode_pieces([before + w for w in words[new]])
+            ends = self.ends[-1] + np.cumsum([len(x) for x in found])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+            slots = np.arange(len(new)) + len(self.slots)
+            self.ends = np.concatenate([self.ends, ends])
+            self.slots = np.insert(self.slots, at[~old], slots)
+            self.known = np.insert(self.known, at[~old], hashes[new])
+        return self.slots[np.searchsorted(self.known, hashes)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(flat uint32 ids, offsets per text); null texts are empty."""
@@ -93,9 +97,9 @@ class TextEncoder:
         offsets = np.asarray(lists.offsets, np.int64)
         offsets = offsets - offsets[0]
         coded = lists.flatten().dictionary_encode()
-        slots = self._slots_of([" " + p for p in coded.dictionary.to_pylist()])[coded.indices.to_numpy()]
+        slots = self._slots_of(coded.dictionary, " ")[coded.indices.to_numpy()]
         first = pc.if_else(pa.array(whole), "", pc.list_element(lists, 0)) if len(texts) else texts
-        slots[offsets[:-1]] = self._slots_of(first.to_pylist())
+        slots[offsets[:-1]] = self._slots_of(first, "")
         begins, lengths = self.ends[slots], self.ends[slots + 1] - self.ends[slots]
         before = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.arange(before[-1]) + np.repeat(begins - before[:-1], lengths)]
