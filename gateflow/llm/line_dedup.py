@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateflow.llm.cluster import save, ship_package
-from gateflow.llm.linking import ABOUT_SCHEMA, SET_SCHEMA, SKETCH, describe, set_rows, shared_signatures, similar_groups
+from gateflow.llm.linking import shared_signatures, similar_groups
 from gateflow.llm.words import mix, text_slices
 from gateflow.plans.warehouse import table
 
@@ -89,22 +89,19 @@ def _sign(batches):
             sets = char_sets(part.column(1))
             bands = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS),
                                              pa.array(band_keys(sets).ravel()))
-            yield pa.RecordBatch.from_arrays([part.column(0), *describe(sets), bands],
-                                             names=["id", "size", *SKETCH, "bands"])
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), part.column(3), bands],
+                                             names=["id", "row", "line_no", "bands"])
 
 
-def _line_sets(batches):
-    for batch in batches:
-        for at, n in text_slices(batch.column(1), 1_000_000):
-            part = batch.slice(at, n)
-            yield set_rows(part.column(0), char_sets(part.column(1)))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """row (key of a document's row), doc_id and text."""
+    text = F.col("text").cast("string")
+    return docs.select(F.xxhash64(F.col("doc_id"), text).alias("row"), "doc_id", text.alias("text"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that isn't blank: row (key of its document's row), doc_id, line_no, id (of its text), line."""
-    text = F.col("text").cast("string")
-    return (docs.select(F.xxhash64(F.col("doc_id"), text).alias("row"), F.col("doc_id"),
-                        F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    return (_keyed(docs).select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
             .where(F.trim("line") != "").withColumn("id", F.xxhash64("line")))
 
 
@@ -118,19 +115,18 @@ def line_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     lines = _lines(docs)
-    signed = save(lines.select("id", "line").mapInArrow(_sign, f"id long, {ABOUT_SCHEMA}, bands array<long>"), "lines")
-    entries = signed.select(F.explode("bands").alias("sig"), "id")
-    shared = save(shared_signatures(entries), "bands")
-    about = save(signed.join(shared.select("id").distinct(), "id").groupBy("id")
-                 .agg(*(F.max(c).alias(c) for c in ["size", *SKETCH])), "about")
-
-    def sets_of(ids: DataFrame) -> DataFrame:
-        wanted = lines.select("id", "row", "line_no").join(ids, "id").groupBy("id").agg(
-            F.min(F.struct("row", "line_no")).alias("at")).select("id", "at.*")
-        return lines.select("row", "line_no", "line").join(wanted, ["row", "line_no"]).select(
-            "id", "line").mapInArrow(_line_sets, SET_SCHEMA)
-
-    groups = similar_groups(shared, about, sets_of, percent)
+    signed = save(lines.select("id", "line", "row", "line_no").mapInArrow(
+        _sign, "id long, row long, line_no int, bands array<long>"), "lines")
+    shared = save(shared_signatures(signed.select(F.explode("bands").alias("sig"), "id")), "bands")
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        wanted = (signed.select("id", "row", "line_no").join(ids, "id").groupBy("id")
+                  .agg(F.min(F.struct("row", "line_no")).alias("at"))
+                  .groupBy("at.row").agg(F.collect_list(F.struct("id", "at.line_no")).alias("wanted")))
+        return (_keyed(docs).join(wanted, "row").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
+                .select("w.id", F.get("lines", F.col("w.line_no")).alias("text")))
+
+    groups = similar_groups(shared, texts_of, char_sets, percent)
     place = F.struct("doc_id", "row", "line_no")
     labelled = (lines.select("row", "doc_id", "line_no", "id").join(groups, "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))

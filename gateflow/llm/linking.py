@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from gateflow.llm.cluster import save
 from gateflow.llm.components import connected_components
+from gateflow.llm.words import text_slices
 
 SKETCH = [f"s{i}" for i in range(8)]
 ABOUT_SCHEMA = "size long, " + ", ".join(f"{s} long" for s in SKETCH)
-SET_SCHEMA = "id long, hashes binary"
+SetsOf = Callable[[pa.Array], list[np.ndarray]]
+TextsOf = Callable[[DataFrame], DataFrame]
 
 
 def describe(sets: list[np.ndarray]) -> list[pa.Array]:
@@ -40,10 +42,17 @@ def describe(sets: list[np.ndarray]) -> list[pa.Array]:
             *(pa.array(np.ascontiguousarray(words[:, i])) for i in range(len(SKETCH)))]
 
 
-def set_rows(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
-    """Rows of SET_SCHEMA."""
-    return pa.RecordBatch.from_arrays([ids, pa.array([s.tobytes() for s in sets], pa.binary())],
-                                      names=["id", "hashes"])
+def described(texts: DataFrame, sets_of: SetsOf) -> DataFrame:
+    """id and ABOUT_SCHEMA for texts (id, text)."""
+
+    def run(batches):
+        for batch in batches:
+            for at, n in text_slices(batch.column(1), 1_000_000):
+                part = batch.slice(at, n)
+                yield pa.RecordBatch.from_arrays([part.column(0), *describe(sets_of(part.column(1)))],
+                                                 names=["id", "size", *SKETCH])
+
+    return texts.mapInArrow(run, f"id long, {ABOUT_SCHEMA}")
 
 
 def _possible(a: str, b: str, threshold: float) -> Column:
@@ -54,26 +63,22 @@ def _possible(a: str, b: str, threshold: float) -> Column:
     return (small >= large * F.lit(threshold) - F.lit(1e-6)) & (differing <= allowed)
 
 
-def _verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets have a Jaccard similarity of at least percent / 100."""
-    pairs = save(pairs, "pairs")
-    ids = save(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "ids")
-    sets = save(sets_of(ids), "sets")
+def _verified(pairs: DataFrame, texts: DataFrame, sets_of: SetsOf, percent: int) -> DataFrame:
+    """The pairs (a, b) whose texts' sets have a Jaccard similarity of at least percent / 100."""
 
     def compare(batches):
         for batch in batches:
-            x, y = (batch.column(i).to_pylist() for i in (2, 3))
-            kept = []
-            for p, q in zip(x, y):
-                p, q = np.frombuffer(p, np.uint64), np.frombuffer(q, np.uint64)
-                both = np.concatenate([p, q])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                kept.append(100 * shared >= percent * (len(p) + len(q) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-
-    left = sets.select(F.col("id").alias("a"), F.col("hashes").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("hashes").alias("y"))
+            for at, n in text_slices(batch.column(2), 1_000_000):
+                part, kept = batch.slice(at, n), []
+                for p, q in zip(sets_of(part.column(2)), sets_of(part.column(3))):
+                    both = np.concatenate([p, q])
+                    both.sort()
+                    shared = int((both[1:] == both[:-1]).sum())
+                    kept.append(100 * shared >= percent * (len(p) + len(q) - shared))
+                yield part.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    left = texts.select(F.col("id").alias("a"), F.col("text").alias("x"))
+    right = texts.select(F.col("id").alias("b"), F.col("text").alias("y"))
     found = pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
     return save(found.mapInArrow(compare, "a long, b long"), "links")
 
@@ -85,22 +90,34 @@ def shared_signatures(entries: DataFrame) -> DataFrame:
             .where("low < high").select("sig", "id", "low"))
 
 
-def similar_groups(shared: DataFrame, about: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
-                   percent: int) -> DataFrame:
+def similar_groups(shared: DataFrame, texts_of: TextsOf, sets_of: SetsOf, percent: int,
+                   about: DataFrame | None = None) -> DataFrame:
     """(id, component) for every item linked to another one.
 
-    `shared` comes from `shared_signatures`; `about` has id and ABOUT_SCHEMA
-    once per item; `sets_of` turns a table of ids into SET_SCHEMA rows and is
-    asked only for items with a possible partner.  Two items link when
-    100 * shared >= percent * union.
+    `shared` comes from `shared_signatures`, saved.  `texts_of` turns a table
+    of ids into (id, text) and `sets_of` a batch of texts into sets; two items
+    link when 100 * shared >= percent * union.  With `about` (id and
+    ABOUT_SCHEMA, once per item) texts are read only for items with a possible
+    partner, otherwise once for all items under a shared signature.
     """
     threshold = percent / 100
-    shared = save(shared, "signatures")
+    texts = None
+    if about is None:
+        texts = save(texts_of(shared.select("id").distinct()), "texts")
+        about = save(described(texts, sets_of), "about")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs, read = save(pairs, "pairs"), texts
+        if read is None:
+            ids = save(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "ids")
+            read = save(texts_of(ids), "texts")
+        return _verified(pairs, read, sets_of, percent)
+
     first = shared.where("low < id").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
     first = save(first.join(about.alias("x"), F.col("a") == F.col("x.id"))
                  .join(about.alias("y"), F.col("b") == F.col("y.id"))
                  .where(_possible("x", "y", threshold)).select("a", "b"), "first")
-    links = _verified(first, sets_of, percent)
+    links = verified(first)
     groups = connected_components(links)
 
     w = Window.partitionBy("sig")
@@ -114,4 +131,4 @@ def similar_groups(shared: DataFrame, about: DataFrame, sets_of: Callable[[DataF
                      & (F.col("x.component") != F.col("y.component")) & _possible("x", "y", threshold))
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
               .join(first, ["a", "b"], "left_anti"))
-    return connected_components(links.union(_verified(across, sets_of, percent)))
+    return connected_components(links.union(verified(across)))

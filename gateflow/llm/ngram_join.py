@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gateflow.llm.cluster import save, ship_package
-from gateflow.llm.linking import ABOUT_SCHEMA, SET_SCHEMA, SKETCH, describe, set_rows, shared_signatures, similar_groups
+from gateflow.llm.linking import ABOUT_SCHEMA, SKETCH, describe, shared_signatures, similar_groups
 from gateflow.llm.words import mix, shingle_sets, text_slices
 from gateflow.plans.warehouse import table
 
@@ -94,20 +94,14 @@ def ngram_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
              .select(F.xxhash64("band", "one", "other").alias("sig"), "id"))
     entries = indexed.where(F.col("holders") <= FREQUENT).select("sig", "id").union(pairs)
 
-    def sets_of(ids: DataFrame) -> DataFrame:
+    def texts_of(ids: DataFrame) -> DataFrame:
         chosen = ids.join(marked, "id").groupBy("id").agg(F.min("row").alias("row"))
-
-        def run(batches):
-            for batch in batches:
-                for at, n in text_slices(batch.column(1)):
-                    part = batch.slice(at, n)
-                    yield set_rows(part.column(0), shingle_sets(part.column(1), words))
-
-        return texts.join(chosen, "row").select("id", "text").mapInArrow(run, SET_SCHEMA)
+        return texts.join(chosen, "row").select("id", "text")
 
     about = save(marked.where("id is not null").groupBy("id").agg(*(F.max(c).alias(c) for c in ["size", *SKETCH])),
                  "about")
-    groups = similar_groups(shared_signatures(entries), about, sets_of, percent)
+    groups = similar_groups(save(shared_signatures(entries), "signatures"), texts_of,
+                            lambda batch: shingle_sets(batch, words), percent, about)
     labelled = (marked.select("doc_id", "id", "size").join(groups, "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
     first = labelled.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
