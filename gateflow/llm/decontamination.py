@@ -148,9 +148,12 @@ def _search(passages: Passages, cosine: float, exact: float, loose: float):
                     for w, i in zip(*np.nonzero(near >= cosine)):
                         doc, start = int(owner[lot[w]]), int(starts[lot[w]])
                         region = words[max(ends[doc], start - reach):min(ends[doc + 1], start + WINDOW + reach)].tolist()
-                        share = common_length(passages.words[i].tolist(), region) / len(passages.words[i])
-                        said = common_length(passages.answers[i].tolist(), region) / len(passages.answers[i])
-                        if share >= exact or share >= loose and said >= exact:
+                        passage = passages.words[i].tolist()
+                        if sum(map(set(region).__contains__, passage)) < loose * len(passage):
+                            continue  # too few of its words occur here, in whatever order
+                        share = common_length(passage, region) / len(passage)
+                        answer = passages.answers[i].tolist()
+                        if share >= exact or share >= loose and common_length(answer, region) >= exact * len(answer):
                             key = doc, int(i)
                             found[key] = max(found.get(key, (0.0, 0)), (share, int(ends[doc]) - start))
                 keys = list(found)
