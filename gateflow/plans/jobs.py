@@ -19,8 +19,9 @@ from gateflow.operators.filters import event_filters
 from gateflow.schema import EVENT_COLUMNS, EVENT_SCHEMA, EXPORT_COLUMNS
 from gateflow.session import ensure_utc, work_dir
 from gateflow.sources import audit as audit_log
+from gateflow.sources.csv_text import WRITE_OPTIONS, read_csv_text
 from gateflow.sources.events import (distinct_events, read_events, table_exists,
-                                     write_events)
+                                     with_event_date, write_events)
 from gateflow.sources.payloads import read_landing
 
 UTC = dt.timezone.utc
@@ -32,24 +33,15 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _stored(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The stored keys: the table's key index when it has one, else its key columns."""
-    from gateflow.sources.keyindex import stored_keys
-    return stored_keys(spark, table_path)
+def stored_keys(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The key columns of the stored events; None without a table.
 
-
-def append_events(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
-    """Append events, then their keys to the table's key index (when it has one).
-
-    Events are written first: if the job stops between the two writes, a
-    re-run appends the same rows again as full copies, which every reader
-    drops, and records their keys.  Keys written first could instead hide rows
-    that were never stored.
+    The event table itself is the only record of what is stored, so a job that
+    stops at any point neither loses nor repeats a row when it runs again.
     """
-    from gateflow.sources.keyindex import append_keys, index_path
-    write_events(rows, table_path, mode="append")
-    if table_exists(spark, index_path(table_path)):
-        append_keys(rows, table_path)
+    if not table_exists(spark, table_path):
+        return None
+    return read_events(spark, table_path).select("gate", "insertion_id")
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, table_path: str,
@@ -59,7 +51,7 @@ def _append_new(spark: SparkSession, rows: DataFrame, table_path: str,
         rejects, qpath = quarantine
         write_quarantine(spark, rejects, qpath)
     if not out.isEmpty():
-        append_events(spark, out, table_path)
+        write_events(out, table_path, mode="append")
     return out
 
 
@@ -77,15 +69,10 @@ def write_quarantine(spark: SparkSession, rejects: DataFrame, path: str,
 # -- event table maintenance ----------------------------------------------------
 
 def compact_event_table(spark: SparkSession, source_path: str, table_path: str) -> DataFrame:
-    """Rewrite an event table with each event once, partitioned by event_date.
-
-    The table's key index is rebuilt beside it.
-    """
-    from gateflow.sources.keyindex import rebuild_keys
+    """Rewrite an event table with each event once, partitioned by event_date."""
     ensure_utc(spark)
     ev = distinct_events(read_events(spark, source_path))
     write_events(ev, table_path, mode="overwrite")
-    rebuild_keys(spark, table_path)
     return read_events_with_date(spark, table_path)
 
 
@@ -119,19 +106,17 @@ def ingest_payloads(spark: SparkSession, landing_path: str, table_path: str,
     checked = ingest.validate_payloads(raw)
     rejects = checked.where(~F.col("is_valid")).select("payload_id", "gate", "received_at", "raw_json",
                                                        "reason")
-    new = ingest.ingest_events(raw, _stored(spark, table_path))
+    new = ingest.ingest_events(raw, stored_keys(spark, table_path))
     qpath = quarantine_path or f"{table_path.rstrip('/')}_quarantine"
     return _append_new(spark, new, table_path, quarantine=(rejects, qpath))
 
 
 def replay_payload_archive(spark: SparkSession, archive_path: str, table_path: str) -> DataFrame:
     """Rebuild an event table from the raw archive alone; two replays are identical."""
-    from gateflow.sources.keyindex import rebuild_keys
     from gateflow.sources.payloads import read_archive
     ensure_utc(spark)
     events = ingest.ingest_events(read_archive(spark, archive_path), None).select(*EVENT_COLUMNS)
     write_events(events, table_path, mode="overwrite")
-    rebuild_keys(spark, table_path)
     return read_events(spark, table_path).select(*EVENT_COLUMNS)
 
 
@@ -142,7 +127,7 @@ def merge_legacy_events(spark: SparkSession, legacy: DataFrame, table_path: str)
     stored and appends nothing.
     """
     ensure_utc(spark)
-    _append_new(spark, history.merge_legacy(_stored(spark, table_path), legacy), table_path)
+    _append_new(spark, history.merge_legacy(stored_keys(spark, table_path), legacy), table_path)
     return read_events(spark, table_path).select(*EVENT_COLUMNS)
 
 
@@ -154,7 +139,7 @@ def load_event_snapshots(spark: SparkSession, csv_path: str, table_path: str,
     snap = read_snapshot_csv(spark, csv_path)
     qpath = quarantine_path or f"{table_path.rstrip('/')}_snapshot_quarantine"
     write_quarantine(spark, history.snapshot_rejects(snap), qpath, key="row_hash")
-    stored = _stored(spark, table_path)
+    stored = stored_keys(spark, table_path)
     rows = history.snapshot_events(snap) if stored is None else history.load_snapshots(snap, stored)
     return _append_new(spark, rows, table_path)
 
@@ -174,7 +159,7 @@ def unify_event_history(spark: SparkSession, stored: DataFrame, raw: DataFrame,
         ingest.first_sightings(ingest.payload_events(raw)),
         history.legacy_events(legacy),
         history.snapshot_events(snapshots))
-    out = unified.withColumn("event_date", F.to_date("timestamp"))
+    out = with_event_date(unified)
     (out.hint("rebalance", "event_date")
         .write.mode("overwrite").partitionBy("event_date").parquet(table_path))
     return spark.read.parquet(table_path).select(*EVENT_COLUMNS, "source")
@@ -197,9 +182,7 @@ def _export_csv(rows: DataFrame, order, out_cols, path: str, timestamp_format: s
     if single_file:
         ordered = ordered.coalesce(1)
     (ordered.write.mode("overwrite")
-            .option("header", "true").option("escape", '"')
-            .option("timestampFormat", timestamp_format)
-            .option("nullValue", "")
+            .options(**WRITE_OPTIONS, timestampFormat=timestamp_format)
             .csv(path))
     return int(obs.get.get("rows", 0))
 
@@ -209,8 +192,7 @@ EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
 def _read_back(spark: SparkSession, path: str, schema: str, columns) -> DataFrame:
     from gateflow.operators.paging import with_file_row_numbers
-    back = (spark.read.option("header", "true").option("escape", '"')
-            .option("timestampFormat", EXPORT_TIMESTAMP_FORMAT).schema(schema).csv(path))
+    back = read_csv_text(spark, path, schema, timestampFormat=EXPORT_TIMESTAMP_FORMAT)
     return with_file_row_numbers(back).select("row_no", *columns)
 
 

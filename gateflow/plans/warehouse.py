@@ -31,8 +31,12 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def latest_instant(ev: DataFrame) -> dt.datetime:
-    """The newest stored event: the catalog's stand-in for "now" (one scalar)."""
+    """The newest stored event: the catalog's stand-in for "now" (one scalar).
+
+    A table partitioned by day is read only on its newest day.  Without any
+    event it is the epoch, so that every period is empty.
+    """
+    if "event_date" in ev.columns:
+        ev = ev.where(F.col("event_date") == F.lit(ev.agg(F.max("event_date")).first()[0]))
     micros = ev.agg(F.max(F.unix_micros("timestamp"))).first()[0]
-    if micros is None:
-        raise ValueError("the event table holds no timestamp")
-    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros or 0)

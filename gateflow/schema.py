@@ -45,7 +45,7 @@ PAYLOAD_SCHEMA = T.StructType([
 ])
 
 # The parts of a message body that gateflow reads.  Cells stay text; a JSON
-# null cell becomes a NULL element.  cube_id is a JSON number kept as text.
+# null cell becomes a NULL element, and each row is parsed on its own.  cube_id is a JSON number kept as text.
 PAYLOAD_BODY_SCHEMA = T.StructType([
     T.StructField("cube_id", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -53,7 +53,7 @@ PAYLOAD_BODY_SCHEMA = T.StructType([
     T.StructField("data_end_timestamp", T.StringType()),
     T.StructField("data", T.StructType([
         T.StructField("header", T.ArrayType(T.StringType())),
-        T.StructField("data", T.ArrayType(T.ArrayType(T.StringType()))),
+        T.StructField("data", T.ArrayType(T.StringType())),
     ])),
 ])
 

@@ -57,8 +57,8 @@ def within_days(ev: DataFrame, start=None, end=None) -> DataFrame:
     return ev.where(pred)
 
 
-def distinct_events(ev: DataFrame) -> DataFrame:
-    """Each event once.
+def distinct_events(ev: DataFrame, *columns: str) -> DataFrame:
+    """Each event once, with all columns or only its key and `columns`.
 
     A row stored twice is stored in full, so rows equal on (gate,
     insertion_id) are equal in every column and a full-row distinct is exact.
@@ -67,12 +67,15 @@ def distinct_events(ev: DataFrame) -> DataFrame:
     `dropDuplicates` would keep the other columns with `first()`, which needs
     a sort-based aggregate).
     """
+    if columns:
+        ev = ev.select("gate", "insertion_id", *(c for c in columns if c not in ("gate", "insertion_id")))
     return ev.distinct()
 
 
 def with_event_date(ev: DataFrame) -> DataFrame:
-    """Add the UTC day of the event, the table's partition column."""
-    return ev.withColumn("event_date", F.to_date("timestamp"))
+    """Add the UTC day of the event, the table's partition column, whatever the session's time zone."""
+    days = F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000))
+    return ev.withColumn("event_date", F.date_from_unix_date(days.cast("int")))
 
 
 def write_events(ev: DataFrame, path: str, mode: str = "append") -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateflow.schema import EVENT_COLUMNS, EXPORT_COLUMNS
+from gateflow.sources.csv_text import read_csv_text
 
 
 def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -14,8 +15,7 @@ def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
     Every column is read as a string (no inference); a file whose columns come
     in another order still lines up, and a missing column reads as NULL.
     """
-    df = (spark.read.option("header", "true").option("inferSchema", "false")
-          .option("multiLine", "true").option("escape", '"').csv(path))
+    df = read_csv_text(spark, path)
     present = set(df.columns)
     return df.select(*[F.col(c).cast("string") if c in present else F.lit(None).cast("string").alias(c)
                        for c in EXPORT_COLUMNS])

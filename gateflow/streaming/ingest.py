@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gateflow.operators import ingest
+from gateflow.sources.events import write_events
 from gateflow.sources.payloads import PAYLOAD_COLUMNS, ARCHIVE_OPTIONS
 from gateflow.streaming.common import payload_stream, with_trigger
 
@@ -24,8 +25,7 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, table_path: str, quaran
     the table are skipped, and the batch's rejects replace its own quarantine
     partition.
     """
-    from gateflow.plans.jobs import append_events
-    from gateflow.sources.keyindex import stored_keys
+    from gateflow.plans.jobs import stored_keys
     checked = ingest.validate_payloads(batch)
     rejects = checked.where(~F.col("is_valid")).select("payload_id", "gate", "received_at",
                                                        "raw_json", "reason")
@@ -34,7 +34,7 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, table_path: str, quaran
         "insertion_id", "license_plate", "category", "color", "timestamp", "gate", "zone", "description")
     new = new.checkpoint(eager=True)
     if not new.isEmpty():
-        append_events(spark, new, table_path)
+        write_events(new, table_path)
 
 
 def stream_ingest_payloads(spark: SparkSession, landing_path: str, table_path: str,
@@ -86,8 +86,7 @@ def stream_fan_out(spark: SparkSession, landing_path: str, archive_path: str, mi
 
     archive = with_trigger(
         source().writeStream.format("csv")
-        .options(**{k: v for k, v in ARCHIVE_OPTIONS.items() if v is not None})
-        .option("nullValue", "\\N")
+        .options(**ARCHIVE_OPTIONS)
         .option("path", archive_path).option("checkpointLocation", f"{root}/archive"),
         trigger).start()
     mirror = with_trigger(

@@ -149,23 +149,24 @@ def test_export_history_and_audit_filters(spark, sf_small):
             assert r.categories is None and r.license_prefixes is None
 
 
-def test_key_index_prunes_and_keeps_ingest_exact(spark, sf_small, scratch):
-    from gateflow.sources.keyindex import index_path, stored_keys
-    from gateflow.operators import ingest
+def test_ingest_stopped_after_its_write_repeats_nothing(spark, sf_small, scratch):
     table = os.path.join(scratch, "events")
     jobs.compact_event_table(spark, f"{sf_small}/gate_events.parquet", table)
-    assert os.path.isdir(index_path(table))
-    raw = spark.read.parquet(f"{sf_small}/gate_payloads.parquet")
-    with_index = ingest.ingest_events(raw, stored_keys(spark, table))
-    plain = ingest.ingest_events(raw, spark.read.parquet(f"{sf_small}/gate_events.parquet"))
-    key = ["gate", "insertion_id"]
-    assert sorted(map(tuple, with_index.select(*key).collect())) == sorted(map(tuple, plain.select(*key).collect()))
-    plan = with_index._jdf.queryExecution().executedPlan().toString()
-    assert "id_block" in plan and "IN (" in plan
-    appended = jobs.ingest_payloads(spark, sf_small, table, landing_glob="gate_payloads.parquet")
-    index = spark.read.parquet(index_path(table)).select(*key)
-    assert index.count() == index.distinct().count() == spark.read.parquet(table).select(*key).distinct().count()
-    assert appended.count() == with_index.count()
+    before = spark.read.parquet(table).count()
+    appended = jobs.ingest_payloads(spark, sf_small, table, landing_glob="gate_payloads.parquet").count()
+    # the write of the events is the only one that records them, so a re-run finds every key
+    assert jobs.ingest_payloads(spark, sf_small, table, landing_glob="gate_payloads.parquet").count() == 0
+    stored = spark.read.parquet(table)
+    assert stored.count() == before + appended == stored.select("gate", "insertion_id").distinct().count()
+
+
+def test_csv_gives_back_every_text(spark, scratch):
+    from gateflow.sources.csv_text import WRITE_OPTIONS, read_csv_text
+    texts = [" outer space\t", "", None, "\\N", 'a "quoted" one', "two\nlines", "carriage\r\nreturn", ",", "back\\slash"]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "n int, a string, b string")
+    df.write.options(**WRITE_OPTIONS).csv(f"{scratch}/texts")
+    got = {r.n: (r.a, r.b) for r in read_csv_text(spark, f"{scratch}/texts", "n int, a string, b string").collect()}
+    assert got == {i: (t, t) for i, t in enumerate(texts)}
 
 
 def test_period_filters_prune_day_partitions(spark, sf_small, scratch):
