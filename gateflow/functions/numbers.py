@@ -16,7 +16,7 @@ def percent_change(current: Column, previous: Column, digits: int = 2,
     """(current - previous) / previous * 100, rounded; a chosen value when previous is 0."""
     cur = current.cast("double")
     prev = previous.cast("double")
-    raw = F.round((cur - prev) / prev * F.lit(100.0), digits)
+    raw = F.round((cur - prev) * F.lit(100.0) / prev, digits)
     if when_previous_zero is None:
         when_previous_zero = F.lit(0.0)
     return F.when(prev == 0, when_previous_zero).otherwise(raw)

@@ -99,7 +99,7 @@ def values_predicate(categories=None, colors=None, gates=None,
             continue
         term = None
         for name in col_names:
-            t = F.coalesce(F.col(name).isin(items), F.lit(False))
+            t = F.col(name).isin(items)
             term = t if term is None else (term | t)
         pred = term if pred is None else (pred & term)
     return pred
@@ -131,11 +131,11 @@ def text_predicate(term: str | None, columns: Sequence[str] = SEARCH_COLUMNS,
     for name in columns:
         c = F.col(name)
         if mode == "like":
-            t = c.ilike(f"%{term}%")
+            t = c.ilike("%" + term.replace("\\", "\\\\") + "%")
         elif mode == "literal":
             t = c.ilike(f"%{_like_escape(term)}%")
         else:
-            t = c.rlike(f"(?i){term}")
+            t = c.rlike(f"(?iu){term}")
         pred = t if pred is None else (pred | t)
     return F.coalesce(pred, F.lit(False))
 

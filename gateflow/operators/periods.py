@@ -163,8 +163,9 @@ def _resolve(period, now, start, end, first_event, last_event, week_start, day)
 
 def event_bounds(ev: DataFrame) -> tuple:
     """First and last event instants: one tiny aggregate, used by `all`."""
-    row = ev.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    return row["lo"], row["hi"]
+    row = ev.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)
+    return tuple(None if t is None else epoch + dt.timedelta(microseconds=t) for t in row)
 
 
 def period_for(ev: DataFrame, period: str, as_of=None, start=None, end=None,

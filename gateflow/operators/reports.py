@@ -45,7 +45,7 @@ def _bundle(ev: DataFrame, period: str, as_of, start, end, vehicles_only: bool,
     `cur_veh` / `prev_veh` (vehicle counts of both periods for the change).
     """
     both = filter_period(ev, period, as_of, start, end, with_previous=with_previous)
-    both = distinct_events(both)
+    both = distinct_events(both, "category", "color", "zone", "timestamp", "is_current", "is_previous")
     kept = F.col("is_current") & (is_vehicle() if vehicles_only else F.lit(True))
     cols = [c for c in _ALL_COLS if any(c in v for v in sets.values())]
     prepared = both.select(
@@ -150,6 +150,9 @@ def stats_document(ev: DataFrame, period: str, as_of=None, start=None, end=None,
     def label(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit("(none)"))
 
+    # a stored value may read like the label of NULL: their counts add up
+    g = (g.groupBy("_set", label("category").alias("category"), label("gate").alias("gate"), "_dow", "_hour")
+         .agg(*(F.sum(c).alias(c) for c in ("entries", "exits", "kept"))))
     return g.agg(
         F.coalesce(F.sum(F.when(s == "category", F.col("entries"))), F.lit(0)).cast("bigint").alias("entries"),
         F.coalesce(F.sum(F.when(s == "category", F.col("exits"))), F.lit(0)).cast("bigint").alias("exits"),
@@ -165,7 +168,7 @@ def stats_document(ev: DataFrame, period: str, as_of=None, start=None, end=None,
 def top_values(ev: DataFrame, period: str, as_of=None, start=None, end=None,
                vehicles_only: bool = True) -> DataFrame:
     """Most frequent category (never pedestrian), gate, color, hour and weekday; `N/A` when none."""
-    kept = kept_events(ev, period, as_of, start, end, vehicles_only)
+    kept = kept_events(ev, period, as_of, start, end, vehicles_only, columns=("timestamp", "category", "color"))
     prepared = kept.select("category", "gate", "color", hour_of_day().alias("_hour"),
                            day_of_week().alias("_dow"))
     cols = ["category", "gate", "color", "_hour", "_dow"]
@@ -196,7 +199,7 @@ def top_values(ev: DataFrame, period: str, as_of=None, start=None, end=None,
 def traffic_summary(ev: DataFrame, period: str, as_of=None, start=None, end=None,
                     vehicles_only: bool = True) -> DataFrame:
     """Total traffic, mean per active day, weekly projection, peak day, entry/exit ratio."""
-    kept = kept_events(ev, period, as_of, start, end, vehicles_only)
+    kept = kept_events(ev, period, as_of, start, end, vehicles_only, columns=("timestamp", "category", "color"))
     per_day = (kept.groupBy(F.to_date("timestamp").alias("day"))
                    .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_entry()).alias("e"),
                         F.count_if(is_exit()).alias("x")))

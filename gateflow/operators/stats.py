@@ -33,12 +33,13 @@ def hour_of_day(ts: str | Column = "timestamp") -> Column:
 
 
 def kept_events(ev: DataFrame, period: str, as_of=None, start=None, end=None,
-                vehicles_only: bool = True, week_start: int = 0) -> DataFrame:
-    """The events a period statistic counts: in the current period, once each."""
+                vehicles_only: bool = True, week_start: int = 0,
+                columns=("timestamp", "category")) -> DataFrame:
+    """The events a period statistic counts: in the current period, once each, with their key and `columns`."""
     out = current_period(ev, period, as_of, start, end, week_start)
     if vehicles_only:
         out = out.where(is_vehicle())
-    return distinct_events(out)
+    return distinct_events(out, *columns)
 
 
 def _day_start(ev: DataFrame, t: dt.datetime) -> dt.datetime:
@@ -50,14 +51,14 @@ def category_counts(ev: DataFrame, start=None, end=None) -> DataFrame:
     """Events per category, pedestrians included; a NULL category is its own group."""
     if start is not None or end is not None:
         ev = within_days(ev, start, end).where(time_predicate(start, end))
-    return distinct_events(ev).groupBy("category").agg(F.count(F.lit(1)).alias("count"))
+    return distinct_events(ev, "category").groupBy("category").agg(F.count(F.lit(1)).alias("count"))
 
 
 def today_counts(ev: DataFrame, as_of) -> DataFrame:
     """Today's vehicle entries and exits, and today's total of all events."""
     now = as_instant(as_of)
     midnight = _day_start(ev, now)
-    today = distinct_events(within_days(ev, midnight, now).where(time_predicate(midnight, now)))
+    today = distinct_events(within_days(ev, midnight, now).where(time_predicate(midnight, now)), "category")
     veh = is_vehicle()
     return today.agg(F.count_if(veh & is_entry()).alias("entries"),
                      F.count_if(veh & is_exit()).alias("exits"),
@@ -68,7 +69,7 @@ def recent_counts(ev: DataFrame, as_of, minutes: int = 10) -> DataFrame:
     """Entries and exits from as_of less `minutes` to as_of, both inclusive."""
     now = as_instant(as_of)
     since = now - dt.timedelta(minutes=minutes)
-    recent = distinct_events(within_days(ev, since, now).where(time_predicate(since, now)))
+    recent = distinct_events(within_days(ev, since, now).where(time_predicate(since, now)), "timestamp")
     return recent.agg(F.count_if(is_entry()).alias("entries"),
                       F.count_if(is_exit()).alias("exits"))
 
@@ -87,7 +88,7 @@ def change_label(today: Column, yesterday: Column, style: str = "whole") -> Colu
     if style not in LABEL_STYLES:
         raise ValueError(f"style is one of {LABEL_STYLES}")
     places = 0 if style == "whole" else 1
-    pct = F.round((today - yesterday).cast("double") / yesterday.cast("double") * 100.0, places)
+    pct = F.round((today - yesterday).cast("double") * 100.0 / yesterday.cast("double"), places)
     number = pct.cast("bigint").cast("string") if places == 0 else F.format_number(pct, 1)
     number = F.regexp_replace(number, ",", "")
     if style == "plain":
@@ -104,7 +105,7 @@ def change_label(today: Column, yesterday: Column, style: str = "whole") -> Colu
 def _two_day_counts(ev: DataFrame, now: dt.datetime) -> DataFrame:
     """Today's and all of yesterday's entries and exits, any category: one scan."""
     since, midnight = day_starts(now, session_zone(ev.sparkSession))
-    rows = distinct_events(within_days(ev, since, now).where(time_predicate(since, now)))
+    rows = distinct_events(within_days(ev, since, now).where(time_predicate(since, now)), "timestamp")
     is_today = F.col("timestamp") >= F.lit(midnight)
     return rows.agg(F.count_if(is_today & is_entry()).alias("te"),
                     F.count_if(is_today & is_exit()).alias("tx"),
@@ -139,7 +140,7 @@ DIMENSIONS = ("category", "gate", "color", "zone")
 def dimension_counts(ev: DataFrame, period: str, as_of=None, start=None, end=None,
                      vehicles_only: bool = True, dims=DIMENSIONS) -> DataFrame:
     """Counts by category, gate, color and zone in one pass (NULL is a value)."""
-    kept = kept_events(ev, period, as_of, start, end, vehicles_only)
+    kept = kept_events(ev, period, as_of, start, end, vehicles_only, columns=dims)
     long = kept.unpivot([], list(dims), "dimension", "value")
     return long.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("count"))
 
@@ -186,7 +187,7 @@ def resample_counts(ev: DataFrame, period: str, as_of=None, start=None, end=None
     kept = current_period(ev, period, as_of, start, end)
     if categories:
         kept = kept.where(F.col("category").isin(list(categories)))
-    kept = distinct_events(kept)
+    kept = distinct_events(kept, "timestamp")
     counts = (kept.groupBy(F.date_trunc(unit, "timestamp").alias("bucket"))
                   .agg(F.count(F.lit(1)).alias("count")))
     step = F.expr(f"INTERVAL 1 {unit.upper()}")
@@ -247,7 +248,7 @@ def category_change(ev: DataFrame, period: str, as_of=None, start=None, end=None
     the current period (the default lists categories of either period).
     """
     both = filter_period(ev, period, as_of, start, end, with_previous=True, week_start=week_start)
-    both = distinct_events(both.where(is_vehicle()))
+    both = distinct_events(both.where(is_vehicle()), "category", "is_current", "is_previous")
     counts = both.groupBy("category").agg(F.count_if("is_current").alias("current"),
                                           F.count_if("is_previous").alias("previous"))
     if current_only:
@@ -262,7 +263,7 @@ def share_of_total(ev: DataFrame, period: str, as_of=None, start=None, end=None,
     """Each group's percentage of all kept events, by category, color or direction."""
     if dim not in ("category", "color", "direction"):
         raise ValueError("dim is category, color or direction")
-    kept = kept_events(ev, period, as_of, start, end, vehicles_only)
+    kept = kept_events(ev, period, as_of, start, end, vehicles_only, columns=("category", "color"))
     value = direction("gate") if dim == "direction" else F.col(dim)
     groups = kept.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy())

@@ -125,9 +125,11 @@ def _make_state_fn(tol_us: int):
     return fn
 
 
-def visit_stream(events: DataFrame, tolerance: dt.timedelta = dt.timedelta(days=7),
-                 watermark: str = "3 days") -> DataFrame:
-    """The settled visits of an event stream (append mode)."""
+def visit_stream(events: DataFrame, watermark: str, tolerance: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+    """The settled visits of an event stream (append mode).
+
+    `watermark` is the longest a row may arrive behind newer ones and still count.
+    """
     tol_us = int(tolerance / dt.timedelta(microseconds=1))
     # event time advances with the entry and exit rows that reach the state
     rows = (events.where(F.col("timestamp").isNotNull() & (is_entry() | is_exit()))
@@ -148,10 +150,10 @@ def visit_stream(events: DataFrame, tolerance: dt.timedelta = dt.timedelta(days=
 
 
 def stream_visits(spark: SparkSession, events: DataFrame, out_path: str, checkpoint_path: str,
-                  tolerance: dt.timedelta = dt.timedelta(days=7), watermark: str = "3 days",
+                  watermark: str, tolerance: dt.timedelta = dt.timedelta(days=7),
                   trigger: dict | None = None) -> StreamingQuery:
     """Write settled visits to a Parquet file sink (each visit committed exactly once)."""
-    writer = (visit_stream(events, tolerance, watermark).writeStream.format("parquet")
+    writer = (visit_stream(events, watermark, tolerance).writeStream.format("parquet")
               .outputMode("append")
               .option("path", out_path).option("checkpointLocation", checkpoint_path))
     return with_trigger(writer, trigger).start()

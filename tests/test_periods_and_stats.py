@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from events_fixture import t
 from gateflow.operators import periods, reports, stats
@@ -272,3 +273,17 @@ def test_share_by_direction_keeps_a_null_group(spark):
         _ev(spark, rows), "custom", start=t("2024-01-01 00:00:00"), end=t("2024-01-31 00:00:00"),
         dim="direction", digits=1).collect()}
     assert got == {"entry": (2, 50.0), "exit": (1, 25.0), None: (1, 25.0)}
+
+
+def test_exact_halves_labels_and_empty_tables(spark):
+    from gateflow.functions.numbers import percent_change
+    from gateflow.functions.timeparse import parse_timestamp_text
+    from gateflow.operators.filters import search_text
+    from gateflow.operators.stats import change_label
+    from gateflow.plans.warehouse import latest_instant
+    row = spark.range(1).select(change_label(F.lit(229), F.lit(200)), percent_change(F.lit(183), F.lit(160)),
+                                parse_timestamp_text(F.lit("\t2025-08-03T14:22:05Z\n")).isNotNull()).first()
+    assert tuple(row) == ("+15%", 14.38, True)
+    ev = spark.createDataFrame([("a\\b",), ("ab",)], "license_plate string")
+    assert search_text(ev, "\\", ["license_plate"]).count() == 1
+    assert latest_instant(spark.createDataFrame([], "timestamp timestamp")).year == 1970
