@@ -4,8 +4,9 @@ An item is a set of hashes under a 64-bit id; items that may be similar share
 at least one signature.  Everything here keeps work near-linear in hot
 signatures without dropping a pair:
 
-1. every item is compared with the smallest id under each of its signatures;
-   verified links merge items into components;
+1. every item is compared with the most central one under each of its
+   signatures, the one that shares signatures with most others; verified links
+   merge items into components.  Variants of one original thus meet it here;
 2. only signatures that still hold several components are looked at again,
    now in all pairs across components.  A bit sketch of each set rules out
    most of them inside the join: each differing bit stands for an element
@@ -18,14 +19,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gateflow.llm.cluster import save
 from gateflow.llm.components import connected_components
 from gateflow.llm.words import text_slices
 
-SKETCH = [f"s{i}" for i in range(8)]
+SKETCH = [f"s{i}" for i in range(16)]
 ABOUT_SCHEMA = "size long, " + ", ".join(f"{s} long" for s in SKETCH)
 SetsOf = Callable[[pa.Array], list[np.ndarray]]
 TextsOf = Callable[[DataFrame], DataFrame]
@@ -35,7 +36,7 @@ def describe(sets: list[np.ndarray]) -> list[pa.Array]:
     """The columns of ABOUT_SCHEMA for sets of distinct uint64 hashes."""
     bits = 64 * len(SKETCH)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    cells = (np.concatenate(sets) >> np.uint64(7)).astype(np.int64) % bits if sets else np.zeros(0, np.int64)
+    cells = (np.concatenate(sets) >> np.uint64(33)).astype(np.int64) % bits if sets else np.zeros(0, np.int64)
     odd = np.bincount(owner * bits + cells, minlength=len(sets) * bits).astype(np.uint8) & 1
     words = np.packbits(odd.reshape(len(sets), bits), axis=1).view(np.int64)
     return [pa.array([len(s) for s in sets], pa.int64()),
@@ -83,11 +84,29 @@ def _verified(pairs: DataFrame, texts: DataFrame, sets_of: SetsOf, percent: int)
     return save(found.mapInArrow(compare, "a long, b long"), "links")
 
 
+def _of_several(members: DataFrame, what: str) -> DataFrame:
+    """The rows of `members` whose signature holds several values of `what`.
+
+    A join brings the answer back to the rows, so that a signature with very
+    many of them needn't stay in one task.
+    """
+    several = (members.groupBy("sig").agg(F.min(what).alias("low"), F.max(what).alias("high"))
+               .where("low < high").select("sig"))
+    return members.join(several, "sig")
+
+
 def shared_signatures(entries: DataFrame) -> DataFrame:
-    """The rows of `entries` (sig, id) whose signature several ids have, with the smallest of them."""
-    w = Window.partitionBy("sig")
-    return (entries.withColumns({"low": F.min("id").over(w), "high": F.max("id").over(w)})
-            .where("low < high").select("sig", "id", "low"))
+    """The distinct rows of `entries` (sig, id) whose signature several ids have."""
+    return _of_several(entries.select("sig", "id").distinct(), "id")
+
+
+def _with_centres(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of every item and the most central one under each of its signatures."""
+    holders = shared.groupBy("sig").agg(F.count(F.lit(1)).alias("holders"))
+    known = shared.join(holders, "sig").groupBy("id").agg(F.sum("holders").alias("known"))
+    centres = shared.join(known, "id").groupBy("sig").agg(F.max(F.struct("known", "id")).getField("id").alias("centre"))
+    return (shared.join(centres, "sig").where("id != centre")
+            .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
 
 
 def similar_groups(shared: DataFrame, texts_of: TextsOf, sets_of: SetsOf, percent: int,
@@ -113,19 +132,15 @@ def similar_groups(shared: DataFrame, texts_of: TextsOf, sets_of: SetsOf, percen
             read = save(texts_of(ids), "texts")
         return _verified(pairs, read, sets_of, percent)
 
-    first = shared.where("low < id").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
-    first = save(first.join(about.alias("x"), F.col("a") == F.col("x.id"))
+    first = save(_with_centres(shared).join(about.alias("x"), F.col("a") == F.col("x.id"))
                  .join(about.alias("y"), F.col("b") == F.col("y.id"))
                  .where(_possible("x", "y", threshold)).select("a", "b"), "first")
     links = verified(first)
     groups = connected_components(links)
 
-    w = Window.partitionBy("sig")
-    mixed = (shared.select("sig", "id").join(groups, "id", "left")
-             .withColumn("component", F.coalesce("component", "id"))
-             .withColumns({"low": F.min("component").over(w), "high": F.max("component").over(w)})
-             .where("low < high").select("sig", "id", "component"))
-    mixed = save(mixed.join(about, "id"), "mixed")
+    labelled = (shared.select("sig", "id").join(groups, "id", "left")
+                .withColumn("component", F.coalesce("component", "id")))
+    mixed = save(_of_several(labelled, "component").join(about, "id"), "mixed")
     x, y = mixed.alias("x"), mixed.alias("y")
     across = (x.join(y, (F.col("x.sig") == F.col("y.sig")) & (F.col("x.id") < F.col("y.id"))
                      & (F.col("x.component") != F.col("y.component")) & _possible("x", "y", threshold))
