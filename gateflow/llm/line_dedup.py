@@ -84,7 +84,7 @@ def _sign(batches):
         if len(seen) > REMEMBERED:
             seen.clear()
         batch = batch.take(pa.array(new, pa.int64()))
-        for at, n in text_slices(batch.column(1), 1_000_000):
+        for at, n in text_slices(batch.column(1), 100_000):
             part = batch.slice(at, n)
             sets = char_sets(part.column(1))
             bands = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS),

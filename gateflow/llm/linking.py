@@ -48,7 +48,7 @@ def described(texts: DataFrame, sets_of: SetsOf) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for at, n in text_slices(batch.column(1), 1_000_000):
+            for at, n in text_slices(batch.column(1), 100_000):
                 part = batch.slice(at, n)
                 yield pa.RecordBatch.from_arrays([part.column(0), *describe(sets_of(part.column(1)))],
                                                  names=["id", "size", *SKETCH])
@@ -69,7 +69,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, sets_of: SetsOf, percent: int)
 
     def compare(batches):
         for batch in batches:
-            for at, n in text_slices(batch.column(2), 1_000_000):
+            for at, n in text_slices(batch.column(2), 300_000):
                 part, kept = batch.slice(at, n), []
                 for p, q in zip(sets_of(part.column(2)), sets_of(part.column(3))):
                     both = np.concatenate([p, q])
@@ -97,7 +97,7 @@ def _of_several(members: DataFrame, what: str) -> DataFrame:
 
 def shared_signatures(entries: DataFrame) -> DataFrame:
     """The distinct rows of `entries` (sig, id) whose signature several ids have."""
-    return _of_several(entries.select("sig", "id").distinct(), "id")
+    return _of_several(entries.select("sig", "id"), "id").distinct()
 
 
 def _with_centres(shared: DataFrame) -> DataFrame:
