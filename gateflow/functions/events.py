@@ -37,10 +37,10 @@ def is_exit(gate: str | Column = "gate") -> Column:
 def is_vehicle(category: str | Column = "category") -> Column:
     """True when the category is known and not a pedestrian (NULL is not)."""
     c = F.col(category) if isinstance(category, str) else category
-    return F.coalesce(c != F.lit(PEDESTRIAN), F.lit(False))
+    return c.isNotNull() & (c != F.lit(PEDESTRIAN))
 
 
 def is_plated(plate: str | Column = "license_plate") -> Column:
     """True when a plate was read: neither NULL nor the unread marker."""
     p = F.col(plate) if isinstance(plate, str) else plate
-    return F.coalesce(p != F.lit(UNREAD_PLATE), F.lit(False))
+    return p.isNotNull() & (p != F.lit(UNREAD_PLATE))

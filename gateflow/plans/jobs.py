@@ -188,11 +188,13 @@ def _export_csv(rows: DataFrame, order, out_cols, path: str, timestamp_format: s
 
 
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+WHOLE_SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def _read_back(spark: SparkSession, path: str, schema: str, columns) -> DataFrame:
+def _read_back(spark: SparkSession, path: str, schema: str, columns,
+               timestamp_format: str = EXPORT_TIMESTAMP_FORMAT) -> DataFrame:
     from gateflow.operators.paging import with_file_row_numbers
-    back = read_csv_text(spark, path, schema, timestampFormat=EXPORT_TIMESTAMP_FORMAT)
+    back = read_csv_text(spark, path, schema, timestampFormat=timestamp_format)
     return with_file_row_numbers(back).select("row_no", *columns)
 
 
@@ -204,11 +206,12 @@ def export_events(spark: SparkSession, ev: DataFrame, path: str, audit_path: str
                   user: str | None = None, file_name: str = "events.csv", start=None, end=None,
                   prefixes=None, categories=None, colors=None, gates=None, search=None,
                   export_type: str = "Full Database", now: dt.datetime | None = None,
-                  single_file: bool = True) -> DataFrame:
+                  single_file: bool = True, timestamp_format: str = EXPORT_TIMESTAMP_FORMAT) -> DataFrame:
     """Export filtered vehicle events newest first as CSV; audit the rows written.
 
     One file by default; `single_file=False` writes ordered part files so a
-    very large export is written in parallel.
+    very large export is written in parallel.  With WHOLE_SECONDS_FORMAT the
+    file shows UTC times without their fraction.
 
     Only rows with a timestamp and a category other than NULL or pedestrian
     are exported.  Returns the file read back, numbered in file order.
@@ -219,12 +222,12 @@ def export_events(spark: SparkSession, ev: DataFrame, path: str, audit_path: str
     from gateflow.sources.events import within_days
     pred = event_filters(start, end, prefixes, categories, colors, gates, search) & is_vehicle()
     rows = distinct_events(within_days(ev, start, end).where(pred))
-    written = _export_csv(rows, newest_first(), EXPORT_COLUMNS, path, EXPORT_TIMESTAMP_FORMAT, single_file)
+    written = _export_csv(rows, newest_first(), EXPORT_COLUMNS, path, timestamp_format, single_file)
     filters = _filters_doc(startDate=start, endDate=end, licensePrefix=prefixes, categories=categories,
                            colors=colors, gates=gates, search=search)
     audit_log.append_audit(spark, audit_path, file_name, ".csv", export_type, filters, written, user, now)
     schema = ", ".join(f"`{c}` {'timestamp' if c == 'timestamp' else 'string'}" for c in EXPORT_COLUMNS)
-    return _read_back(spark, path, schema, EXPORT_COLUMNS)
+    return _read_back(spark, path, schema, EXPORT_COLUMNS, timestamp_format)
 
 
 VISIT_REPORT_COLUMNS = ["insertion_id", "license_plate", "category", "color", "entry_gate",

@@ -22,6 +22,16 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _scans(spark, df) -> list[str]:
+    """The plan's Parquet scans, with schemas and filters in full."""
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        return [line for line in _plan(df).splitlines() if "FileScan parquet" in line]
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
+
+
 @pytest.mark.parametrize("module,name", BATCH_QUERIES, ids=[n for _, n in BATCH_QUERIES])
 def test_batch_plans_run_no_python(spark, sf_small, module, name):
     plan = _plan(getattr(module, name)(spark, sf_small))
@@ -30,15 +40,14 @@ def test_batch_plans_run_no_python(spark, sf_small, module, name):
 
 @pytest.mark.parametrize("name", ["category_change", "traffic_totals", "search_events", "live_dashboard"])
 def test_time_bounds_reach_the_scan(spark, sf_small, name):
-    plan = _plan(getattr(event_queries, name)(spark, sf_small))
-    scans = [line for line in plan.split("\\n") if "FileScan parquet" in line]
+    scans = _scans(spark, getattr(event_queries, name)(spark, sf_small))
     assert scans and all("GreaterThanOrEqual(timestamp" in s for s in scans), scans
 
 
 def test_scans_read_only_needed_columns(spark, sf_small):
-    plan = _plan(event_queries.hourly_profile(spark, sf_small))
-    scan = [line for line in plan.split("\\n") if "FileScan parquet" in line][0]
-    assert "description" not in scan.split("ReadSchema")[1]
+    for scan in _scans(spark, event_queries.hourly_profile(spark, sf_small)):
+        read = scan.split("ReadSchema: ")[1]
+        assert "timestamp" in read and not any(c in read for c in ("description", "license_plate", "color", "zone"))
 
 
 @pytest.mark.parametrize("name", ["match_visits_within", "period_report", "category_change", "search_events",

@@ -64,16 +64,29 @@ def test_strict_matching_equals_brute_force(spark, rows, bucket_minutes):
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=rows_strategy, hot_rows=st.integers(min_value=1, max_value=6),
-       per_bucket=st.integers(min_value=1, max_value=4))
-def test_hot_plate_buckets_keep_matches_exact(spark, rows, hot_rows, per_bucket):
+@given(rows=rows_strategy, stray_days=st.sampled_from([-9000, 4000]), busy=st.integers(min_value=20, max_value=80))
+def test_busy_plate_and_stray_date_keep_matches_exact(spark, rows, stray_days, busy):
     table = _table(rows)
-    df = spark.createDataFrame(table, EVENT_SCHEMA)
-    out = visits.match_visits(df, hot_plate_rows=hot_rows, rows_per_bucket=per_bucket)
+    for i in range(busy):
+        at = BASE + dt.timedelta(minutes=7 * i)
+        table.append((f"busy{i}", "BUSY", "car", "white", at, "s_car_in" if i % 3 else "s_car_out", "1", "d"))
+    table.append(("stray", "BUSY", "car", "white", BASE + dt.timedelta(days=stray_days), "s_car_out", "1", "d"))
+    out = visits.match_visits(spark.createDataFrame(table, EVENT_SCHEMA))
     got = {(r.entry_gate, r.insertion_id): r.exit_insertion_id for r in out.collect()}
     assert got == _brute(table, inclusive=False)
 
 
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=rows_strategy, page_size=st.integers(min_value=1, max_value=7))
+def test_visit_pages_equal_slices_of_all_visits(spark, rows, page_size):
+    df = spark.createDataFrame(_table(rows), EVENT_SCHEMA)
+    every = visits.filtered_visits(df, categories=["car"]).orderBy(*visits.visit_order()).collect()
+    for page in (1, 2):
+        got = visits.search_visits(df, categories=["car"], page=page, page_size=page_size).collect()
+        assert [tuple(r)[:-2] for r in got] == list(map(tuple, every[(page - 1) * page_size:page * page_size]))
+        assert all(r.total_records == len(every) for r in got)
+
+
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=rows_strategy, bucket_minutes=st.sampled_from([5, 15, 60, 600]),
        tolerance_minutes=st.sampled_from([0, 10, 60, 1000]))

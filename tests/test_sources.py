@@ -276,3 +276,13 @@ def test_replay_from_archive_equals_direct_ingest_and_repeats(spark, sf_small, s
     direct = ingest.ingest_events(raw, None).select(*EVENT_COLUMNS)
     a, b, c = (sorted(map(tuple, d.collect()), key=str) for d in (first, second, direct))
     assert a == b == c
+
+
+def test_export_with_whole_seconds(spark, sf_small, scratch):
+    from gateflow.plans.warehouse import events
+    path = os.path.join(scratch, "seconds")
+    back = jobs.export_events(spark, events(spark, sf_small), path, os.path.join(scratch, "seconds_audit"),
+                              timestamp_format=jobs.WHOLE_SECONDS_FORMAT)
+    assert back.where("timestamp != date_trunc('second', timestamp)").count() == 0
+    texts = spark.read.option("header", True).option("multiLine", True).csv(path).select("timestamp")
+    assert texts.where(r"timestamp rlike '^[0-9-]{10} [0-9:]{8}$'").count() == back.count() > 0
