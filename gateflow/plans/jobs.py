@@ -290,30 +290,41 @@ def refresh_visits(spark: SparkSession, table_path: str, visits_path: str,
                    appended: DataFrame) -> DataFrame:
     """Bring the visits table up to date after `appended` events joined the event table.
 
-    Only plates seen in the batch can change: their visits are matched again
-    from the event table (a semi join on the batch's plates, broadcast when
-    adaptive execution measures them small), and the entry days holding their
-    old or new visits are rewritten in place with dynamic partition
-    overwrite.  A batch applied twice appends nothing the second time, so
-    nothing changes.
+    A stored visit can change only if it is open or a new exit comes before
+    its own, so those are compared with the batch alone.  New entries also need
+    stored exits, read from their own day on.  Only entry days with a changed
+    visit are written again; a batch applied twice changes nothing.
     """
-    from gateflow.functions.events import is_plated
+    from gateflow.functions.events import is_entry, is_exit, is_plated
     from gateflow.operators.visits import match_visits
+    from gateflow.schema import VISIT_COLUMNS
+    from gateflow.sources.events import within_days
     ensure_utc(spark)
-    plates = appended.where(is_plated()).select("license_plate").distinct()
-    if plates.isEmpty():
-        return read_visits(spark, visits_path)
-    touched = read_events(spark, table_path).join(plates, "license_plate", "left_semi")
-    fresh = match_visits(touched)
-    old = spark.read.parquet(visits_path)
-    old_touched_days = old.join(plates, "license_plate", "left_semi").select("entry_date")
-    days = (fresh.select(F.to_date("entry_time").alias("entry_date"))
-            .unionByName(old_touched_days).distinct())
-    untouched = (old.join(days, "entry_date", "left_semi")
-                    .join(plates, "license_plate", "left_anti")
-                    .drop("entry_date"))
-    replacement = _materialize(untouched.unionByName(fresh))
-    write_visits(replacement, visits_path, mode="dynamic")
+    batch = appended.where(is_plated()).select(*EVENT_COLUMNS)
+    plates = batch.select("license_plate").distinct()
+    entered, left = batch.agg(F.min(F.when(is_entry(), F.unix_micros("timestamp"))),
+                              F.min(F.when(is_exit(), F.unix_micros("timestamp")))).first()
+    stored = spark.read.parquet(visits_path)
+    reached = F.col("exit_time").isNull() | (F.col("exit_time") >= F.timestamp_micros(F.lit(left)))
+    known = stored.where(reached if left is not None else F.lit(False)).join(plates, "license_plate", "left_semi")
+    rows = (batch.unionByName(known.withColumnsRenamed({"entry_gate": "gate", "entry_time": "timestamp"})
+                              .select(*EVENT_COLUMNS))
+            .unionByName(known.where("exit_time is not null").select(
+                "license_plate", F.col("exit_insertion_id").alias("insertion_id"), F.col("exit_gate").alias("gate"),
+                F.col("exit_time").alias("timestamp")), allowMissingColumns=True))
+    if entered is not None:
+        since = dt.datetime.fromtimestamp(entered // 1_000_000, UTC)
+        exits = within_days(read_events(spark, table_path), since).where(is_exit() & (F.col("timestamp") >= F.lit(since)))
+        rows = rows.unionByName(exits.join(plates, "license_plate", "left_semi").select(*EVENT_COLUMNS))
+    changed = _materialize(match_visits(rows).select(*VISIT_COLUMNS).subtract(known.select(*VISIT_COLUMNS)))
+    days = changed.select(F.to_date("entry_time").alias("entry_date")).distinct()
+    keys = changed.select(F.col("entry_gate").alias("new_gate"), F.col("insertion_id").alias("new_id"))
+    kept = (stored.join(days, "entry_date", "left_semi")
+            .join(keys, [F.col("entry_gate").eqNullSafe(F.col("new_gate")),
+                         F.col("insertion_id").eqNullSafe(F.col("new_id"))], "left_anti"))
+    replacement = _materialize(kept.select(*VISIT_COLUMNS).unionByName(changed))
+    if not replacement.isEmpty():
+        write_visits(replacement, visits_path, mode="dynamic")
     return read_visits(spark, visits_path)
 
 

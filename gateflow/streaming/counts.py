@@ -6,8 +6,8 @@ additive, so each micro-batch
 
 1. keeps the batch's rows that no earlier batch has seen (checked against a
    staging copy of the events, read only for the days the batch touches),
-   and stages them under its own `batch_id` partition, replacing that
-   partition if the batch runs again after a failure;
+   and stages them under its own `batch_id`, replacing what it staged before
+   if the batch runs again after a failure;
 2. counts just those new rows per day or per window, and writes the counts
    to a change log under `batch_id=<n>`, again replacing its own folder.
 
@@ -29,34 +29,10 @@ from gateflow.functions.events import is_entry, is_exit, is_vehicle
 from gateflow.schema import EVENT_COLUMNS, EVENT_KEY
 from gateflow.sources.events import table_exists
 from gateflow.streaming.common import with_trigger
+from gateflow.streaming.staging import stage_batch, write_batch
 
-
-def stage_batch(spark: SparkSession, batch: DataFrame, staging_path: str, batch_id: int) -> DataFrame:
-    """The batch's rows that no earlier batch staged, staged under this batch's id.
-
-    Copies share a row's instant and so its day: the check reads only the
-    staged keys of the days the batch touches (a list bounded by the time
-    span, not the table size).
-    """
-    rows = (batch.where(F.col("timestamp").isNotNull())
-                 .select(*EVENT_COLUMNS).distinct()
-                 .withColumn("event_date", F.to_date("timestamp")))
-    rows = rows.checkpoint(eager=True)
-    days = sorted(r[0] for r in rows.select("event_date").distinct().collect())
-    if days and table_exists(spark, staging_path):
-        seen = (spark.read.parquet(staging_path)
-                .where(F.col("event_date").isin(days) & (F.col("batch_id") < batch_id))
-                .select(*EVENT_KEY, "event_date"))
-        rows = rows.join(seen, [*EVENT_KEY, "event_date"], "left_anti")
-    new = rows.checkpoint(eager=True)
-    (new.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", "event_date").parquet(staging_path))
-    return new
-
-
-def _write_changes(df: DataFrame, changes_path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{changes_path.rstrip('/')}/batch_id={batch_id}")
+# Versions of the activity feed that stay on disk, so readers of one aren't cut off by the next.
+FEED_VERSIONS = 3
 
 
 def _folded_path(changes_path: str) -> str:
@@ -122,7 +98,7 @@ def stream_daily_counts(spark: SparkSession, events: DataFrame, staging_path: st
         veh = new.where(is_vehicle() & (is_entry() | is_exit()))
         delta = (veh.groupBy(F.col("event_date").alias("day"))
                     .agg(F.count_if(is_entry()).alias("entries"), F.count_if(is_exit()).alias("exits")))
-        _write_changes(delta, changes_path, batch_id)
+        write_batch(delta, changes_path, batch_id)
 
     writer = events.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
     return with_trigger(writer, trigger).start()
@@ -161,7 +137,7 @@ def stream_recent_counts(spark: SparkSession, events: DataFrame, staging_path: s
         exploded = new.select(F.explode(_window_starts(F.col("timestamp"), size_us, slide_us)).alias("_s"),
                               is_entry().alias("_in"), is_exit().alias("_out"))
         delta = exploded.groupBy("_s").agg(F.count_if("_in").alias("entries"), F.count_if("_out").alias("exits"))
-        _write_changes(delta.select(F.col("_s").alias("window_start_us"), "entries", "exits"),
+        write_batch(delta.select(F.col("_s").alias("window_start_us"), "entries", "exits"),
                        changes_path, batch_id)
 
     writer = events.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
@@ -177,13 +153,17 @@ def read_recent_counts(spark: SparkSession, changes_path: str,
                       "entries", "exits")
 
 
+def _feed_version(feed_path: str, batch_id: int) -> str:
+    return f"{feed_path.rstrip('/')}/version={batch_id % FEED_VERSIONS}"
+
+
 def stream_activity_feed(spark: SparkSession, events: DataFrame, feed_path: str, checkpoint_path: str,
                          n: int = 10, trigger: dict | None = None) -> StreamingQuery:
     """The n newest vehicle events, kept current.
 
     Each batch merges its vehicle rows with the previous batch's top n and
-    keeps the top n (copies dropped by key), written as the batch's version.
-    A row that is not in the top n now can never enter it later, so no other
+    keeps the top n (copies dropped by key), written as the batch's version
+    in place of the one FEED_VERSIONS batches ago.  A row that is not in the top n now can never enter it later, so no other
     state is needed, however late rows arrive.
     """
     from gateflow.functions.events import direction
@@ -193,15 +173,12 @@ def stream_activity_feed(spark: SparkSession, events: DataFrame, feed_path: str,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(is_vehicle()).select(*EVENT_COLUMNS)
-        if table_exists(spark, feed_path):
-            versions = spark.read.parquet(feed_path).where(F.col("batch_id") < batch_id)
-            last = versions.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                rows = rows.unionByName(versions.where(F.col("batch_id") == last).select(*EVENT_COLUMNS))
+        if batch_id:
+            rows = rows.unionByName(spark.read.parquet(_feed_version(feed_path, batch_id - 1)).select(*EVENT_COLUMNS))
         top = (rows.dropDuplicates(EVENT_KEY).orderBy(*newest_first()).limit(n)
                    .withColumn("rank", F.row_number().over(Window.orderBy(*newest_first())).cast("int"))
                    .withColumn("direction", direction("gate")))
-        top.write.mode("overwrite").parquet(f"{feed_path.rstrip('/')}/batch_id={batch_id}")
+        top.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_feed_version(feed_path, batch_id))
 
     writer = events.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
     return with_trigger(writer, trigger).start()
@@ -211,5 +188,3 @@ def read_activity_feed(spark: SparkSession, feed_path: str) -> DataFrame:
     versions = spark.read.parquet(feed_path)
     last = versions.agg(F.max("batch_id")).first()[0]
     return versions.where(F.col("batch_id") == last).select("rank", *EVENT_COLUMNS, "direction")
-
-

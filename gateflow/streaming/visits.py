@@ -1,163 +1,77 @@
-"""Visits emitted continuously as exits arrive (per-plate state).
+"""Visits kept current as events stream in, corrected when late rows arrive.
 
-The stream is grouped by plate and each group keeps, in checkpointed state,
-its open entries and the exits that can still close one.  An entry is
-emitted once, when it is settled:
+Each micro-batch stages its new events and matches again only what they can
+change: the new entries, and earlier entries whose first exit is now one of the
+new exits.  For that it reads the staged events of the batch's plates within
+the tolerance around the batch's days.  The visits that changed go to a log
+under the batch's id; the newest version of each visit counts.
 
-* matched, once the watermark has passed its exit (the first exit at or after
-  the entry, lowest gate and id on ties, at most `tolerance` later): no
-  earlier exit can arrive any more;
-* open, once the watermark has passed entry + tolerance without such exit.
-
-An event-time timeout wakes a group when its next entry settles.  Copies of a
-row are recognised by key inside the state.  Entries with an unread plate
-can never match; they are keyed by their own id (so the unread marker is not
-a hot group) and emitted as open at once.
-
-The state of a plate holds its rows within the watermark delay plus the
-tolerance.  Rows later than the watermark delay are dropped by Spark, so the
-delay must cover the source's worst backfill.
+There is no watermark, so a row counts however late it arrives.  A batch that
+runs again after a failure finds the same new events and replaces its own part
+of the log, so a restart neither loses nor repeats a visit.
 """
 
 from __future__ import annotations
 
-import bisect
 import datetime as dt
-import json
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from gateflow.functions.events import is_entry, is_exit, is_plated
+from gateflow.functions.events import is_plated
+from gateflow.operators.visits import DEFAULT_TOLERANCE, match_visits_within
+from gateflow.schema import EVENT_COLUMNS, VISIT_COLUMNS
+from gateflow.session import work_dir
 from gateflow.streaming.common import with_trigger
+from gateflow.streaming.staging import event_days, stage_batch, staged_events, write_batch
+
+
+def _clock_path(visits_path: str) -> str:
+    return f"{visits_path.rstrip('/')}_clock"
+
+
+def changed_visits(spark: SparkSession, new: DataFrame, staging_path: str, batch_id: int,
+                   tolerance: dt.timedelta) -> DataFrame:
+    """The visits that the staged rows `new` add or correct."""
+    reach = -(-tolerance // dt.timedelta(days=1))
+    days = {day + dt.timedelta(days=k) for day in event_days(new) for k in range(-reach, reach + 1)}
+    rows = new.select(*EVENT_COLUMNS)
+    seen = staged_events(spark, staging_path, sorted(days), batch_id - 1)
+    if seen is not None:
+        plates = new.where(is_plated()).select("license_plate").distinct()
+        rows = rows.unionByName(seen.join(plates, "license_plate", "left_semi").select(*EVENT_COLUMNS))
+    matched = match_visits_within(rows, tolerance).checkpoint(eager=True)
 
-# The state function runs in Python workers; shipping this module's code by
-# value lets executors run it without gateflow installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_OUT_SCHEMA = ("insertion_id string, license_plate string, category string, color string, "
-               "entry_gate string, entry_us long, exit_gate string, exit_us long, zone string, "
-               "description string, exit_insertion_id string")
-_STATE_SCHEMA = "state string"
-_ENTRY_FIELDS = ["insertion_id", "license_plate", "category", "color", "gate", "zone", "description"]
-
-
-def _settle(st: dict, wm: int, tol: int, unplated: bool):
-    """Emit settled entries; return (rows, next deadline in micros or None)."""
-    out, keep, deadline = [], [], None
-    exits = sorted((x[0], x[1] or "", x[2] or "", x[1], x[2]) for x in st["exits"])
-    times = [x[0] for x in exits]
-    for e in st["entries"]:
-        t = e["t"]
-        best = None
-        if not unplated:
-            i = bisect.bisect_left(times, t)
-            if i < len(exits):
-                best = exits[i]
-        if best is not None and best[0] - t <= tol:
-            if wm > best[0]:
-                out.append((e, best))
-                continue
-            due = best[0]
-        else:
-            if unplated or wm > t + tol:
-                out.append((e, None))
-                continue
-            due = t + tol
-        keep.append(e)
-        deadline = due if deadline is None else min(deadline, due)
-    st["entries"] = keep
-    for e, _ in out:
-        st["emitted"][e["gate"] + "\u0001" + str(e["insertion_id"])] = e["t"]
-    return out, deadline
-
-
-def _make_state_fn(tol_us: int):
-    def fn(key, pdfs, state):
-        unplated = str(key[0]).startswith("\u0001")
-        st = json.loads(state.get[0]) if state.exists else {"entries": [], "exits": [], "emitted": {}}
-        wm = state.getCurrentWatermarkMs() * 1000
-        pending = {e["gate"] + "\u0001" + str(e["insertion_id"]) for e in st["entries"]}
-        exit_keys = {(x[1], x[2]) for x in st["exits"]}
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                for row in pdf.itertuples(index=False):
-                    t = int(row.t_us)
-                    if row.is_exit:
-                        if (row.gate, row.insertion_id) not in exit_keys:
-                            exit_keys.add((row.gate, row.insertion_id))
-                            st["exits"].append([t, row.gate, row.insertion_id])
-                    else:
-                        k = str(row.gate) + "\u0001" + str(row.insertion_id)
-                        if k in pending or k in st["emitted"]:
-                            continue
-                        pending.add(k)
-                        e = {f: getattr(row, f) for f in _ENTRY_FIELDS}
-                        e["t"] = t
-                        st["entries"].append(e)
-        settled, deadline = _settle(st, wm, tol_us, unplated)
-        # exits older than both the watermark and every open entry can close nothing
-        floor = min([wm] + [e["t"] for e in st["entries"]])
-        st["exits"] = [x for x in st["exits"] if x[0] >= floor]
-        st["emitted"] = {k: t for k, t in st["emitted"].items() if t >= wm}
-        if not st["entries"] and not st["exits"] and not st["emitted"]:
-            state.remove()
-        else:
-            state.update((json.dumps(st),))
-            if deadline is not None:
-                state.setTimeoutTimestamp(max(deadline // 1000, state.getCurrentWatermarkMs()))
-            elif st["exits"] or st["emitted"]:
-                latest = max([x[0] for x in st["exits"]] + list(st["emitted"].values()))
-                state.setTimeoutTimestamp(max(latest // 1000, state.getCurrentWatermarkMs()))
-        rows = [{
-            "insertion_id": e["insertion_id"], "license_plate": e["license_plate"],
-            "category": e["category"], "color": e["color"], "entry_gate": e["gate"], "entry_us": e["t"],
-            "exit_gate": x[3] if x else None, "exit_us": x[0] if x else None,
-            "zone": e["zone"], "description": e["description"],
-            "exit_insertion_id": x[4] if x else None} for e, x in settled]
-        yield pd.DataFrame(rows, columns=[c.split(" ")[0] for c in _OUT_SCHEMA.split(", ")]).astype(
-            {"entry_us": "int64", "exit_us": "Int64"})
-    return fn
-
-
-def visit_stream(events: DataFrame, watermark: str, tolerance: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
-    """The settled visits of an event stream (append mode).
-
-    `watermark` is the longest a row may arrive behind newer ones and still count.
-    """
-    tol_us = int(tolerance / dt.timedelta(microseconds=1))
-    # event time advances with the entry and exit rows that reach the state
-    rows = (events.where(F.col("timestamp").isNotNull() & (is_entry() | is_exit()))
-                  .where(is_entry() | is_plated())
-                  .withWatermark("timestamp", watermark)
-                  .withColumn("is_exit", is_exit())
-                  .withColumn("t_us", F.unix_micros("timestamp"))
-                  .withColumn("_k", F.when(is_plated(), F.col("license_plate"))
-                              .otherwise(F.concat(F.lit("\u0001"), F.col("gate"), F.lit("\u0001"),
-                                                  F.coalesce(F.col("insertion_id"), F.lit(""))))))
-    settled = rows.groupBy("_k").applyInPandasWithState(
-        _make_state_fn(tol_us), _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    return settled.select(
-        "insertion_id", "license_plate", "category", "color", "entry_gate",
-        F.timestamp_micros("entry_us").alias("entry_time"), "exit_gate",
-        F.timestamp_micros("exit_us").alias("exit_time"), "zone", "description", "exit_insertion_id",
-        ((F.col("exit_us") - F.col("entry_us")) / F.lit(1_000_000.0)).alias("duration"))
-
-
-def stream_visits(spark: SparkSession, events: DataFrame, out_path: str, checkpoint_path: str,
-                  watermark: str, tolerance: dt.timedelta = dt.timedelta(days=7),
+    keys = new.select(F.col("gate").alias("new_gate"), F.col("insertion_id").alias("new_id"))
+
+    def is_new(gate: str, insertion_id: str) -> Column:
+        return F.col(gate).eqNullSafe(F.col("new_gate")) & F.col(insertion_id).eqNullSafe(F.col("new_id"))
+
+    return (matched.join(keys, is_new("entry_gate", "insertion_id"), "left_semi")
+            .union(matched.join(keys, is_new("exit_gate", "exit_insertion_id"), "left_semi")).distinct())
+
+
+def stream_visits(spark: SparkSession, events: DataFrame, staging_path: str, visits_path: str,
+                  checkpoint_path: str, tolerance: dt.timedelta = DEFAULT_TOLERANCE,
                   trigger: dict | None = None) -> StreamingQuery:
-    """Write settled visits to a Parquet file sink (each visit committed exactly once)."""
-    writer = (visit_stream(events, watermark, tolerance).writeStream.format("parquet")
-              .outputMode("append")
-              .option("path", out_path).option("checkpointLocation", checkpoint_path))
+    """Keep the log of visits at `visits_path` current; `read_stream_visits` reads it."""
+    work_dir(spark)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        new = stage_batch(spark, batch, staging_path, batch_id)
+        write_batch(changed_visits(spark, new, staging_path, batch_id, tolerance), visits_path, batch_id)
+        write_batch(new.agg(F.max("timestamp").alias("newest")), _clock_path(visits_path), batch_id)
+
+    writer = events.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
     return with_trigger(writer, trigger).start()
 
 
-def read_stream_visits(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path)
+def read_stream_visits(spark: SparkSession, visits_path: str,
+                       tolerance: dt.timedelta = DEFAULT_TOLERANCE) -> DataFrame:
+    """One row per visit: closed ones, and open ones that the stream has passed by more than `tolerance`."""
+    newest = spark.read.parquet(_clock_path(visits_path)).agg(F.max(F.unix_micros("newest"))).first()[0]
+    latest = (spark.read.parquet(visits_path).groupBy("entry_gate", "insertion_id")
+              .agg(F.max_by(F.struct(*VISIT_COLUMNS), "batch_id").alias("visit")).select("visit.*"))
+    passed = F.lit(newest) - F.unix_micros("entry_time") > F.lit(tolerance // dt.timedelta(microseconds=1))
+    return latest.where(F.col("exit_time").isNotNull() | passed)

@@ -75,13 +75,13 @@ def test_daily_counts_survive_a_replayed_batch(spark, scratch):
 
 
 def test_visit_stream_survives_a_replayed_batch(spark, scratch):
-    landing, ckpt, out = (os.path.join(scratch, x) for x in ("in", "ckpt", "out"))
+    landing, ckpt, staging, out = (os.path.join(scratch, x) for x in ("in", "ckpt", "staging", "out"))
     rows = _rows(2, 30, 0)
     heartbeat = [("hb", "heartbeat", None, None, t("2030-01-01 00:00:00"), "clock_out", None, None)]
 
     def run():
-        visits.stream_visits(spark, event_stream(spark, landing, max_files_per_trigger=1), out, ckpt,
-                             watermark="1 hour").awaitTermination()
+        visits.stream_visits(spark, event_stream(spark, landing, max_files_per_trigger=1), staging, out,
+                             ckpt).awaitTermination()
 
     _land(spark, landing, "a", rows[:15])
     run()
@@ -89,7 +89,7 @@ def test_visit_stream_survives_a_replayed_batch(spark, scratch):
     run()
     _forget_last_commit(ckpt)
     run()
-    got = spark.read.parquet(out)
+    got = visits.read_stream_visits(spark, out)
     want = match_visits_within(spark.createDataFrame(rows, EVENT_SCHEMA))
     assert got.count() == got.select("entry_gate", "insertion_id").distinct().count()
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
@@ -123,14 +123,14 @@ def test_stream_ingest_survives_a_replayed_batch(spark, sf_small, scratch):
 def test_visit_stream_edge_cases_out_of_order(spark, scratch):
     from events_fixture import WITHIN_MATCHES, VISIT_ROWS
     rows = [(i, p, c, "white", t(ts), g, "1", "Counter") for i, p, c, ts, g in VISIT_ROWS]
-    landing, ckpt, out = (os.path.join(scratch, x) for x in ("in", "ckpt", "out"))
+    landing, ckpt, staging, out = (os.path.join(scratch, x) for x in ("in", "ckpt", "staging", "out"))
     # later rows land first; the last file carries copies and a far-future heartbeat
     heartbeat = [("hb", "heartbeat", None, None, t("2030-01-01 00:00:00"), "clock_out", None, None)]
     for name, part in (("a", rows[10:]), ("b", rows[:10]), ("c", rows[:3] + heartbeat)):
         _land(spark, landing, name, part)
-    visits.stream_visits(spark, event_stream(spark, landing, max_files_per_trigger=1), out, ckpt,
-                         watermark="30 days").awaitTermination()
-    got = {r.insertion_id: (r.exit_insertion_id, r.duration) for r in spark.read.parquet(out).collect()}
+    visits.stream_visits(spark, event_stream(spark, landing, max_files_per_trigger=1), staging, out,
+                         ckpt).awaitTermination()
+    got = {r.insertion_id: (r.exit_insertion_id, r.duration) for r in visits.read_stream_visits(spark, out).collect()}
     assert got == WITHIN_MATCHES
 
 
@@ -156,3 +156,34 @@ def test_folding_the_change_log_keeps_the_counts(spark, scratch):
     assert sorted(map(tuple, counts.read_daily_counts(spark, out).collect())) == want
     assert counts.fold_changes(spark, out, counts.DAILY_KEY) == 2
     assert sorted(map(tuple, counts.read_daily_counts(spark, out).collect())) == want
+
+
+def test_late_rows_correct_visits_already_emitted(spark, scratch):
+    landing, ckpt, staging, out = (os.path.join(scratch, x) for x in ("in", "ckpt", "staging", "out"))
+
+    def land(name, *rows):
+        _land(spark, landing, name, [(i, p, "car", "white", t(ts), g, "1", "d") for i, p, ts, g in rows])
+        visits.stream_visits(spark, event_stream(spark, landing, max_files_per_trigger=1), staging, out,
+                             ckpt).awaitTermination()
+        return {r.insertion_id: r.exit_insertion_id for r in visits.read_stream_visits(spark, out).collect()}
+
+    # invented events: a visit, an earlier exit stored late, and an entry and its exit months behind the stream
+    assert land("a", ("1", "AA", "2024-03-01 08:00:00", "s_car_in"), ("2", "AA", "2024-03-01 12:00:00", "s_car_out"),
+                ("3", "BB", "2024-03-01 08:00:00", "s_car_in")) == {"1": "2"}
+    assert land("b", ("4", "CC", "2024-06-01 08:00:00", "s_car_in")) == {"1": "2", "3": None}
+    assert land("c", ("5", "AA", "2024-03-01 10:00:00", "s_car_out"), ("6", "BB", "2024-03-05 09:00:00", "s_car_out"),
+                ("7", "DD", "2024-01-01 09:00:00", "s_car_in")) == {"1": "5", "3": "6", "7": None}
+    assert land("d", ("8", "DD", "2024-01-01 10:00:00", "s_car_out")) == {"1": "5", "3": "6", "7": "8"}
+
+
+def test_activity_feed_keeps_few_versions(spark, scratch):
+    landing, ckpt, out = (os.path.join(scratch, x) for x in ("in", "ckpt", "out"))
+    rows = _rows(2, 30, 0)
+    for i in range(5):
+        _land(spark, landing, f"part{i}", rows[6 * i:6 * i + 6])
+    counts.stream_activity_feed(spark, event_stream(spark, landing, max_files_per_trigger=1), out, ckpt,
+                                n=4).awaitTermination()
+    newest = sorted((r for r in rows if r[2] != "pedestrian"), key=lambda r: r[4], reverse=True)[:4]
+    got = counts.read_activity_feed(spark, out).orderBy("rank").collect()
+    assert [r.insertion_id for r in got] == [r[0] for r in newest]
+    assert len([f for f in os.listdir(out) if f.startswith("version=")]) == counts.FEED_VERSIONS
