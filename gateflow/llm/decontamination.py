@@ -1,16 +1,18 @@
 """Benchmark decontamination by latent semantic retrieval.
 
-Benchmark passages and overlapping windows of the documents are TF-IDF
-vectors, with document frequencies counted over all documents.  A randomised
-SVD of the passages, its sketch summed over Spark tasks, gives a latent space
-in which every window is compared with every passage by cosine.  Windows that
-come close are checked word by word: the longest common subsequence with the
-passage, and for looser paraphrases also with its answer.
+Pieces of the benchmark passages and overlapping windows of the documents are
+TF-IDF vectors, with document frequencies counted over all documents.  An SVD
+of each lot of pieces gives a latent space in which every window is compared
+with every piece by cosine.  A lot has no more pieces than its space has
+directions, so each piece keeps its full length there, however many passages
+the benchmark holds.  Windows that come close are checked word by word: the
+longest common subsequence with the whole passage, and for looser paraphrases
+also with its answer.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from gateflow.llm.words import split_words, text_slices
 from gateflow.plans.warehouse import table
 
 WINDOW, STRIDE = 16, 8
-CHUNK = 1024  # terms in one row of a task's sketch
+AROUND = 64  # least number of words on both sides of a window in which the passage is looked for
 
 
 def bare_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +54,16 @@ def common_length(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
+@dataclass
+class Space:
+    """The latent space of a lot of pieces."""
+
+    owners: np.ndarray  # passage number per piece
+    rows: np.ndarray  # row of `shares` per term of the block; the last row is for all other words
+    shares: np.ndarray  # what each word adds to a window's product with each piece
+    most: np.ndarray  # largest share per row
+
+
 @dataclass
 class Passages:
     """A block of benchmark passages, small enough for every worker."""
@@ -61,8 +73,7 @@ class Passages:
     answers: list[np.ndarray]
     terms: np.ndarray  # sorted hashes of all their words
     weights: np.ndarray | None = None  # idf per term, and last that of any other word
-    basis: np.ndarray | None = None  # latent direction per term
-    latent: np.ndarray | None = None  # unit vector per passage
+    spaces: list[Space] = field(default_factory=list)
 
     def places(self, words: np.ndarray) -> np.ndarray:
         """Term numbers of words; len(terms) for any other word."""
@@ -88,34 +99,39 @@ def _frequencies(passages: Passages):
     return run
 
 
-def _sketch(passages: Passages, rank: int):
-    """This task's share of A'(A R) for its TF-IDF passages A and a fixed random R, in chunks of terms."""
+def _pieces(passages: Passages) -> list[tuple[int, int, int]]:
+    """(passage number, first word, end) of what windows are compared with."""
+    return [(i, 0, len(words)) for i, words in enumerate(passages.words)]
+
+
+def _fit(passages: Passages, lots: list[list[tuple[int, int, int]]]):
+    """Rows (lot, terms, shares) with the latent space of each lot."""
 
     def run(batches):
-        size = len(passages.terms)
-        noise = np.random.default_rng(7).standard_normal((size, rank))
-        total = np.zeros((size, rank))
-        for batch in batches:
-            words, ends = bare_words(batch.column(0))
-            for a, b in zip(ends[:-1], ends[1:]):
-                term, tf = np.unique(passages.places(words[a:b]), return_counts=True)
-                row = tf * passages.weights[term]
-                row = row / max(np.linalg.norm(row), 1e-12)
-                total[term] += np.outer(row, row @ noise[term])
-        for at in range(0, size, CHUNK):
-            yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([total[at:at + CHUNK].tobytes()], pa.binary())],
-                                             names=["chunk", "part"])
+        for lot in (x for batch in batches for x in batch.column(0).to_pylist()):
+            words = [passages.places(passages.words[i][a:b]) for i, a, b in lots[lot]]
+            terms, at = np.unique(np.concatenate(words), return_inverse=True)
+            vectors = np.zeros((len(words), len(terms)))
+            np.add.at(vectors, (np.repeat(np.arange(len(words)), [len(w) for w in words]), at), passages.weights[terms][at])
+            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+            basis = np.linalg.svd(vectors, full_matrices=False)[2]
+            shares = passages.weights[terms, None] * (basis.T @ (basis @ vectors.T))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lot]), pa.array([terms.astype(np.int64).tobytes()], pa.binary()),
+                 pa.array([shares.astype(np.float32).tobytes()], pa.binary())], names=["lot", "terms", "shares"])
     return run
 
 
-def _add(frame: pd.DataFrame) -> pd.DataFrame:
-    total = sum(np.frombuffer(p) for p in frame.part)
-    return pd.DataFrame({"chunk": frame.chunk[:1], "part": [total.tobytes()]})
+def _space(owners: list[int], terms: np.ndarray, shares: np.ndarray, size: int) -> Space:
+    """The space of a lot whose passages are `owners`, in a block of `size` terms."""
+    rows = np.full(size + 1, len(terms), np.int32)
+    rows[terms] = np.arange(len(terms))
+    shares = np.concatenate([shares.reshape(len(terms), -1), np.zeros((1, len(owners)), np.float32)])
+    return Space(np.array(owners), rows, shares, shares.max(axis=1).astype(float))
 
 
 def _search(passages: Passages, cosine: float, exact: float, loose: float):
     """Rows (doc_id, item_id, similarity, first_word) for the passages found in each text."""
-    reach = max(map(len, passages.words))
 
     def run(batches):
         for batch in batches:
@@ -132,30 +148,31 @@ def _search(passages: Passages, cosine: float, exact: float, loose: float):
                 starts = ends[owner] + STRIDE * (np.arange(len(owner)) - np.repeat(np.cumsum(per) - per, per))
                 stops = np.minimum(starts + WINDOW, ends[owner + 1])
                 whole = np.concatenate([[0], np.cumsum(square)])
-                known = np.concatenate([[0], np.cumsum(np.where(term < len(passages.terms), square, 0))])
-                norm2, most2 = whole[stops] - whole[starts], known[stops] - known[starts]
-                # A cosine can't exceed the share of a window's weight that lies on terms of the passages.
-                close = np.flatnonzero(most2 >= cosine ** 2 * norm2)
+                least = cosine * np.sqrt(np.maximum(whole[stops] - whole[starts], 1e-12))
+                near = set()
+                for space in passages.spaces:
+                    row = space.rows[term]
+                    most = np.concatenate([[0], np.cumsum(space.most[row])])
+                    # No piece has a larger product with a window than the sum of its words' largest shares.
+                    close = np.flatnonzero(most[stops] - most[starts] >= least - 1e-6)
+                    for lot in np.array_split(close, len(close) // 1024 + 1):
+                        cells = starts[lot, None] + np.arange(WINDOW)
+                        inside = cells < stops[lot, None]
+                        use = np.where(inside, row[np.minimum(cells, len(words) - 1)], len(space.shares) - 1)
+                        w, p = np.nonzero(space.shares[use].sum(axis=1) >= least[lot, None])
+                        near.update(zip(lot[w].tolist(), space.owners[p].tolist()))
                 found: dict[tuple[int, int], tuple[float, int]] = {}
-                for lot in np.array_split(close, len(close) // 4096 + 1):
-                    cells = starts[lot, None] + np.arange(WINDOW)
-                    inside = cells < stops[lot, None]
-                    cells = np.minimum(cells, len(words) - 1)
-                    use = np.where(inside, term[cells], len(passages.terms))
-                    value = np.where(use < len(passages.terms), passages.weights[use], 0)
-                    vectors = np.einsum("ij,ijk->ik", value, passages.basis[use])
-                    near = vectors @ passages.latent.T / np.sqrt(np.maximum(norm2[lot], 1e-12))[:, None]
-                    for w, i in zip(*np.nonzero(near >= cosine)):
-                        doc, start = int(owner[lot[w]]), int(starts[lot[w]])
-                        region = words[max(ends[doc], start - reach):min(ends[doc + 1], start + WINDOW + reach)].tolist()
-                        passage = passages.words[i].tolist()
-                        if sum(map(set(region).__contains__, passage)) < loose * len(passage):
-                            continue  # too few of its words occur here, in whatever order
-                        share = common_length(passage, region) / len(passage)
-                        answer = passages.answers[i].tolist()
-                        if share >= exact or share >= loose and common_length(answer, region) >= exact * len(answer):
-                            key = doc, int(i)
-                            found[key] = max(found.get(key, (0.0, 0)), (share, int(ends[doc]) - start))
+                for w, i in near:
+                    doc, start, passage = int(owner[w]), int(starts[w]), passages.words[i].tolist()
+                    reach = max(AROUND, len(passage))
+                    region = words[max(ends[doc], start - reach):min(ends[doc + 1], start + WINDOW + reach)].tolist()
+                    if sum(map(set(region).__contains__, passage)) < loose * len(passage):
+                        continue  # too few of its words occur here, in whatever order
+                    share = common_length(passage, region) / len(passage)
+                    answer = passages.answers[i].tolist()
+                    if share >= exact or share >= loose and common_length(answer, region) >= exact * len(answer):
+                        key = doc, i
+                        found[key] = max(found.get(key, (0.0, 0)), (share, int(ends[doc]) - start))
                 keys = list(found)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array([d for d, _ in keys], pa.int64())),
@@ -172,8 +189,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", co
     A passage counts as found where at least `exact` of its words occur in
     order near one place, or `loose` of them and `exact` of its answer's.  The
     answer is the column of that name, otherwise the passage's last quarter.
-    Passages go in blocks of `block`.  Null and empty texts contain nothing;
-    passages without words are never found.
+    Passages go in blocks of about `block` pieces, each a pass over the
+    documents, and the pieces in lots of `rank`.  Null and empty texts contain
+    nothing; passages without words are never found.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -202,14 +220,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", co
         seen[list(counts)] = list(counts.values())
         passages.weights = np.log((total + 1) / (seen + 1)) + 0.1
 
-        width = min(rank, len(lists)) + 8
-        parts = (mine.select("text").mapInArrow(_sketch(passages, width), "chunk long, part binary")
-                 .groupBy("chunk").applyInPandas(_add, "chunk long, part binary").orderBy("chunk").collect())
-        basis = np.linalg.qr(np.concatenate([np.frombuffer(r.part).reshape(-1, width) for r in parts]))[0]
-        passages.basis = np.concatenate([basis, np.zeros((1, basis.shape[1]))]).astype(np.float32)
-        latent = np.array([(passages.weights[t] @ passages.basis[t]) / np.linalg.norm(np.unique(t, return_counts=True)[1] *
-                           passages.weights[np.unique(t)]) for t in map(passages.places, lists)])
-        passages.latent = latent.astype(np.float32)
+        pieces = _pieces(passages)
+        lots = [pieces[i:i + rank] for i in range(0, len(pieces), rank)]
+        fitted = spark.range(0, len(lots), 1, len(lots)).mapInArrow(_fit(passages, lots), "lot long, terms binary, shares binary")
+        passages.spaces = [_space([i for i, _, _ in lots[r.lot]], np.frombuffer(r.terms, np.int64),
+                                  np.frombuffer(r.shares, np.float32), len(passages.terms)) for r in fitted.collect()]
         hits = texts.mapInArrow(_search(passages, cosine, exact, loose),
                                 "key long, item_id long, similarity double, first_word long")
         found = hits if found is None else found.union(hits)

@@ -62,6 +62,21 @@ def test_passages_are_found_whole_and_paraphrased(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(20)}
 
 
+def copied_passages(spark, n: int, length: int) -> int:
+    """How many of n invented passages are found in the documents that hold them word for word."""
+    rng = random.Random(n)
+    words = [f"term{i}" for i in range(3000)]
+    items = [(i, " ".join(rng.choices(words, k=length))) for i in range(n)]
+    docs = [(i, " ".join([*rng.choices(words, k=50), text, *rng.choices(words, k=50)])) for i, text in items]
+    got = find_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                        spark.createDataFrame(items, "item_id long, text string")).collect()
+    return len({r.doc_id for r in got if r.doc_id == r.item_id})
+
+
+def test_copies_are_found_however_many_passages_there_are(spark):
+    assert copied_passages(spark, 1500, 40) == 1500
+
+
 def test_common_subsequence():
     assert common_length([1, 2, 3, 4], [9, 1, 3, 8, 4, 2]) == 3
     assert common_length([1], []) == 0
