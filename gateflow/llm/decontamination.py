@@ -26,6 +26,7 @@ from gateflow.llm.words import split_words, text_slices
 from gateflow.plans.warehouse import table
 
 WINDOW, STRIDE = 16, 8
+PIECE = 2 * WINDOW  # most words of a passage that windows are compared with at once
 AROUND = 64  # least number of words on both sides of a window in which the passage is looked for
 
 
@@ -100,8 +101,12 @@ def _frequencies(passages: Passages):
 
 
 def _pieces(passages: Passages) -> list[tuple[int, int, int]]:
-    """(passage number, first word, end) of what windows are compared with."""
-    return [(i, 0, len(words)) for i, words in enumerate(passages.words)]
+    """(passage number, first word, end) of pieces of about equal length, together the whole of each passage."""
+    found = []
+    for i, words in enumerate(passages.words):
+        ends = np.linspace(0, len(words), -(-len(words) // PIECE) + 1).astype(int).tolist()
+        found += [(i, a, b) for a, b in zip(ends, ends[1:])]
+    return found
 
 
 def _fit(passages: Passages, lots: list[list[tuple[int, int, int]]]):
@@ -199,7 +204,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", co
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"),
                              answer.alias("answer")).where("item_id is not null and text is not null")
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col("text").cast("string").alias("text"))
-    blocks, found = max(1, -(-items.count() // block)), None
+    pieces = items.agg(F.sum(F.ceil(F.size(F.split("text", r"\s+")) / PIECE))).first()[0] or 0
+    blocks, found = max(1, -(-pieces // block)), None
     for b in range(blocks):
         mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b)
         rows = mine.orderBy("item_id", "text").collect()

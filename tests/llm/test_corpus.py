@@ -77,6 +77,10 @@ def test_copies_are_found_however_many_passages_there_are(spark):
     assert copied_passages(spark, 1500, 40) == 1500
 
 
+def test_copies_of_long_passages_are_found(spark):
+    assert copied_passages(spark, 60, 600) == 60
+
+
 def test_common_subsequence():
     assert common_length([1, 2, 3, 4], [9, 1, 3, 8, 4, 2]) == 3
     assert common_length([1], []) == 0
