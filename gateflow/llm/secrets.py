@@ -25,10 +25,12 @@ ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LONG = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
-# Not secrets: numbers, UUIDs, hex digests of the usual lengths, and words joined by separators.
-HARMLESS = re.compile(r"[0-9_/=+-]+|[A-Za-z_/=+-]+|(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})"
-                      r"|(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
-                      r"|([A-Za-z]{3,}|[0-9]+)([_/-]([A-Za-z]{3,}|[0-9]+))+")
+# Not secrets: numbers, UUIDs and hex digests of the usual lengths.
+HARMLESS = re.compile(r"[0-9_/=+-]+|(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})"
+                      r"|(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})")
+# Names of constants: tokenizers know their words in lower case only.
+CONSTANT = re.compile(r"[A-Z_/=+-]+|([A-Z]{3,}|[0-9]+)([_/-]([A-Z]{3,}|[0-9]+))+")
+FOLDERS = re.compile(r"/?([a-z]+[0-9]*([_-][a-z]+[0-9]*)*/)+")
 _SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
@@ -40,15 +42,31 @@ def _vocabulary(name: str, folder: str | None):
     return tiktoken.Encoding("secrets", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _is_random(word: str, vocabulary, ratio: float) -> bool:
+    if len(word) < 20 or HARMLESS.fullmatch(word):
+        return False
+    return len(word) < ratio * len(vocabulary.encode_ordinary(word.lower() if CONSTANT.fullmatch(word) else word))
+
+
+def random_parts(word: str, vocabulary, ratio: float) -> list[tuple[int, int]]:
+    """(start, end) of what is random in a long string: all of it, what follows its folders, or single path segments."""
+    if _is_random(word, vocabulary, ratio):
+        return [(0, len(word))]
+    if "/" not in word:
+        return []
+    folders = FOLDERS.match(word)
+    if folders and _is_random(word[folders.end():], vocabulary, ratio):
+        return [(folders.end(), len(word))]
+    return [m.span() for m in re.finditer("[^/]+", word) if _is_random(m[0], vocabulary, ratio)]
+
+
 def find_spans(text: str, vocabulary, ratio: float) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every finding in a text, sorted; kinds count as in KINDS."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end() - m.start(2) >= 12]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for m in LONG.finditer(text):
-        word = m[0]
-        if not HARMLESS.fullmatch(word) and len(word) < ratio * len(vocabulary.encode_ordinary(word)):
-            found.append((m.start(), 3, m.end()))
+        found += [(m.start() + a, 3, m.start() + b) for a, b in random_parts(m[0], vocabulary, ratio)]
     return sorted(found)
 
 
@@ -57,7 +75,8 @@ def scan_secrets(docs: DataFrame, ratio: float = 2.0, vocabulary: str = "byte_bp
     """(doc_id, n_assign, n_access, n_hex, n_random, base_sha256, spans) for each row of `docs` (doc_id, text).
 
     Spans read kind:start:end in code points, by start and kind.  A string of
-    20 characters or more counts as random below `ratio` characters a token.
+    20 characters or more counts as random below `ratio` characters a token;
+    a key behind folders is found by itself.
     base_sha256 covers the spans of the first three kinds.  Null texts are empty.
     """
     ship_package(docs.sparkSession)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import random
+import string
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -62,6 +63,25 @@ def test_passages_are_found_whole_and_paraphrased(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(20)}
 
 
+def test_random_keys_without_digits_and_behind_folders(spark, tokenizers_dir):
+    # Invented keys.
+    rng = random.Random(8)
+    letters = ["".join(rng.choices(string.ascii_letters, k=24)) for _ in range(300)]
+    mixed = ["".join(rng.choices(string.ascii_letters + string.digits, k=20)) for _ in range(300)]
+    texts = [f"key {k} end" for k in letters] + [f"see /customers/download/invoices/{k} now" for k in mixed]
+    rows = scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sum(r.n_random == 1 for r in rows if r.doc_id < 300) >= 298
+    assert sum(r.n_random == 1 for r in rows if r.doc_id >= 300) >= 298
+
+
+def test_clean_texts_hold_no_random_strings(spark, tokenizers_dir):
+    texts = ["The internationalization of telecommunications", "MAX_CONNECTION_RETRY_TIMEOUT = default_retry_timeout_seconds",
+             "src/main/java/com/example/application/controllers", "HAVE_CLOCK_NANOSLEEP", "/reports/2024/01/05/daily-summary",
+             "getDefaultConfigurationForEnvironment()", "-" * 80 + "=" * 40 + "_" * 30, "Donaudampfschifffahrtsgesellschaft"]
+    rows = scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [texts[r.doc_id] for r in rows if r.spans] == []
+
+
 def copied_passages(spark, n: int, length: int) -> int:
     """How many of n invented passages are found in the documents that hold them word for word."""
     rng = random.Random(n)
