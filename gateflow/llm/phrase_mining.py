@@ -7,13 +7,16 @@ threshold in what was counted so far.  From then on each visit counts it, until
 it has seen every shard once.  The visits end when none of them would count
 anything new.
 
-Which phrases are active is known to the tasks from bit tables of a fixed size.
+Which phrases are active is known to the tasks from bit tables of a fixed size,
+sent compressed.
 A bit that is set by another phrase only makes a rare phrase be counted too;
 counts are exact in any case.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -59,15 +62,20 @@ def piece_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, piece, np.searchsorted(at, ends)
 
 
-def _has(bits: np.ndarray | None, codes: np.ndarray) -> np.ndarray:
-    """Whether each code's bit is set; no table has no bits."""
-    if bits is None:
+def _opened(tables: list[bytes] | None) -> list[np.ndarray]:
+    return [np.frombuffer(zlib.decompress(t), np.uint8) for t in tables or []]
+
+
+def _has(tables: list[np.ndarray], length: int, codes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each phrase of a length is set; without tables none is."""
+    if not tables:
         return np.zeros(len(codes), bool)
+    bits = tables[length - 1]
     at = codes & (8 * len(bits) - 1)
     return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _count(longest: int, active: list, before: list | None):
+def _count(longest: int, active: list[bytes], before: list[bytes] | None):
     """Counts of phrases that are active now and weren't before; on a first visit also of single words."""
     names = [f"c{i}" for i in range(longest)] + ["n", "lang", "word"]
 
@@ -78,6 +86,7 @@ def _count(longest: int, active: list, before: list | None):
                                            none if words is None else words], names=names)
 
     def run(batches):
+        new_tables, old_tables = _opened(active), _opened(before)
         for batch in batches:
             for start, size in text_slices(batch.column(1)):
                 part = batch.slice(start, size)
@@ -93,7 +102,7 @@ def _count(longest: int, active: list, before: list | None):
                     owner = np.searchsorted(ends, at, "right") - 1
                     yield batch_of(codes, at, 1, n, part.column(0).take(pa.array(owner)), words.take(pa.array(at)))
                 phrase = codes
-                now, then = _has(active[0], codes), _has(before[0] if before else None, codes)
+                now, then = _has(new_tables, 1, codes), _has(old_tables, 1, codes)
                 for length in range(2, longest + 1):
                     last = len(codes) - length + 1
                     if last < 1:
@@ -106,13 +115,13 @@ def _count(longest: int, active: list, before: list | None):
                     if len(at):
                         yield batch_of(codes, new[at], length, n, None, None)
                     if length < longest:
-                        now &= whole & _has(active[length - 1], phrase)
-                        then &= whole & _has(before[length - 1] if before else None, phrase)
+                        now &= whole & _has(new_tables, length, phrase)
+                        then &= whole & _has(old_tables, length, phrase)
     return run, ", ".join(f"c{i} long" for i in range(longest)) + ", n long, lang string, word string"
 
 
-def _reached(counts: DataFrame, longest: int, threshold: int) -> list:
-    """For each length below the longest, the bits of the phrases that have reached the threshold."""
+def _reached(counts: DataFrame, longest: int, threshold: int) -> list[bytes]:
+    """For each length below the longest, a table with the bits of the phrases that have reached the threshold."""
     codes = [f"c{i}" for i in range(longest - 1)]
     length = sum((F.when(F.col(c) != 0, 1).otherwise(0) for c in codes), F.lit(0))
     phrase = F.col("c0")
@@ -127,7 +136,7 @@ def _reached(counts: DataFrame, longest: int, threshold: int) -> list:
     for r in rows:
         at = (r.bucket - 1) * _BUCKET // 8
         found[r.length - 1][at:at + len(r.bits)] = np.frombuffer(r.bits, np.uint8)
-    return found
+    return [zlib.compress(bits.tobytes(), 1) for bits in found]
 
 
 def phrase_counts(docs: DataFrame, threshold: int = 10, longest: int = 3, shards: int = 4) -> DataFrame:
@@ -145,12 +154,12 @@ def phrase_counts(docs: DataFrame, threshold: int = 10, longest: int = 3, shards
      .write.partitionBy("shard").parquet(path))
     cut = spark.read.schema("lang string, text string, shard int").parquet(path)
 
-    active: list = [None] * (longest - 1)
-    seen: list = [None] * shards  # what was active when a shard was visited last
+    active: list[bytes] = []
+    seen: list[list[bytes] | None] = [None] * shards  # what was active when a shard was visited last
     counts, shard, idle = None, 0, 0
     while idle < shards:
         before = seen[shard]
-        if before is not None and all(np.array_equal(a, b) for a, b in zip(active, before)):
+        if before == active:
             idle += 1
         else:
             run, schema = _count(longest, active, before)
