@@ -3,9 +3,9 @@
 The corpus is cut into shards that are visited in turns.  All lengths are
 counted side by side: a longer phrase becomes active once both phrases it
 overlaps, without its last and without its first word, have reached the
-threshold in what was counted so far.  From then on each visit counts it, until
-it has seen every shard once.  The visits end when none of them would count
-anything new.
+threshold.  From then on each visit counts it, until it has seen every shard
+once.  Phrases that are frequent in one shard start the longer ones at once,
+those that need the sum over all shards do after a full turn.
 
 Which phrases are active is known to the tasks from bit tables of a fixed size,
 sent compressed.
@@ -77,18 +77,18 @@ def _has(tables: list[np.ndarray], length: int, codes: np.ndarray) -> np.ndarray
 
 def _count(longest: int, active: list[bytes], before: list[bytes] | None):
     """Counts of phrases that are active now and weren't before; on a first visit also of single words."""
-    names = [f"c{i}" for i in range(longest)] + ["n", "lang", "word"]
+    names = [f"c{i}" for i in range(longest)] + ["length", "n", "lang", "word"]
 
     def batch_of(codes: np.ndarray, at: np.ndarray, length: int, n: np.ndarray, langs, words) -> pa.RecordBatch:
         columns = [pa.array(codes[at + i] if i < length else np.zeros(len(at), np.int64)) for i in range(longest)]
         none = pa.nulls(len(at), pa.utf8())
-        return pa.RecordBatch.from_arrays([*columns, pa.array(n), none if langs is None else langs,
+        return pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(at), length, np.int32)), pa.array(n), none if langs is None else langs,
                                            none if words is None else words], names=names)
 
     def run(batches):
         new_tables, old_tables = _opened(active), _opened(before)
         for batch in batches:
-            for start, size in text_slices(batch.column(1)):
+            for start, size in text_slices(batch.column(1), 8_000_000):
                 part = batch.slice(start, size)
                 words, piece, ends = piece_words(part.column(1))
                 if not len(words):
@@ -117,25 +117,27 @@ def _count(longest: int, active: list[bytes], before: list[bytes] | None):
                     if length < longest:
                         now &= whole & _has(new_tables, length, phrase)
                         then &= whole & _has(old_tables, length, phrase)
-    return run, ", ".join(f"c{i} long" for i in range(longest)) + ", n long, lang string, word string"
+    return run, ", ".join(f"c{i} long" for i in range(longest)) + ", length int, n long, lang string, word string"
 
 
-def _reached(counts: DataFrame, longest: int, threshold: int) -> list[bytes]:
-    """For each length below the longest, a table with the bits of the phrases that have reached the threshold."""
-    codes = [f"c{i}" for i in range(longest - 1)]
-    length = sum((F.when(F.col(c) != 0, 1).otherwise(0) for c in codes), F.lit(0))
+def _reaching(counts: DataFrame, codes: list[str], threshold: int) -> DataFrame:
+    """The phrases in `counts` that occur there at least `threshold` times."""
+    return (counts.groupBy("length", *codes).agg(F.sum("n").alias("n")).where(F.col("n") >= threshold))
+
+
+def _marked(tables: list[bytes], frequent: DataFrame, codes: list[str]) -> list[bytes]:
+    """`tables`, one for each phrase length, with the bits of more phrases set."""
     phrase = F.col("c0")
-    for c in codes[1:]:
-        phrase = F.when(F.col(c) != 0, F.shiftleft(phrase, 1).bitwiseXOR(F.col(c))).otherwise(phrase)
+    for i, c in enumerate(codes[1:], 2):
+        phrase = F.when(F.col("length") >= i, F.shiftleft(phrase, 1).bitwiseXOR(F.col(c))).otherwise(phrase)
     place = phrase.bitwiseAND(F.lit((1 << BITS) - 1)) + 1
-    rows = (counts.where(F.col(f"c{longest - 1}") == 0).groupBy(*codes).agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= threshold).select(length.alias("length"), place.alias("place"))
+    rows = (frequent.select("length", place.alias("place"))
             .groupBy("length", F.bitmap_bucket_number("place").alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
-    found = [np.zeros((1 << BITS) // 8, np.uint8) for _ in codes]
+    found = [t.copy() for t in _opened(tables)] or [np.zeros((1 << BITS) // 8, np.uint8) for _ in codes]
     for r in rows:
         at = (r.bucket - 1) * _BUCKET // 8
-        found[r.length - 1][at:at + len(r.bits)] = np.frombuffer(r.bits, np.uint8)
+        found[r.length - 1][at:at + len(r.bits)] |= np.frombuffer(r.bits, np.uint8)
     return [zlib.compress(bits.tobytes(), 1) for bits in found]
 
 
@@ -154,24 +156,30 @@ def phrase_counts(docs: DataFrame, threshold: int = 10, longest: int = 3, shards
      .write.partitionBy("shard").parquet(path))
     cut = spark.read.schema("lang string, text string, shard int").parquet(path)
 
+    codes = [f"c{i}" for i in range(longest)]
     active: list[bytes] = []
     seen: list[list[bytes] | None] = [None] * shards  # what was active when a shard was visited last
-    counts, shard, idle = None, 0, 0
-    while idle < shards:
-        before = seen[shard]
-        if before == active:
-            idle += 1
+    counts, done = None, None
+    for length in range(1, longest + 1):
+        for shard in range(shards):
+            if seen[shard] == active:
+                continue  # it would count nothing new
+            run, schema = _count(longest, active, seen[shard])
+            found = save(cut.where(F.col("shard") == shard).select("lang", "text").mapInArrow(run, schema), "phrases")
+            counts, seen[shard] = found if counts is None else counts.union(found), active
+            if length < longest:
+                active = _marked(active, _reaching(found.where(F.col("length") < longest), codes[:-1], threshold), codes[:-1])
+        # Every phrase of this length has now been counted in every shard.
+        mine = counts.where(F.col("length") == length)
+        if length == 1:
+            total = mine.groupBy("lang", "word", "length", *codes).agg(F.sum("n").alias("n"))
         else:
-            run, schema = _count(longest, active, before)
-            found = cut.where(F.col("shard") == shard).select("lang", "text").mapInArrow(run, schema)
-            found = save(found.groupBy(*[c for c in found.columns if c != "n"]).agg(F.sum("n").alias("n")), "phrases")
-            counts = found if counts is None else counts.union(found)
-            seen[shard], active, idle = active, _reached(counts, longest, threshold), 1
-        shard = (shard + 1) % shards
-    codes = [f"c{i}" for i in range(longest)]
-    total = counts.groupBy("lang", "word", *codes).agg(F.sum("n").alias("n"))
-    return save(total.where((F.col("n") >= threshold) | F.col("word").isNotNull()).select(
-        "lang", "word", F.filter(F.array(*codes), lambda c: c != 0).alias("codes"), "n"), "counts")
+            total = _reaching(mine, codes, threshold).select(F.lit(None).alias("lang"), F.lit(None).alias("word"), "length", *codes, "n")
+        total = save(total, "counts")
+        done = total if done is None else done.union(total)
+        if length < longest:
+            active = _marked(active, total.where(F.col("n") >= threshold), codes[:-1])
+    return done.select("lang", "word", F.slice(F.array(*codes), F.lit(1), F.col("length")).alias("codes"), "n")
 
 
 def collocations(docs: DataFrame, threshold: int = 10, longest: int = 3, top: int = 2000, covered: int = 50,
