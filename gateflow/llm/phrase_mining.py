@@ -75,15 +75,31 @@ def _has(tables: list[np.ndarray], length: int, codes: np.ndarray) -> np.ndarray
     return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _count(longest: int, active: list[bytes], before: list[bytes] | None):
-    """Counts of phrases that are active now and weren't before; on a first visit also of single words."""
-    names = [f"c{i}" for i in range(longest)] + ["length", "n", "lang", "word"]
+def _hashes(phrases: np.ndarray) -> np.ndarray:
+    """One code for each phrase, given as (place in the phrase, phrase); `_marked` has the same rule in SQL."""
+    found = phrases[0]
+    for codes in phrases[1:]:
+        found = (found << 1) ^ codes
+    return found
 
-    def batch_of(codes: np.ndarray, at: np.ndarray, length: int, n: np.ndarray, langs, words) -> pa.RecordBatch:
-        columns = [pa.array(codes[at + i] if i < length else np.zeros(len(at), np.int64)) for i in range(longest)]
-        none = pa.nulls(len(at), pa.utf8())
-        return pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(at), length, np.int32)), pa.array(n), none if langs is None else langs,
-                                           none if words is None else words], names=names)
+
+def _added_up(phrases: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every distinct phrase once, with the sum of its counts."""
+    at, distinct = pd.factorize(_hashes(phrases))
+    some = np.zeros(len(distinct), np.int64)
+    some[at] = np.arange(len(at))
+    return phrases[:, some], np.bincount(at, n, len(distinct)).astype(np.int64)
+
+
+FOUND = "length int, bucket int, phrases binary, lang string, word string, code long, n long"
+
+
+def _count(longest: int, buckets: int, active: list[bytes], before: list[bytes] | None):
+    """Counts of phrases that are active now and weren't before; on a first visit also of single words.
+
+    Words are rows of their own.  Longer phrases, most of which are rare, go
+    by hash into buckets, each an array of word codes and counts.
+    """
 
     def run(batches):
         new_tables, old_tables = _opened(active), _opened(before)
@@ -99,53 +115,81 @@ def _count(longest: int, active: list[bytes], before: list[bytes] | None):
                          [coded.indices.to_numpy()] ^ np.repeat(spoken, np.diff(ends))).view(np.int64)
                 if before is None:
                     _, at, n = np.unique(codes, return_index=True, return_counts=True)
-                    owner = np.searchsorted(ends, at, "right") - 1
-                    yield batch_of(codes, at, 1, n, part.column(0).take(pa.array(owner)), words.take(pa.array(at)))
-                phrase = codes
+                    owner, none = np.searchsorted(ends, at, "right") - 1, pa.nulls(len(at))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.ones(len(at), np.int32)), none.cast(pa.int32()), none.cast(pa.binary()),
+                         part.column(0).take(pa.array(owner)), words.take(pa.array(at)), pa.array(codes[at]), pa.array(n)],
+                        names=["length", "bucket", "phrases", "lang", "word", "code", "n"])
                 now, then = _has(new_tables, 1, codes), _has(old_tables, 1, codes)
                 for length in range(2, longest + 1):
                     last = len(codes) - length + 1
                     if last < 1:
                         break
-                    phrase = (phrase[:last] << 1) ^ codes[length - 1:]
                     whole = piece[:last] == piece[length - 1:]
-                    now, then = now[:last] & now[1:last + 1], then[:last] & then[1:last + 1]
-                    new = np.flatnonzero(whole & now & ~then)
-                    _, at, n = np.unique(phrase[new], return_index=True, return_counts=True)
+                    now, then = now[:last] & now[1:last + 1] & whole, then[:last] & then[1:last + 1] & whole
+                    at = np.flatnonzero(now & ~then)
                     if len(at):
-                        yield batch_of(codes, new[at], length, n, None, None)
+                        yield _bucketed(*_added_up(codes[at + np.arange(length)[:, None]], np.ones(len(at))), buckets)
                     if length < longest:
-                        now &= whole & _has(new_tables, length, phrase)
-                        then &= whole & _has(old_tables, length, phrase)
-    return run, ", ".join(f"c{i} long" for i in range(longest)) + ", length int, n long, lang string, word string"
+                        phrase = _hashes(np.stack([codes[i:last + i] for i in range(length)]))
+                        now &= _has(new_tables, length, phrase)
+                        then &= _has(old_tables, length, phrase)
+    return run
+
+
+def _bucketed(phrases: np.ndarray, n: np.ndarray, buckets: int) -> pa.RecordBatch:
+    bucket = (mix(_hashes(phrases).view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    rows, (used, cuts) = np.vstack([phrases, n])[:, order], np.unique(bucket[order], return_index=True)
+    parts, none = [np.ascontiguousarray(r).tobytes() for r in np.split(rows, cuts[1:], axis=1)], pa.nulls(len(used))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(used), len(phrases), np.int32)), pa.array(used), pa.array(parts, pa.binary()),
+         none.cast(pa.utf8()), none.cast(pa.utf8()), none.cast(pa.int64()), none.cast(pa.int64())],
+        names=["length", "bucket", "phrases", "lang", "word", "code", "n"])
+
+
+def _frequent_words(counts: DataFrame, threshold: int) -> DataFrame:
+    return (counts.where("length = 1").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
+            .select(F.array("code").alias("codes"), "n"))
+
+
+def _frequent_phrases(counts: DataFrame, threshold: int) -> DataFrame:
+    """codes and n of the longer phrases in `counts` that occur there at least `threshold` times."""
 
+    def run(rows: pa.Table) -> pa.Table:
+        length = rows.column("length")[0].as_py()
+        parts = [np.frombuffer(b, np.int64).reshape(length + 1, -1) for b in rows.column("phrases").to_pylist()]
+        both = np.concatenate(parts, axis=1)
+        phrases, n = _added_up(both[:-1], both[-1])
+        phrases, n = phrases[:, n >= threshold], n[n >= threshold]
+        codes = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * length), pa.array(phrases.T.ravel()))
+        return pa.Table.from_arrays([codes, pa.array(n)], names=["codes", "n"])
 
-def _reaching(counts: DataFrame, codes: list[str], threshold: int) -> DataFrame:
-    """The phrases in `counts` that occur there at least `threshold` times."""
-    return (counts.groupBy("length", *codes).agg(F.sum("n").alias("n")).where(F.col("n") >= threshold))
+    return (counts.where("length > 1").select("length", "bucket", "phrases").groupBy("length", "bucket")
+            .applyInArrow(run, "codes array<long>, n long"))
 
 
-def _marked(tables: list[bytes], frequent: DataFrame, codes: list[str]) -> list[bytes]:
-    """`tables`, one for each phrase length, with the bits of more phrases set."""
-    phrase = F.col("c0")
-    for i, c in enumerate(codes[1:], 2):
-        phrase = F.when(F.col("length") >= i, F.shiftleft(phrase, 1).bitwiseXOR(F.col(c))).otherwise(phrase)
+def _marked(tables: list[bytes], frequent: DataFrame, longest: int) -> list[bytes]:
+    """`tables`, one for each phrase length below the longest, with the bits of more phrases set."""
+    phrase = F.aggregate(F.slice("codes", 2, longest), F.get("codes", F.lit(0)),
+                         lambda found, code: F.shiftleft(found, 1).bitwiseXOR(code))
     place = phrase.bitwiseAND(F.lit((1 << BITS) - 1)) + 1
-    rows = (frequent.select("length", place.alias("place"))
+    rows = (frequent.select(F.size("codes").alias("length"), place.alias("place")).where(F.col("length") < longest)
             .groupBy("length", F.bitmap_bucket_number("place").alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
-    found = [t.copy() for t in _opened(tables)] or [np.zeros((1 << BITS) // 8, np.uint8) for _ in codes]
+    found = [t.copy() for t in _opened(tables)] or [np.zeros((1 << BITS) // 8, np.uint8) for _ in range(1, longest)]
     for r in rows:
         at = (r.bucket - 1) * _BUCKET // 8
         found[r.length - 1][at:at + len(r.bits)] |= np.frombuffer(r.bits, np.uint8)
     return [zlib.compress(bits.tobytes(), 1) for bits in found]
 
 
-def phrase_counts(docs: DataFrame, threshold: int = 10, longest: int = 3, shards: int = 4) -> DataFrame:
-    """(lang, word, codes, n): all single words, and every phrase that occurs at least `threshold` times.
+def phrase_counts(docs: DataFrame, threshold: int = 10, longest: int = 3, shards: int = 4) -> tuple[DataFrame, DataFrame]:
+    """All words as (lang, word, code, n), and all phrases as (codes, n) that occur at least `threshold` times.
 
-    `codes` has the code of each word of the phrase; lang and word are set for
-    single words only.  Texts without a language count under `und`.
+    `codes` has the code of each word of the phrase, single words included.
+    Texts without a language count under `und`.  Every shuffle partition must
+    be able to hold its share of the distinct phrases in memory.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -156,7 +200,7 @@ def phrase_counts(docs: DataFrame, threshold: int = 10, longest: int = 3, shards
      .write.partitionBy("shard").parquet(path))
     cut = spark.read.schema("lang string, text string, shard int").parquet(path)
 
-    codes = [f"c{i}" for i in range(longest)]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     active: list[bytes] = []
     seen: list[list[bytes] | None] = [None] * shards  # what was active when a shard was visited last
     counts, done = None, None
@@ -164,22 +208,21 @@ def phrase_counts(docs: DataFrame, threshold: int = 10, longest: int = 3, shards
         for shard in range(shards):
             if seen[shard] == active:
                 continue  # it would count nothing new
-            run, schema = _count(longest, active, seen[shard])
-            found = save(cut.where(F.col("shard") == shard).select("lang", "text").mapInArrow(run, schema), "phrases")
+            visit = _count(longest, buckets, active, seen[shard])
+            found = save(cut.where(F.col("shard") == shard).select("lang", "text").mapInArrow(visit, FOUND), "phrases")
             counts, seen[shard] = found if counts is None else counts.union(found), active
             if length < longest:
-                active = _marked(active, _reaching(found.where(F.col("length") < longest), codes[:-1], threshold), codes[:-1])
+                short = found.where(F.col("length") < longest)
+                frequent = _frequent_phrases(short, threshold)
+                active = _marked(active, frequent.union(_frequent_words(short, threshold)) if length == 1 else frequent, longest)
         # Every phrase of this length has now been counted in every shard.
         mine = counts.where(F.col("length") == length)
-        if length == 1:
-            total = mine.groupBy("lang", "word", "length", *codes).agg(F.sum("n").alias("n"))
-        else:
-            total = _reaching(mine, codes, threshold).select(F.lit(None).alias("lang"), F.lit(None).alias("word"), "length", *codes, "n")
-        total = save(total, "counts")
+        total = save(_frequent_words(mine, threshold) if length == 1 else _frequent_phrases(mine, threshold), "frequent")
         done = total if done is None else done.union(total)
         if length < longest:
-            active = _marked(active, total.where(F.col("n") >= threshold), codes[:-1])
-    return done.select("lang", "word", F.slice(F.array(*codes), F.lit(1), F.col("length")).alias("codes"), "n")
+            active = _marked(active, total, longest)
+    words = save(counts.where("length = 1").groupBy("lang", "word", "code").agg(F.sum("n").alias("n")), "words")
+    return words, done
 
 
 def collocations(docs: DataFrame, threshold: int = 10, longest: int = 3, top: int = 2000, covered: int = 50,
@@ -194,10 +237,9 @@ def collocations(docs: DataFrame, threshold: int = 10, longest: int = 3, top: in
     words, repeated rows count each time, a null language is `und`.  Words are
     told apart by 64-bit hashes.
     """
-    counts = phrase_counts(docs, threshold, longest, shards)
-    words = counts.where("word is not null").select("lang", "word", F.get("codes", F.lit(0)).alias("code"), "n")
+    words, frequent = phrase_counts(docs, threshold, longest, shards)
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = counts.where(F.col("n") >= threshold).select("codes", F.col("n").alias("a"))
+    frequent = frequent.withColumnRenamed("n", "a")
     phrases = frequent.where(F.size("codes") > 1)
 
     size = F.size("codes")
