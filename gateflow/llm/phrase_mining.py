@@ -184,11 +184,12 @@ def _marked(tables: list[bytes], frequent: DataFrame, longest: int) -> list[byte
     return [zlib.compress(bits.tobytes(), 1) for bits in found]
 
 
-def phrase_counts(docs: DataFrame, threshold: int = 10, longest: int = 3, shards: int = 4) -> tuple[DataFrame, DataFrame]:
-    """All words as (lang, word, code, n), and all phrases as (codes, n) that occur at least `threshold` times.
+def phrase_counts(docs: DataFrame, threshold: int = 10, longest: int = 3,
+                  shards: int = 4) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What occurs at least `threshold` times: phrases (codes, n) and the words in them (code, lang, word).
 
     `codes` has the code of each word of the phrase, single words included.
-    Texts without a language count under `und`.  Every shuffle partition must
+    The third table has the number of all words, (lang, n).  Texts without a language count under `und`.  Every shuffle partition must
     be able to hold its share of the distinct phrases in memory.
     """
     spark = docs.sparkSession
@@ -221,8 +222,10 @@ def phrase_counts(docs: DataFrame, threshold: int = 10, longest: int = 3, shards
         done = total if done is None else done.union(total)
         if length < longest:
             active = _marked(active, total, longest)
-    words = save(counts.where("length = 1").groupBy("lang", "word", "code").agg(F.sum("n").alias("n")), "words")
-    return words, done
+    words = counts.where("length = 1")
+    named = words.select("code", "lang", "word").join(
+        done.where(F.size("codes") == 1).select(F.get("codes", F.lit(0)).alias("code")), "code", "left_semi").distinct()
+    return done, save(named, "words"), save(words.groupBy("lang").agg(F.sum("n").alias("n")), "sizes")
 
 
 def collocations(docs: DataFrame, threshold: int = 10, longest: int = 3, top: int = 2000, covered: int = 50,
@@ -237,8 +240,7 @@ def collocations(docs: DataFrame, threshold: int = 10, longest: int = 3, top: in
     words, repeated rows count each time, a null language is `und`.  Words are
     told apart by 64-bit hashes.
     """
-    words, frequent = phrase_counts(docs, threshold, longest, shards)
-    sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    frequent, words, sizes = phrase_counts(docs, threshold, longest, shards)
     frequent = frequent.withColumnRenamed("n", "a")
     phrases = frequent.where(F.size("codes") > 1)
 
@@ -261,7 +263,7 @@ def collocations(docs: DataFrame, threshold: int = 10, longest: int = 3, top: in
             .where(F.col("longer").isNull() | (100 * F.col("longer") < covered * F.col("a"))))
 
     named = (kept.select("codes", F.posexplode("codes").alias("at", "code"))
-             .join(words.where(F.col("n") >= threshold).select("lang", "word", "code"), "code")
+             .join(words, "code")
              .groupBy("codes", "lang").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("words"))
              .select("codes", "lang", F.array_join(F.col("words.word"), " ").alias("phrase")))
     rows = kept.join(named, "codes").select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
