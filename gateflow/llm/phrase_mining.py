@@ -4,8 +4,8 @@ The corpus is cut into shards that are visited in turns.  All lengths are
 counted side by side: a longer phrase becomes active once both phrases it
 overlaps, without its last and without its first word, have reached the
 threshold.  From then on each visit counts it, until it has seen every shard
-once.  Phrases that are frequent in one shard start the longer ones at once,
-those that need the sum over all shards do after a full turn.
+once.  Phrases that reach it within a few texts start the longer ones with the
+next visit, those that need the sum over all shards do after a full turn.
 
 Which phrases are active is known to the tasks from bit tables of a fixed size,
 sent compressed.
@@ -75,30 +75,28 @@ def _has(tables: list[np.ndarray], length: int, codes: np.ndarray) -> np.ndarray
     return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _hashes(phrases: np.ndarray) -> np.ndarray:
-    """One code for each phrase, given as (place in the phrase, phrase); `_marked` has the same rule in SQL."""
-    found = phrases[0]
-    for codes in phrases[1:]:
-        found = (found << 1) ^ codes
-    return found
+def _longer(head, last):
+    """Code of a phrase from that of its words but the last and that of the last; `_frequent_phrases` repeats it in SQL."""
+    return (head << 1) ^ last
 
 
-def _added_up(phrases: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every distinct phrase once, with the sum of its counts."""
-    at, distinct = pd.factorize(_hashes(phrases))
+def _added_up(heads: np.ndarray, lasts: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Every distinct phrase once, as rows of heads, last words and sums of counts."""
+    at, distinct = pd.factorize(_longer(heads, lasts))
     some = np.zeros(len(distinct), np.int64)
     some[at] = np.arange(len(at))
-    return phrases[:, some], np.bincount(at, n, len(distinct)).astype(np.int64)
+    return np.stack([heads[some], lasts[some], np.bincount(at, n, len(distinct)).astype(np.int64)])
 
 
 FOUND = "length int, bucket int, phrases binary, lang string, word string, code long, n long"
 
 
-def _count(longest: int, buckets: int, active: list[bytes], before: list[bytes] | None):
+def _count(longest: int, buckets: int, threshold: int, active: list[bytes], before: list[bytes] | None):
     """Counts of phrases that are active now and weren't before; on a first visit also of single words.
 
-    Words are rows of their own.  Longer phrases, most of which are rare, go
-    by hash into buckets, each an array of word codes and counts.
+    Words are rows of their own, and so are the codes of phrases that reach
+    the threshold at once.  All phrases, most of which are rare, go by hash
+    into buckets, each an array of heads, last words and counts.
     """
 
     def run(batches):
@@ -120,7 +118,7 @@ def _count(longest: int, buckets: int, active: list[bytes], before: list[bytes]
                         [pa.array(np.ones(len(at), np.int32)), none.cast(pa.int32()), none.cast(pa.binary()),
                          part.column(0).take(pa.array(owner)), words.take(pa.array(at)), pa.array(codes[at]), pa.array(n)],
                         names=["length", "bucket", "phrases", "lang", "word", "code", "n"])
-                now, then = _has(new_tables, 1, codes), _has(old_tables, 1, codes)
+                head, now, then = codes, _has(new_tables, 1, codes), _has(old_tables, 1, codes)
                 for length in range(2, longest + 1):
                     last = len(codes) - length + 1
                     if last < 1:
@@ -128,53 +126,56 @@ def _count(longest: int, buckets: int, active: list[bytes], before: list[bytes]
                     whole = piece[:last] == piece[length - 1:]
                     now, then = now[:last] & now[1:last + 1] & whole, then[:last] & then[1:last + 1] & whole
                     at = np.flatnonzero(now & ~then)
+                    head, last_word = head[:last], codes[length - 1:]
                     if len(at):
-                        yield _bucketed(*_added_up(codes[at + np.arange(length)[:, None]], np.ones(len(at))), buckets)
+                        yield _bucketed(length, _added_up(head[at], last_word[at], np.ones(len(at))), buckets, threshold)
+                    head = _longer(head, last_word)
                     if length < longest:
-                        phrase = _hashes(np.stack([codes[i:last + i] for i in range(length)]))
-                        now &= _has(new_tables, length, phrase)
-                        then &= _has(old_tables, length, phrase)
+                        now &= _has(new_tables, length, head)
+                        then &= _has(old_tables, length, head)
     return run
 
 
-def _bucketed(phrases: np.ndarray, n: np.ndarray, buckets: int) -> pa.RecordBatch:
-    bucket = (mix(_hashes(phrases).view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+def _bucketed(length: int, phrases: np.ndarray, buckets: int, threshold: int) -> pa.RecordBatch:
+    codes = _longer(phrases[0], phrases[1])
+    bucket = (mix(codes.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
-    rows, (used, cuts) = np.vstack([phrases, n])[:, order], np.unique(bucket[order], return_index=True)
-    parts, none = [np.ascontiguousarray(r).tobytes() for r in np.split(rows, cuts[1:], axis=1)], pa.nulls(len(used))
+    used, cuts = np.unique(bucket[order], return_index=True)
+    parts = [np.ascontiguousarray(r).tobytes() for r in np.split(phrases[:, order], cuts[1:], axis=1)]
+    often = phrases[2] >= threshold
+    early, n = codes[often], phrases[2][often]
+    total, none = len(used) + len(early), pa.nulls(len(used) + len(early), pa.utf8())
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(len(used), len(phrases), np.int32)), pa.array(used), pa.array(parts, pa.binary()),
-         none.cast(pa.utf8()), none.cast(pa.utf8()), none.cast(pa.int64()), none.cast(pa.int64())],
+        [pa.array(np.full(total, length, np.int32)), pa.array([*used.tolist(), *[None] * len(early)], pa.int32()),
+         pa.array([*parts, *[None] * len(early)], pa.binary()), none, none,
+         pa.array([*[None] * len(used), *early.tolist()], pa.int64()), pa.array([*[None] * len(used), *n.tolist()], pa.int64())],
         names=["length", "bucket", "phrases", "lang", "word", "code", "n"])
 
 
 def _frequent_words(counts: DataFrame, threshold: int) -> DataFrame:
+    """code, codes and n of the words in `counts` that occur there at least `threshold` times."""
     return (counts.where("length = 1").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
-            .select(F.array("code").alias("codes"), "n"))
+            .select("code", F.array("code").alias("codes"), "n"))
 
 
-def _frequent_phrases(counts: DataFrame, threshold: int) -> DataFrame:
-    """codes and n of the longer phrases in `counts` that occur there at least `threshold` times."""
+def _frequent_phrases(counts: DataFrame, heads: DataFrame, threshold: int) -> DataFrame:
+    """code, codes and n of the phrases of one length that occur at least `threshold` times; `heads` has the shorter ones."""
 
     def run(rows: pa.Table) -> pa.Table:
-        length = rows.column("length")[0].as_py()
-        parts = [np.frombuffer(b, np.int64).reshape(length + 1, -1) for b in rows.column("phrases").to_pylist()]
-        both = np.concatenate(parts, axis=1)
-        phrases, n = _added_up(both[:-1], both[-1])
-        phrases, n = phrases[:, n >= threshold], n[n >= threshold]
-        codes = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * length), pa.array(phrases.T.ravel()))
-        return pa.Table.from_arrays([codes, pa.array(n)], names=["codes", "n"])
+        parts = [np.frombuffer(b, np.int64).reshape(3, -1) for b in rows.column("phrases").to_pylist()]
+        found = _added_up(*np.concatenate(parts, axis=1))
+        return pa.Table.from_arrays([pa.array(x) for x in found[:, found[2] >= threshold]], names=["head", "last", "n"])
 
-    return (counts.where("length > 1").select("length", "bucket", "phrases").groupBy("length", "bucket")
-            .applyInArrow(run, "codes array<long>, n long"))
+    found = (counts.where("bucket is not null").select("bucket", "phrases").groupBy("bucket")
+             .applyInArrow(run, "head long, last long, n long"))
+    return found.join(heads.select(F.col("code").alias("head"), "codes"), "head").select(
+        F.shiftleft("head", 1).bitwiseXOR(F.col("last")).alias("code"), F.concat("codes", F.array("last")).alias("codes"), "n")
 
 
 def _marked(tables: list[bytes], frequent: DataFrame, longest: int) -> list[bytes]:
-    """`tables`, one for each phrase length below the longest, with the bits of more phrases set."""
-    phrase = F.aggregate(F.slice("codes", 2, longest), F.get("codes", F.lit(0)),
-                         lambda found, code: F.shiftleft(found, 1).bitwiseXOR(code))
-    place = phrase.bitwiseAND(F.lit((1 << BITS) - 1)) + 1
-    rows = (frequent.select(F.size("codes").alias("length"), place.alias("place")).where(F.col("length") < longest)
+    """`tables`, one for each phrase length below the longest, with the bits of more phrases (length, code) set."""
+    place = F.col("code").bitwiseAND(F.lit((1 << BITS) - 1)) + 1
+    rows = (frequent.where(F.col("length") < longest).select("length", place.alias("place"))
             .groupBy("length", F.bitmap_bucket_number("place").alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
     found = [t.copy() for t in _opened(tables)] or [np.zeros((1 << BITS) // 8, np.uint8) for _ in range(1, longest)]
@@ -198,34 +199,32 @@ def phrase_counts(docs: DataFrame, threshold: int = 10, longest: int = 3,
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
     text = F.col("text").cast("string").alias("text")
     (docs.select(lang, text).where("text != ''").withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int"))
-     .write.partitionBy("shard").parquet(path))
+     .write.partitionBy("shard").option("compression", "zstd").parquet(path))
     cut = spark.read.schema("lang string, text string, shard int").parquet(path)
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     active: list[bytes] = []
     seen: list[list[bytes] | None] = [None] * shards  # what was active when a shard was visited last
-    counts, done = None, None
+    counts, total, done = None, None, None
     for length in range(1, longest + 1):
         for shard in range(shards):
             if seen[shard] == active:
                 continue  # it would count nothing new
-            visit = _count(longest, buckets, active, seen[shard])
+            visit = _count(longest, buckets, threshold, active, seen[shard])
             found = save(cut.where(F.col("shard") == shard).select("lang", "text").mapInArrow(visit, FOUND), "phrases")
             counts, seen[shard] = found if counts is None else counts.union(found), active
             if length < longest:
-                short = found.where(F.col("length") < longest)
-                frequent = _frequent_phrases(short, threshold)
-                active = _marked(active, frequent.union(_frequent_words(short, threshold)) if length == 1 else frequent, longest)
+                active = _marked(active, found.where(F.col("n") >= threshold), longest)
         # Every phrase of this length has now been counted in every shard.
         mine = counts.where(F.col("length") == length)
-        total = save(_frequent_words(mine, threshold) if length == 1 else _frequent_phrases(mine, threshold), "frequent")
+        total = save(_frequent_phrases(mine, total, threshold) if length > 1 else _frequent_words(mine, threshold), "frequent")
         done = total if done is None else done.union(total)
         if length < longest:
-            active = _marked(active, total, longest)
+            active = _marked(active, total.withColumn("length", F.lit(length)), longest)
     words = counts.where("length = 1")
     named = words.select("code", "lang", "word").join(
-        done.where(F.size("codes") == 1).select(F.get("codes", F.lit(0)).alias("code")), "code", "left_semi").distinct()
-    return done, save(named, "words"), save(words.groupBy("lang").agg(F.sum("n").alias("n")), "sizes")
+        done.where(F.size("codes") == 1), "code", "left_semi").distinct()
+    return done.select("codes", "n"), save(named, "words"), save(words.groupBy("lang").agg(F.sum("n").alias("n")), "sizes")
 
 
 def collocations(docs: DataFrame, threshold: int = 10, longest: int = 3, top: int = 2000, covered: int = 50,
