@@ -105,9 +105,28 @@ def values_predicate(categories=None, colors=None, gates=None,
     return pred
 
 
+# Values of a table that are written into the filter itself; a longer table is joined.
+INLINE_VALUES = 1000
+
+
 def filter_values(ev: DataFrame, categories=None, colors=None, gates=None) -> DataFrame:
-    """Events whose category, color and gate are in the given lists."""
-    pred = values_predicate(categories, colors, gates)
+    """Events whose category, color and gate are in the given lists.
+
+    A list is a Python list or the first column of a DataFrame, of any length.
+    A short table becomes a list in the filter, which reaches the file scan; a
+    long one is joined, where Spark may filter the scan by its values at run
+    time.  NULL never matches.  An empty Python list filters nothing, while
+    an empty table matches nothing.
+    """
+    lists = {"category": categories, "color": colors, "gate": gates}
+    for column, values in lists.items():
+        if isinstance(values, DataFrame):
+            wanted = values.select(F.col(values.columns[0]).alias(column)).where(F.col(column).isNotNull()).distinct()
+            few = wanted.take(INLINE_VALUES + 1)
+            ev = (ev.where(F.col(column).isin([r[0] for r in few])) if len(few) <= INLINE_VALUES
+                  else ev.join(wanted, column, "left_semi").select(*ev.columns))
+            lists[column] = None
+    pred = values_predicate(*lists.values())
     return ev if pred is None else ev.where(pred)
 
 

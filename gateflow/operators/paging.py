@@ -93,7 +93,7 @@ def with_row_numbers(df: DataFrame, col: str = "row_no") -> DataFrame:
 
 
 def with_file_row_numbers(scan: DataFrame, col: str = "row_no") -> DataFrame:
-    """Number the rows of a file scan 1.. in file order: by file name, then position.
+    """Number the rows of a file scan 1.. in file order: by path, then position.
 
     For output written as ordered part files (`part-00000`, `part-00001`, ...)
     this is the written order, however Spark packs or splits the files when
@@ -101,7 +101,7 @@ def with_file_row_numbers(scan: DataFrame, col: str = "row_no") -> DataFrame:
     `monotonically_increasing_id` counts up; a small table of split sizes
     (one row per split) gives each split's offset.
     """
-    tagged = scan.select("*", F.col("_metadata.file_name").alias("_file"),
+    tagged = scan.select("*", F.col("_metadata.file_path").alias("_file"),
                          F.col("_metadata.file_block_start").alias("_block"),
                          F.monotonically_increasing_id().alias("_mono"))
     splits = tagged.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_size"),

@@ -74,9 +74,9 @@ def daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resample_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly series of vans in the month, with empty hours as 0."""
+    """Hourly series of the month, with empty hours as 0."""
     ev, p = _period_args(spark, root)
-    return stats.resample_counts(ev, **p, unit="hour", categories=["van"])
+    return stats.resample_counts(ev, **p, unit="hour")
 
 
 def weekday_hour_counts(spark: SparkSession, root: str) -> DataFrame:

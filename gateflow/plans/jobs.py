@@ -19,7 +19,7 @@ from gateflow.operators.filters import event_filters
 from gateflow.schema import EVENT_COLUMNS, EVENT_SCHEMA, EXPORT_COLUMNS
 from gateflow.session import ensure_utc, work_dir
 from gateflow.sources import audit as audit_log
-from gateflow.sources.csv_text import WRITE_OPTIONS, read_csv_text
+from gateflow.sources.csv_text import WRITE_OPTIONS, csv_ready, read_csv_text
 from gateflow.sources.events import (distinct_events, read_events, table_exists,
                                      with_event_date, write_events)
 from gateflow.sources.payloads import read_landing
@@ -111,6 +111,37 @@ def ingest_payloads(spark: SparkSession, landing_path: str, table_path: str,
     return _append_new(spark, new, table_path, quarantine=(rejects, qpath))
 
 
+def load_id_keyed_table(spark: SparkSession, stored: DataFrame, raw: DataFrame, table_path: str,
+                        aside_path: str) -> DataFrame:
+    """Load events and then messages into a table whose key is the id alone; returns the table.
+
+    Track ids are unique per gate only, so the first row with an id, in load
+    order, keeps it for good.  Rows without an id, and rows whose id belongs to
+    another gate, go to the table at `aside_path`.  What is stored stays, so
+    loading the same input again changes neither table.  The table's files hold
+    narrow ranges of ids, so a lookup reads few of them.
+    """
+    ensure_utc(spark)
+    rows = ingest.in_load_order(distinct_events(stored.select(*EVENT_COLUMNS)), ingest.payload_events(raw))
+    new = ingest.first_rows(rows.where("insertion_id is not null"), ["insertion_id"], ["place"]).select(*EVENT_COLUMNS)
+    known = table_exists(spark, table_path)
+    if known:
+        new = new.join(spark.read.parquet(table_path).select("insertion_id"), "insertion_id", "left_anti")
+    new = _materialize(new.select(*EVENT_COLUMNS))
+    if not (known and new.isEmpty()):
+        new.repartitionByRange("insertion_id").sortWithinPartitions("insertion_id").write.mode("append").parquet(table_path)
+    loaded = spark.read.parquet(table_path).select(*EVENT_COLUMNS)
+
+    owners = loaded.select("insertion_id", F.col("gate").alias("owner"))
+    aside = (rows.select(*EVENT_COLUMNS).join(owners, "insertion_id", "left")
+             .where(F.col("insertion_id").isNull() | ~F.col("owner").eqNullSafe(F.col("gate"))).select(*EVENT_COLUMNS))
+    known = table_exists(spark, aside_path)
+    aside = _materialize(aside.subtract(spark.read.parquet(aside_path)) if known else aside.distinct())
+    if not (known and aside.isEmpty()):
+        aside.write.mode("append").parquet(aside_path)
+    return loaded
+
+
 def replay_payload_archive(spark: SparkSession, archive_path: str, table_path: str) -> DataFrame:
     """Rebuild an event table from the raw archive alone; two replays are identical."""
     from gateflow.sources.payloads import read_archive
@@ -178,7 +209,7 @@ def _export_csv(rows: DataFrame, order, out_cols, path: str, timestamp_format: s
     observed on the written rows themselves, after the sort.
     """
     obs = Observation("export")
-    ordered = rows.orderBy(*order).select(*out_cols).observe(obs, F.count(F.lit(1)).alias("rows"))
+    ordered = csv_ready(rows.orderBy(*order).select(*out_cols)).observe(obs, F.count(F.lit(1)).alias("rows"))
     if single_file:
         ordered = ordered.coalesce(1)
     (ordered.write.mode("overwrite")
@@ -230,6 +261,54 @@ def export_events(spark: SparkSession, ev: DataFrame, path: str, audit_path: str
     return _read_back(spark, path, schema, EXPORT_COLUMNS, timestamp_format)
 
 
+ROWS_PER_SHEET = 1_048_575  # what a spreadsheet opens, less the header line
+
+
+def export_spreadsheet(spark: SparkSession, ev: DataFrame, path: str, audit_path: str, *,
+                       user: str | None = None, file_name: str = "events", start=None, end=None,
+                       prefixes=None, categories=None, colors=None, gates=None, search=None,
+                       export_type: str = "Full Database", now: dt.datetime | None = None,
+                       rows_per_sheet: int = ROWS_PER_SHEET) -> DataFrame:
+    """Export filtered vehicle events newest first, cut into sheets that a spreadsheet can open.
+
+    Each sheet is one CSV file with a header in its folder `sheet=<n>`; all but
+    the last hold exactly `rows_per_sheet` rows.  The rows are sorted over the
+    cluster and numbered from the sizes of the sorted ranges, so the sheets are
+    written in parallel, each by a task of its own.  Times are text in whole
+    UTC seconds, the fraction cut off.  The audit log gets one row with the
+    rows written.
+
+    Returns the sheets read back, with sheet and row_no (both from 1).
+    """
+    from gateflow.functions.events import is_vehicle
+    from gateflow.operators.paging import newest_first, with_file_row_numbers, with_row_numbers
+    from gateflow.sources.events import within_days
+    if rows_per_sheet < 1:
+        raise ValueError("a sheet has at least one row")
+    ensure_utc(spark)
+    pred = event_filters(start, end, prefixes, categories, colors, gates, search) & is_vehicle()
+    rows = distinct_events(within_days(ev, start, end).where(pred))
+    ordered = _materialize(rows.orderBy(*newest_first()).select(*EXPORT_COLUMNS))
+    sheets = max(1, -(-ordered.count() // rows_per_sheet))
+    place = F.floor((F.col("row_no") - 1) / F.lit(rows_per_sheet)).cast("int")
+    obs = Observation("sheets")
+    cut = (csv_ready(with_row_numbers(ordered).withColumn("timestamp", F.date_format("timestamp", WHOLE_SECONDS_FORMAT)))
+           .withColumn("sheet", place + 1).repartitionById(sheets, F.col("sheet") - 1)
+           .sortWithinPartitions("sheet", "row_no").observe(obs, F.count(F.lit(1)).alias("rows")))
+    cut.select("sheet", *EXPORT_COLUMNS).write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy("sheet").csv(path)
+    filters = _filters_doc(startDate=start, endDate=end, licensePrefix=prefixes, categories=categories,
+                           colors=colors, gates=gates, search=search)
+    audit_log.append_audit(spark, audit_path, file_name, ".csv", export_type, filters,
+                           int(obs.get.get("rows", 0)), user, now)
+    if ordered.isEmpty():
+        return spark.createDataFrame([], ", ".join(["sheet long, row_no long", *(f"{c} string" for c in EXPORT_COLUMNS)]))
+    back = read_csv_text(spark, path, ", ".join([*(f"{c} string" for c in EXPORT_COLUMNS), "sheet int"]))
+    numbered = with_file_row_numbers(back)
+    first = numbered.groupBy("sheet").agg(F.min("row_no").alias("first"))  # one row per sheet
+    return numbered.join(F.broadcast(first), "sheet").select(
+        F.col("sheet").cast("long").alias("sheet"), (F.col("row_no") - F.col("first") + 1).alias("row_no"), *EXPORT_COLUMNS)
+
+
 VISIT_REPORT_COLUMNS = ["insertion_id", "license_plate", "category", "color", "entry_gate",
                         "entry_time_text", "exit_gate", "exit_time_text", "zone", "description",
                         "exit_insertion_id", "duration_seconds", "duration_label", "duration_hours"]

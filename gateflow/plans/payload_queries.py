@@ -70,3 +70,9 @@ def stamp_source_times(spark: SparkSession, root: str) -> DataFrame:
 def gate_message_health(spark: SparkSession, root: str) -> DataFrame:
     """Per gate and day: landed messages, invalid and empty-page shares, rows per page."""
     return ingest.gate_message_health(_payloads(spark, root))
+
+
+def load_id_keyed_table(spark: SparkSession, root: str) -> DataFrame:
+    """The table keyed by id alone, loaded from the stored events and the landed messages."""
+    target = fresh_dir(spark, "by-id")
+    return jobs.load_id_keyed_table(spark, events(spark, root), _payloads(spark, root), target, f"{target}-aside")

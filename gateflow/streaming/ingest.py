@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gateflow.operators import ingest
+from gateflow.sources.csv_text import csv_ready
 from gateflow.sources.events import write_events
 from gateflow.sources.payloads import PAYLOAD_COLUMNS, ARCHIVE_OPTIONS
 from gateflow.streaming.common import payload_stream, with_trigger
@@ -85,7 +86,7 @@ def stream_fan_out(spark: SparkSession, landing_path: str, archive_path: str, mi
         return payload_stream(spark, landing_path, glob, max_files_per_trigger).select(*PAYLOAD_COLUMNS)
 
     archive = with_trigger(
-        source().writeStream.format("csv")
+        csv_ready(source()).writeStream.format("csv")
         .options(**ARCHIVE_OPTIONS)
         .option("path", archive_path).option("checkpointLocation", f"{root}/archive"),
         trigger).start()

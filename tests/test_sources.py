@@ -286,3 +286,29 @@ def test_export_with_whole_seconds(spark, sf_small, scratch):
     assert back.where("timestamp != date_trunc('second', timestamp)").count() == 0
     texts = spark.read.option("header", True).option("multiLine", True).csv(path).select("timestamp")
     assert texts.where(r"timestamp rlike '^[0-9-]{10} [0-9:]{8}$'").count() == back.count() > 0
+
+
+def test_sheets_are_full_and_in_order(spark, scratch):
+    # Times with fractions, repeated rows and odd texts, made up for the test.
+    at = dt.datetime(2025, 3, 1, tzinfo=UTC)
+    texts = ["a", "", " b ", None, 'say "x", y', "two\nlines", "\u0001", "\u0001\u0001z", "Öß"]
+    rows = [(str(i), texts[i % 9], "car" if i % 5 else "pedestrian", texts[(i + 3) % 9],
+             at + dt.timedelta(microseconds=i // 2 * 700_001), f"g{i % 3}", None, texts[(i + 5) % 9]) for i in range(200)]
+    ev = spark.createDataFrame(rows + rows[:40], EVENT_SCHEMA).repartition(7)
+    path, log = os.path.join(scratch, "sheets"), os.path.join(scratch, "audit")
+    back = jobs.export_spreadsheet(spark, ev, path, log, rows_per_sheet=30, user="tester").orderBy("sheet", "row_no").collect()
+    kept = sorted((r for r in rows if r[2] == "car"), key=lambda r: (-r[4].timestamp(), r[5], r[0]))
+    want = [(i // 30 + 1, i % 30 + 1, f"{r[4]:%Y-%m-%d %H:%M:%S}", r[1], r[2], r[3], r[5], r[6], r[7], r[0]) for i, r in enumerate(kept)]
+    assert [tuple(r) for r in back] == want
+    files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".csv")]
+    assert len(files) == 6
+    assert [r.record_count for r in spark.read.parquet(log).collect()] == [160]
+    none = jobs.export_spreadsheet(spark, ev, os.path.join(scratch, "none"), log, categories=["bus"])
+    assert none.columns == ["sheet", "row_no", *jobs.EXPORT_COLUMNS] and none.count() == 0
+
+
+def test_archive_keeps_control_characters(spark, scratch):
+    rows = [("1", "g", dt.datetime(2025, 1, 1, tzinfo=UTC), body) for body in ["\u0001", "", "\u0001\u0001", "x\u0001"]]
+    payloads.archive_payloads(spark.createDataFrame(rows, PAYLOAD_SCHEMA), os.path.join(scratch, "archive"))
+    back = payloads.read_archive(spark, os.path.join(scratch, "archive"))
+    assert sorted(map(str, back.collect())) == sorted(map(str, spark.createDataFrame(rows, PAYLOAD_SCHEMA).collect()))
