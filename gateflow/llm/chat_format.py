@@ -85,10 +85,10 @@ def format_chats(records: DataFrame, record: str = "record") -> DataFrame:
         return F.struct((start + F.length(piece["text"]) + len(END)).alias("at"),
                         F.when(piece["loss"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    return (records.withColumn("pieces", pieces)
+    return (records.withColumn("pieces_of_record", pieces)
             .withColumn("formatted", F.array_join(F.transform(
-                "pieces", lambda p: F.concat(p["opening"], p["text"], F.lit(END))), ""))
-            .withColumn("loss_spans", F.aggregate("pieces", begin, add)["spans"]).drop("pieces", record))
+                "pieces_of_record", lambda p: F.concat(p["opening"], p["text"], F.lit(END))), ""))
+            .withColumn("loss_spans", F.aggregate("pieces_of_record", begin, add)["spans"]).drop("pieces_of_record", record))
 
 
 def read_turns(formatted: Column) -> Column:

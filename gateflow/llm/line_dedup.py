@@ -141,12 +141,13 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Every row and column stays; a document may end up with an empty text.
     """
-    gone = line_groups(docs, percent).where("not kept").groupBy("row").agg(F.collect_set("line_no").alias("gone"))
+    gone = (line_groups(docs, percent).where("not kept").groupBy(F.col("row").alias("row_key_of_text"))
+            .agg(F.collect_set("line_no").alias("lines_gone_of_text")))
     text = F.col("text").cast("string")
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("lines_gone_of_text", i)), "\n")
     keyed = docs.withColumn("row_key_of_text", F.xxhash64(F.col("doc_id"), text))
-    return (keyed.join(gone.withColumnRenamed("row", "row_key_of_text"), "row_key_of_text", "left")
-            .withColumn("text", F.when(F.col("gone").isNull(), text).otherwise(left)).select(*docs.columns))
+    return (keyed.join(gone, "row_key_of_text", "left")
+            .withColumn("text", F.when(F.col("lines_gone_of_text").isNull(), text).otherwise(left)).select(*docs.columns))
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -34,11 +34,10 @@ class TextEncoder:
     encoded in one piece.
     """
 
-    def __init__(self, path: str, remembered: int = 4_000_000):
+    def __init__(self, path: str, remembered: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
         # How the tokenizer hands " A" to its model: with or without the space, in upper or lower case.
         normal = self.tokenizer.normalizer.normalize_str(" A") if self.tokenizer.normalizer else " A"
@@ -122,7 +121,7 @@ def encoder(name: str, folder: str | None = None) -> TextEncoder:
 def encoded_documents(batches, name: str, folder: str | None, end_id: int):
     """(first column's values, flat ids, offsets) for runs of rows of (key, text, ...), `end_id` after each text."""
     for batch in batches:
-        for at, n in text_slices(batch.column(1), 16_000_000):
+        for at, n in text_slices(batch.column(1), 4_000_000):
             part = batch.slice(at, n)
             ids, ends = encoder(name, folder).encode(part.column(1))
             yield part.column(0), np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))

@@ -76,8 +76,9 @@ def test_repeated_lines_equal_all_pairs(spark):
 
 def test_dropping_lines_keeps_rows_and_columns(spark):
     rows = [(1, "same line of some length\nmine alone, quite different"), (2, "same line of some length"), (3, None), (4, "")]
-    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert sorted(map(tuple, got.collect())) == [(1, rows[0][1]), (2, ""), (3, None), (4, "")]
+    docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, gone int")
+    got = drop_repeated_lines(docs)
+    assert sorted(map(tuple, got.collect())) == [(1, rows[0][1], 5), (2, "", 5), (3, None, 5), (4, "", 5)]
 
 
 def test_empty_tables(spark):

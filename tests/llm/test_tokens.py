@@ -13,21 +13,20 @@ from gateflow.llm.packing import binary_lengths, pack_documents
 from gateflow.llm.token_store import decode_rising, encode_rising, read_token_store, select_rising, write_token_store
 from gateflow.llm.tokens import TextEncoder
 
-ODD = ["", None, "a", " a", "a ", "a  ", "  a", "a   b", "a\n b", "a \n\n  b\n", "<|endoftext|> a", "it's  don't",
+ODD = ["", None, "a", " a", "a ", "a  ", "  a", "a   b", "a\n b", "a \n\n  b\n", "<|endoftext|> a", "b <|endoftext|>c <|startoftext|>", "<|ENDOFTEXT|>", "it's  don't",
        "é é b", "日本 語  x", "\t\t", "A\x85 b", "a　b  c", "CAPS Ünder", "x" * 50_000]
 
 
 def whole_texts(folder: str, name: str, texts: list) -> list[list[int]]:
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(folder, name))
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_encode_like_whole_texts(tokenizers_dir, name):
     rng = random.Random(5)
-    texts = ODD + ["".join(rng.choice(" \n\t ab'sé1.#") for _ in range(rng.randrange(14))) for _ in range(5000)]
+    texts = ODD + ["".join(rng.choice([*" \n\t ab'sé1.#", "<|endoftext|>"]) for _ in range(rng.randrange(14))) for _ in range(5000)]
     ids, ends = TextEncoder(os.path.join(tokenizers_dir, name)).encode(pa.array(texts, pa.string()))
     assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == whole_texts(tokenizers_dir, name, texts)
 
