@@ -7,8 +7,10 @@ signatures without dropping a pair:
 1. every item is compared with the most central one under each of its
    signatures, the one that shares signatures with most others; verified links
    merge items into components.  Variants of one original thus meet it here;
-2. only signatures that still hold several components are looked at again,
-   now in all pairs across components.  A bit sketch of each set rules out
+2. in signatures that still hold several components, the items are compared
+   with more central ones of other components;
+3. only signatures that are mixed even then are looked at in all pairs across
+   components.  A bit sketch of each set rules out
    most of them inside the join: each differing bit stands for an element
    that only one of the sets has, so no true link is lost.
 """
@@ -19,7 +21,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateflow.llm.cluster import save
@@ -28,6 +30,9 @@ from gateflow.llm.words import text_slices
 
 SKETCH = [f"s{i}" for i in range(16)]
 ABOUT_SCHEMA = "size long, " + ", ".join(f"{s} long" for s in SKETCH)
+# How many central items of a signature the others are compared with, round by round.
+CENTRES = (1, 16)
+LISTED = 32  # signatures of an item that are kept beside it
 SetsOf = Callable[[pa.Array], list[np.ndarray]]
 TextsOf = Callable[[DataFrame], DataFrame]
 
@@ -100,12 +105,14 @@ def shared_signatures(entries: DataFrame) -> DataFrame:
     return _of_several(entries.select("sig", "id"), "id").distinct()
 
 
-def _with_centres(shared: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of every item and the most central one under each of its signatures."""
-    holders = shared.groupBy("sig").agg(F.count(F.lit(1)).alias("holders"))
-    known = shared.join(holders, "sig").groupBy("id").agg(F.sum("holders").alias("known"))
-    centres = shared.join(known, "id").groupBy("sig").agg(F.max(F.struct("known", "id")).getField("id").alias("centre"))
-    return (shared.join(centres, "sig").where("id != centre")
+def _with_centres(members: DataFrame, centres: int) -> DataFrame:
+    """Pairs (a, b), a < b, of every item and the most central ones of other components under each of its signatures."""
+    holders = members.groupBy("sig").agg(F.count(F.lit(1)).alias("holders"))
+    known = members.join(holders, "sig").groupBy("id").agg(F.sum("holders").alias("known"))
+    order = Window.partitionBy("sig").orderBy(F.desc("known"), F.desc("id"))
+    chosen = (members.join(known, "id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= centres)
+              .select("sig", F.col("id").alias("centre"), F.col("component").alias("around")))
+    return (members.join(chosen, "sig").where("component != around")
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
 
 
@@ -126,24 +133,35 @@ def similar_groups(shared: DataFrame, texts_of: TextsOf, sets_of: SetsOf, percen
         about = save(described(texts, sets_of), "about")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs, read = save(pairs, "pairs"), texts
+        read = texts
         if read is None:
             ids = save(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "ids")
             read = save(texts_of(ids), "texts")
         return _verified(pairs, read, sets_of, percent)
 
-    first = save(_with_centres(shared).join(about.alias("x"), F.col("a") == F.col("x.id"))
-                 .join(about.alias("y"), F.col("b") == F.col("y.id"))
-                 .where(_possible("x", "y", threshold)).select("a", "b"), "first")
-    links = verified(first)
-    groups = connected_components(links)
-
-    labelled = (shared.select("sig", "id").join(groups, "id", "left")
-                .withColumn("component", F.coalesce("component", "id")))
-    mixed = save(_of_several(labelled, "component").join(about, "id"), "mixed")
+    def possible(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(about.alias("x"), F.col("a") == F.col("x.id")).join(about.alias("y"), F.col("b") == F.col("y.id"))
+                .where(_possible("x", "y", threshold)).select("a", "b"))
+
+    members, seen, links = shared.select("sig", "id", F.col("id").alias("component")), None, None
+    for centres in CENTRES:
+        pairs = possible(_with_centres(members, centres))
+        pairs = save(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"), "pairs")
+        found = verified(pairs)
+        seen, links = (pairs, found) if seen is None else (seen.union(pairs), links.union(found))
+        groups = connected_components(links)
+        labelled = (shared.select("sig", "id").join(groups, "id", "left")
+                    .withColumn("component", F.coalesce("component", "id")))
+        members = save(_of_several(labelled, "component"), "mixed")
+
+    # Two items with many signatures in common come out of the join once, under the first of them.
+    sigs = members.groupBy("id").agg(F.collect_set("sig").alias("sigs"))
+    short = sigs.select("id", F.when(F.size("sigs") <= LISTED, F.col("sigs")).alias("sigs"))
+    mixed = save(members.join(about, "id").join(short, "id"), "sketches")
     x, y = mixed.alias("x"), mixed.alias("y")
+    once = F.coalesce(F.array_min(F.array_intersect("x.sigs", "y.sigs")) == F.col("x.sig"), F.lit(True))
     across = (x.join(y, (F.col("x.sig") == F.col("y.sig")) & (F.col("x.id") < F.col("y.id"))
-                     & (F.col("x.component") != F.col("y.component")) & _possible("x", "y", threshold))
+                     & (F.col("x.component") != F.col("y.component")) & _possible("x", "y", threshold) & once)
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-              .join(first, ["a", "b"], "left_anti"))
-    return connected_components(links.union(verified(across)))
+              .join(seen, ["a", "b"], "left_anti"))
+    return connected_components(links.union(verified(save(across, "pairs"))))
