@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gateflow.operators import ingest
+from gateflow.schema import EVENT_COLUMNS
 from gateflow.sources.csv_text import csv_ready
 from gateflow.sources.events import write_events
+from gateflow.sources.key_index import indexed_keys_near, refresh_key_index
 from gateflow.sources.payloads import PAYLOAD_COLUMNS, ARCHIVE_OPTIONS
 from gateflow.streaming.common import payload_stream, with_trigger
 
@@ -24,16 +26,16 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, table_path: str, quaran
 
     Re-running a batch after a failure appends nothing twice: keys already in
     the table are skipped, and the batch's rejects replace its own quarantine
-    partition.
+    partition.  Stored keys come from an index beside the table, so a batch
+    reads as much from a large table as from a small one.
     """
-    from gateflow.plans.jobs import stored_keys
     checked = ingest.validate_payloads(batch)
     rejects = checked.where(~F.col("is_valid")).select("payload_id", "gate", "received_at",
                                                        "raw_json", "reason")
     _write_batch_partition(rejects, quarantine_path, batch_id)
-    new = ingest.ingest_events(batch, stored_keys(spark, table_path)).select(
-        "insertion_id", "license_plate", "category", "color", "timestamp", "gate", "zone", "description")
-    new = new.checkpoint(eager=True)
+    firsts = ingest.ingest_events(batch, None).select(*EVENT_COLUMNS).checkpoint(eager=True)
+    stored = indexed_keys_near(firsts, refresh_key_index(spark, table_path, f"{table_path.rstrip('/')}_keys"))
+    new = firsts if stored is None else ingest.new_events(firsts, stored).checkpoint(eager=True)
     if not new.isEmpty():
         write_events(new, table_path)
 
@@ -49,7 +51,7 @@ def stream_ingest_payloads(spark: SparkSession, landing_path: str, table_path: s
     in `gate=<route>/` folders).
 
     The stream's offsets live in the checkpoint; the event table itself is
-    the de-duplication state (keys are checked against it per batch), so a
+    the de-duplication state (each batch's keys are looked up in it), so a
     restart resumes exactly where the last committed batch ended.
     """
     from gateflow.session import work_dir
