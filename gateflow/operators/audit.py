@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gateflow.functions.jsontext import is_json_object
+
 _FILTERS_SCHEMA = ("startDate string, endDate string, categories array<string>, "
                    "colors array<string>, gates array<string>, licensePrefix string")
 
@@ -27,10 +29,10 @@ def export_history(audit: DataFrame, keep: int | None = 10) -> DataFrame:
 
 
 def _date_part(text) -> F.Column:
-    """The date part of a date or ISO time text, NULL when unreadable."""
+    """The date part of a date or ISO time text, NULL when any of it is unreadable."""
     t = F.trim(text)
     head = F.regexp_extract(t, r"^(\d{4}-\d{2}-\d{2})([T ].*)?$", 1)
-    return F.when(head != "", head.try_cast("date"))
+    return F.when((head != "") & t.try_cast("timestamp").isNotNull(), head.try_cast("date"))
 
 
 def audit_filters(audit: DataFrame) -> DataFrame:
@@ -40,14 +42,10 @@ def audit_filters(audit: DataFrame) -> DataFrame:
     filters is not a JSON object every parsed column is NULL.
     """
     body = F.regexp_replace(F.col("filters"), r"^\s+|\s+$", "")
-    valid = F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    valid = is_json_object(body)
     parsed = F.from_json(body, _FILTERS_SCHEMA)
-    prefix_text = F.get_json_object(body, "$.licensePrefix")
-    prefix_list = F.from_json(prefix_text, "array<string>")
-    prefix_is_list = F.coalesce(F.trim(prefix_text).startswith("["), F.lit(False))
-    prefixes = (F.when(prefix_text.isNull(), F.lit(None).cast("array<string>"))
-                .when(prefix_is_list, prefix_list)
-                .otherwise(F.array(parsed["licensePrefix"])))
+    prefix_list = F.from_json(body, "licensePrefix array<string>")["licensePrefix"]
+    prefixes = F.coalesce(prefix_list, F.when(parsed["licensePrefix"].isNotNull(), F.array(parsed["licensePrefix"])))
 
     def when_valid(c):
         return F.when(valid, c)

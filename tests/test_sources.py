@@ -7,7 +7,7 @@ import os
 
 from gateflow.operators import audit, history
 from gateflow.plans import jobs
-from gateflow.schema import EVENT_COLUMNS, EVENT_SCHEMA, PAYLOAD_SCHEMA
+from gateflow.schema import AUDIT_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA, PAYLOAD_SCHEMA
 from gateflow.sources import payloads
 from gateflow.functions.timeparse import parse_timestamp_text
 
@@ -312,3 +312,19 @@ def test_archive_keeps_control_characters(spark, scratch):
     payloads.archive_payloads(spark.createDataFrame(rows, PAYLOAD_SCHEMA), os.path.join(scratch, "archive"))
     back = payloads.read_archive(spark, os.path.join(scratch, "archive"))
     assert sorted(map(str, back.collect())) == sorted(map(str, spark.createDataFrame(rows, PAYLOAD_SCHEMA).collect()))
+
+
+def test_audit_filters_of_odd_texts(spark):
+    from gateflow.operators.audit import audit_filters
+    # Made-up filter texts and what they mean: valid, start date, prefixes.
+    cases = {
+        '{"licensePrefix": "[AB"}': (True, None, ["[AB"]), '{"licensePrefix": ["A", "B"]}': (True, None, ["A", "B"]),
+        '{"licensePrefix": []}': (True, None, []), '{"licensePrefix": null}': (True, None, None),
+        '{"startDate": "2025-01-01"} junk': (False, None, None), "[1]": (False, None, None), "": (False, None, None),
+        '{"startDate": "2025-01-01Tgarbage"}': (True, None, None),
+        '{"startDate": "2025-01-31T23:59:59.999Z"}': (True, dt.date(2025, 1, 31), None),
+        ' {"startDate": "2025-02-01"}\n': (True, dt.date(2025, 2, 1), None)}
+    at = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    log = spark.createDataFrame([(i, "f", ".csv", "x", text, 1, None, at) for i, text in enumerate(cases)], AUDIT_SCHEMA)
+    got = audit_filters(log).orderBy("id").collect()
+    assert [(r.filters_valid, r.start_date, r.license_prefixes) for r in got] == list(cases.values())
