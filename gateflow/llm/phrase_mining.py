@@ -218,12 +218,14 @@ def phrase_counts(docs: DataFrame, threshold: int = 10, longest: int = 3,
         # Every phrase of this length has now been counted in every shard.
         mine = counts.where(F.col("length") == length)
         total = save(_frequent_phrases(mine, total, threshold) if length > 1 else _frequent_words(mine, threshold), "frequent")
-        done = total if done is None else done.union(total)
+        if done is None:
+            done, often = total, total.select("code")
+        else:
+            done = done.union(total)
         if length < longest:
             active = _marked(active, total.withColumn("length", F.lit(length)), longest)
     words = counts.where("length = 1")
-    named = words.select("code", "lang", "word").join(
-        done.where(F.size("codes") == 1), "code", "left_semi").distinct()
+    named = words.select("code", "lang", "word").join(often, "code", "left_semi").distinct()
     return done.select("codes", "n"), save(named, "words"), save(words.groupBy("lang").agg(F.sum("n").alias("n")), "sizes")
 
 
