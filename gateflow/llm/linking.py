@@ -10,9 +10,9 @@ signatures without dropping a pair:
 2. in signatures that still hold several components, the items are compared
    with more central ones of other components;
 3. only signatures that are mixed even then are looked at in all pairs across
-   components.  A bit sketch of each set rules out
-   most of them inside the join: each differing bit stands for an element
-   that only one of the sets has, so no true link is lost.
+   components.  A bit sketch of each set rules out most of them inside the
+   join: each differing bit stands for an element that only one of the sets
+   has, so no true link is lost.
 """
 
 from __future__ import annotations
