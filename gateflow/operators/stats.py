@@ -321,3 +321,16 @@ def gate_daily_health(ev: DataFrame, lookback_days: int = 7, drop_ratio: float =
                    F.lit("unread_spike")))
     return out.select("gate", "day", "events", "unread_share", "unknown_share", "trailing_events",
                       "trailing_unread_share", flag.alias("flag"))
+
+
+HOURLY_KEY = ["hour", "gate", "category", "color", "zone"]
+
+
+def hourly_event_counts(ev: DataFrame) -> DataFrame:
+    """Events per UTC hour, gate, category, color and zone, NULL being a value of its own.
+
+    Counts of separate sets of events can be added up.  `ev` holds each event once.
+    """
+    micros = F.unix_micros("timestamp")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+    return ev.groupBy(hour.alias("hour"), *HOURLY_KEY[1:]).agg(F.count(F.lit(1)).alias("events"))

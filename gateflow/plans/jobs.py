@@ -369,16 +369,25 @@ def refresh_visits(spark: SparkSession, table_path: str, visits_path: str,
                    appended: DataFrame) -> DataFrame:
     """Bring the visits table up to date after `appended` events joined the event table.
 
+    Only entry days with a changed visit are written again; a batch applied
+    twice changes nothing.
+    """
+    ensure_utc(spark)
+    replace_visits(spark, visits_path, visit_changes(spark, table_path, visits_path, appended))
+    return read_visits(spark, visits_path)
+
+
+def visit_changes(spark: SparkSession, table_path: str, visits_path: str, appended: DataFrame) -> DataFrame:
+    """New and changed visits after `appended` events joined the event table.
+
     A stored visit can change only if it is open or a new exit comes before
     its own, so those are compared with the batch alone.  New entries also need
-    stored exits, read from their own day on.  Only entry days with a changed
-    visit are written again; a batch applied twice changes nothing.
+    stored exits, read from their own day on.
     """
     from gateflow.functions.events import is_entry, is_exit, is_plated
     from gateflow.operators.visits import match_visits
     from gateflow.schema import VISIT_COLUMNS
     from gateflow.sources.events import within_days
-    ensure_utc(spark)
     batch = appended.where(is_plated()).select(*EVENT_COLUMNS)
     plates = batch.select("license_plate").distinct()
     entered, left = batch.agg(F.min(F.when(is_entry(), F.unix_micros("timestamp"))),
@@ -395,16 +404,47 @@ def refresh_visits(spark: SparkSession, table_path: str, visits_path: str,
         since = dt.datetime.fromtimestamp(entered // 1_000_000, UTC)
         exits = within_days(read_events(spark, table_path), since).where(is_exit() & (F.col("timestamp") >= F.lit(since)))
         rows = rows.unionByName(exits.join(plates, "license_plate", "left_semi").select(*EVENT_COLUMNS))
-    changed = _materialize(match_visits(rows).select(*VISIT_COLUMNS).subtract(known.select(*VISIT_COLUMNS)))
+    return _materialize(match_visits(rows).select(*VISIT_COLUMNS).subtract(known.select(*VISIT_COLUMNS)))
+
+
+def replace_visits(spark: SparkSession, visits_path: str, changed: DataFrame) -> None:
+    """Put new and changed visits in place of those with their keys; only their entry days are written again."""
+    from gateflow.schema import VISIT_COLUMNS
+    stored = spark.read.parquet(visits_path)
     days = changed.select(F.to_date("entry_time").alias("entry_date")).distinct()
     keys = changed.select(F.col("entry_gate").alias("new_gate"), F.col("insertion_id").alias("new_id"))
     kept = (stored.join(days, "entry_date", "left_semi")
             .join(keys, [F.col("entry_gate").eqNullSafe(F.col("new_gate")),
                          F.col("insertion_id").eqNullSafe(F.col("new_id"))], "left_anti"))
-    replacement = _materialize(kept.select(*VISIT_COLUMNS).unionByName(changed))
+    replacement = _materialize(kept.select(*VISIT_COLUMNS).unionByName(changed.select(*VISIT_COLUMNS)))
     if not replacement.isEmpty():
         write_visits(replacement, visits_path, mode="dynamic")
-    return read_visits(spark, visits_path)
+
+
+def correct_misread_visits(spark: SparkSession, ev: DataFrame, visits_path: str) -> DataFrame:
+    """Correct the visits table where a misread plate hid a vehicle's exit; returns the changed visits.
+
+    Visits are matched afresh from the events, so a run that is started again
+    finds the same corrections.
+    """
+    from gateflow.operators.plates import plate_misreads
+    from gateflow.operators.visits import match_visits, misread_corrections
+    ensure_utc(spark)
+    matched = _materialize(match_visits(ev))
+    if not table_exists(spark, visits_path):
+        write_visits(matched, visits_path)
+    changed = _materialize(misread_corrections(ev, matched, plate_misreads(ev)))
+    replace_visits(spark, visits_path, changed)
+    return changed
+
+
+def fill_missing_attributes(spark: SparkSession, ev: DataFrame, table_path: str) -> DataFrame:
+    """Write the event table with missing categories and colors filled in, and read it back."""
+    from gateflow.operators import plates
+    ensure_utc(spark)
+    filled = with_event_date(plates.fill_missing_attributes(ev))
+    filled.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(table_path)
+    return spark.read.parquet(table_path).drop("event_date")
 
 
 def mirror_events_jdbc(spark: SparkSession, ev: DataFrame, url: str, table: str,

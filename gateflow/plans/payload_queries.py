@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gateflow.operators import ingest
-from gateflow.plans import jobs
+from gateflow.plans import jobs, nightly
 from gateflow.plans.warehouse import events, table, table_path
 from gateflow.session import ensure_utc, fresh_dir
 from gateflow.sources.payloads import archive_payloads as write_archive
@@ -76,3 +76,16 @@ def load_id_keyed_table(spark: SparkSession, root: str) -> DataFrame:
     """The table keyed by id alone, loaded from the stored events and the landed messages."""
     target = fresh_dir(spark, "by-id")
     return jobs.load_id_keyed_table(spark, events(spark, root), _payloads(spark, root), target, f"{target}-aside")
+
+
+def refresh_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly counts of the stored events, refreshed with the landed messages as one batch."""
+    counts = fresh_dir(spark, "hourly-counts")
+    return nightly.refresh_hourly_counts(spark, _payloads(spark, root), fresh_event_table(spark, root), counts, "landed")
+
+
+def nightly_update(spark: SparkSession, root: str) -> DataFrame:
+    """What one nightly run over the landed messages changes in each stored table."""
+    out = fresh_dir(spark, "nightly")
+    return nightly.nightly_update(spark, _payloads(spark, root), fresh_event_table(spark, root), f"{out}/visits",
+                                  f"{out}/hourly_counts", f"{out}/quarantine", "landed")
