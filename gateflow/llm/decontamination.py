@@ -1,13 +1,14 @@
 """Benchmark decontamination by latent semantic retrieval.
 
 Pieces of the benchmark passages and overlapping windows of the documents are
-TF-IDF vectors, with document frequencies counted over all documents.  An SVD
-of each lot of pieces gives a latent space in which every window is compared
-with every piece by cosine.  A lot has no more pieces than its space has
-directions, so each piece keeps its full length there, however many passages
-the benchmark holds.  Windows that come close are checked word by word: the
-longest common subsequence with the whole passage, and for looser paraphrases
-also with its answer.
+TF-IDF vectors, with document frequencies counted over all documents.  A
+randomised SVD of the pieces, its products spread over the cluster, gives a
+latent space of `rank` directions in which every window is compared with every
+piece.  A piece keeps only part of its length there, so the product of a
+window and a piece is measured against that of the piece with itself: a copy
+scores alike however many passages the benchmark holds.  Windows that come
+close are checked word by word: the longest common subsequence with the whole
+passage, and for looser paraphrases also with its answer.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from gateflow.plans.warehouse import table
 
 WINDOW, STRIDE = 16, 8
 PIECE = 2 * WINDOW  # most words of a passage that windows are compared with at once
+LOT = 256  # pieces of passages in a task of the SVD
+OVERSAMPLE = 8  # directions of the randomised SVD beyond those that are kept
 AROUND = 64  # least number of words on both sides of a window in which the passage is looked for
 
 
@@ -55,16 +58,6 @@ def common_length(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
-@dataclass
-class Space:
-    """The latent space of a lot of pieces."""
-
-    owners: np.ndarray  # passage number per piece
-    rows: np.ndarray  # row of `shares` per term of the block; the last row is for all other words
-    shares: np.ndarray  # what each word adds to a window's product with each piece
-    most: np.ndarray  # largest share per row
-
-
 @dataclass
 class Passages:
     """A block of benchmark passages, small enough for every worker."""
@@ -74,7 +67,9 @@ class Passages:
     answers: list[np.ndarray]
     terms: np.ndarray  # sorted hashes of all their words
     weights: np.ndarray | None = None  # idf per term, and last that of any other word
-    spaces: list[Space] = field(default_factory=list)
+    pieces: list[tuple[int, int, int]] = field(default_factory=list)  # passage number, first word, end
+    basis: np.ndarray | None = None  # latent vector of each term times its weight; zeros for any other word
+    latent: np.ndarray | None = None  # latent vector of each piece over its squared length
 
     def places(self, words: np.ndarray) -> np.ndarray:
         """Term numbers of words; len(terms) for any other word."""
@@ -109,30 +104,66 @@ def _pieces(passages: Passages) -> list[tuple[int, int, int]]:
     return found
 
 
-def _fit(passages: Passages, lots: list[list[tuple[int, int, int]]]):
-    """Rows (lot, terms, shares) with the latent space of each lot."""
+def _vectors(passages: Passages, lot: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(piece, term, value) of the pieces' TF-IDF vectors of length 1, by piece."""
+    size = len(passages.terms) + 1
+    terms = [passages.places(passages.words[i][a:b]) for i, a, b in passages.pieces[lot.start:lot.stop]]
+    cells, times = np.unique(np.repeat(np.arange(len(lot)), [len(t) for t in terms]) * size + np.concatenate(terms), return_counts=True)
+    piece, term = np.divmod(cells, size)
+    values = times * passages.weights[term]
+    return piece, term, values / np.sqrt(np.bincount(piece, values ** 2))[piece]
 
-    def run(batches):
-        for lot in (x for batch in batches for x in batch.column(0).to_pylist()):
-            words = [passages.places(passages.words[i][a:b]) for i, a, b in lots[lot]]
-            terms, at = np.unique(np.concatenate(words), return_inverse=True)
-            vectors = np.zeros((len(words), len(terms)))
-            np.add.at(vectors, (np.repeat(np.arange(len(words)), [len(w) for w in words]), at), passages.weights[terms][at])
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            basis = np.linalg.svd(vectors, full_matrices=False)[2]
-            shares = passages.weights[terms, None] * (basis.T @ (basis @ vectors.T))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lot]), pa.array([terms.astype(np.int64).tobytes()], pa.binary()),
-                 pa.array([shares.astype(np.float32).tobytes()], pa.binary())], names=["lot", "terms", "shares"])
-    return run
 
+def _product(spark: SparkSession, passages: Passages, matrix: np.ndarray, by_term: bool = False) -> np.ndarray:
+    """The matrix of piece vectors times `matrix`, or with `by_term` its transpose times it; each task takes a lot of pieces."""
+    lots = [range(i, min(i + LOT, len(passages.pieces))) for i in range(0, len(passages.pieces), LOT)]
 
-def _space(owners: list[int], terms: np.ndarray, shares: np.ndarray, size: int) -> Space:
-    """The space of a lot whose passages are `owners`, in a block of `size` terms."""
-    rows = np.full(size + 1, len(terms), np.int32)
-    rows[terms] = np.arange(len(terms))
-    shares = np.concatenate([shares.reshape(len(terms), -1), np.zeros((1, len(owners)), np.float32)])
-    return Space(np.array(owners), rows, shares, shares.max(axis=1).astype(float))
+    def run(batches):
+        for lot in (lots[x] for batch in batches for x in batch.column(0).to_pylist()):
+            piece, term, values = _vectors(passages, lot)
+            rows, other = (term, piece + lot.start) if by_term else (piece + lot.start, term)
+            order = np.argsort(rows, kind="stable")
+            found, first = np.unique(rows[order], return_index=True)
+            sums = np.add.reduceat(values[order, None] * matrix[other[order]], first, axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array([found.astype(np.int64).tobytes()], pa.binary()),
+                                              pa.array([sums.astype(np.float32).tobytes()], pa.binary())], names=["rows", "sums"])
+
+    total = np.zeros((len(passages.terms) if by_term else len(passages.pieces), matrix.shape[1]), np.float32)
+    for r in spark.range(0, len(lots), 1, len(lots)).mapInArrow(run, "rows binary, sums binary").toLocalIterator():
+        total[np.frombuffer(r.rows, np.int64)] += np.frombuffer(r.sums, np.float32).reshape(-1, matrix.shape[1])
+    return total
+
+
+def _fit(spark: SparkSession, passages: Passages, rank: int) -> None:
+    """Set the latent space: a randomised SVD with one power iteration.
+
+    Its matrices have a row per piece or term of the block and a column per
+    direction, a size that the block bounds.
+    """
+    wide = min(rank + OVERSAMPLE, len(passages.pieces))
+    sketch = np.random.default_rng(0).standard_normal((len(passages.terms), wide), dtype=np.float32)
+    for _ in range(2):
+        range_of = np.linalg.qr(_product(spark, passages, sketch))[0]
+        sketch = _product(spark, passages, range_of, by_term=True)
+    basis = np.linalg.svd(sketch, full_matrices=False)[0][:, :rank]
+    latent = _product(spark, passages, basis)
+    passages.latent = latent / np.maximum((latent ** 2).sum(axis=1, keepdims=True), 1e-6)
+    passages.basis = np.concatenate([basis * passages.weights[:-1, None], np.zeros((1, basis.shape[1]))]).astype(np.float32)
+
+
+def _near_windows(passages: Passages, term: np.ndarray, starts: np.ndarray, stops: np.ndarray, least: np.ndarray):
+    """(window, passage number) where a window's product with a piece reaches `least` of the piece's own."""
+    longest = np.sqrt((passages.latent ** 2).sum(axis=1).max())
+    owners = np.array([i for i, _, _ in passages.pieces])
+    for at in range(0, len(starts), 1024):
+        lot = slice(at, at + 1024)
+        cells = starts[lot, None] + np.arange(WINDOW)
+        use = np.where(cells < stops[lot, None], term[np.minimum(cells, len(term) - 1)], len(passages.terms))
+        windows = passages.basis[use].sum(axis=1)
+        # No product is larger than that of the two lengths.
+        close = np.flatnonzero(np.sqrt((windows ** 2).sum(axis=1)) * longest >= least[lot])
+        w, p = np.nonzero(windows[close] @ passages.latent.T >= least[lot][close, None])
+        yield from zip((close[w] + at).tolist(), owners[p].tolist())
 
 
 def _search(passages: Passages, cosine: float, exact: float, loose: float):
@@ -154,18 +185,7 @@ def _search(passages: Passages, cosine: float, exact: float, loose: float):
                 stops = np.minimum(starts + WINDOW, ends[owner + 1])
                 whole = np.concatenate([[0], np.cumsum(square)])
                 least = cosine * np.sqrt(np.maximum(whole[stops] - whole[starts], 1e-12))
-                near = set()
-                for space in passages.spaces:
-                    row = space.rows[term]
-                    most = np.concatenate([[0], np.cumsum(space.most[row])])
-                    # No piece has a larger product with a window than the sum of its words' largest shares.
-                    close = np.flatnonzero(most[stops] - most[starts] >= least - 1e-6)
-                    for lot in np.array_split(close, len(close) // 1024 + 1):
-                        cells = starts[lot, None] + np.arange(WINDOW)
-                        inside = cells < stops[lot, None]
-                        use = np.where(inside, row[np.minimum(cells, len(words) - 1)], len(space.shares) - 1)
-                        w, p = np.nonzero(space.shares[use].sum(axis=1) >= least[lot, None])
-                        near.update(zip(lot[w].tolist(), space.owners[p].tolist()))
+                near = set(_near_windows(passages, term, starts, stops, least))
                 found: dict[tuple[int, int], tuple[float, int]] = {}
                 for w, i in near:
                     doc, start, passage = int(owner[w]), int(starts[w]), passages.words[i].tolist()
@@ -195,7 +215,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", co
     order near one place, or `loose` of them and `exact` of its answer's.  The
     answer is the column of that name, otherwise the passage's last quarter.
     Passages go in blocks of about `block` pieces, each a pass over the
-    documents, and the pieces in lots of `rank`.  Null and empty texts contain
+    documents, with a latent space of `rank` directions.  Null and empty texts contain
     nothing; passages without words are never found.
     """
     spark = docs.sparkSession
@@ -226,11 +246,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", co
         seen[list(counts)] = list(counts.values())
         passages.weights = np.log((total + 1) / (seen + 1)) + 0.1
 
-        pieces = _pieces(passages)
-        lots = [pieces[i:i + rank] for i in range(0, len(pieces), rank)]
-        fitted = spark.range(0, len(lots), 1, len(lots)).mapInArrow(_fit(passages, lots), "lot long, terms binary, shares binary")
-        passages.spaces = [_space([i for i, _, _ in lots[r.lot]], np.frombuffer(r.terms, np.int64),
-                                  np.frombuffer(r.shares, np.float32), len(passages.terms)) for r in fitted.collect()]
+        passages.pieces = _pieces(passages)
+        _fit(spark, passages, rank)
         hits = texts.mapInArrow(_search(passages, cosine, exact, loose),
                                 "key long, item_id long, similarity double, first_word long")
         found = hits if found is None else found.union(hits)

@@ -82,12 +82,13 @@ def test_clean_texts_hold_no_random_strings(spark, tokenizers_dir):
     assert [texts[r.doc_id] for r in rows if r.spans] == []
 
 
-def copied_passages(spark, n: int, length: int) -> int:
-    """How many of n invented passages are found in the documents that hold them word for word."""
+def copied_passages(spark, n: int, length: int, changed=()) -> int:
+    """How many of n invented passages are found in the documents that hold them, but for the words at `changed`."""
     rng = random.Random(n)
     words = [f"term{i}" for i in range(3000)]
     items = [(i, " ".join(rng.choices(words, k=length))) for i in range(n)]
-    docs = [(i, " ".join([*rng.choices(words, k=50), text, *rng.choices(words, k=50)])) for i, text in items]
+    said = [(i, ["other" if j in changed else w for j, w in enumerate(text.split())]) for i, text in items]
+    docs = [(i, " ".join([*rng.choices(words, k=50), *text, *rng.choices(words, k=50)])) for i, text in said]
     got = find_passages(spark.createDataFrame(docs, "doc_id long, text string"),
                         spark.createDataFrame(items, "item_id long, text string")).collect()
     return len({r.doc_id for r in got if r.doc_id == r.item_id})
@@ -97,6 +98,10 @@ def test_copies_are_found_however_many_passages_there_are(spark):
     assert copied_passages(spark, 1500, 40) == 1500
 
 
+def test_paraphrases_are_found_with_fewer_directions_than_passages(spark):
+    assert copied_passages(spark, 1000, 40, range(0, 27, 3)) >= 990  # 31 of 40 words left, the last ten among them
+
+
 def test_copies_of_long_passages_are_found(spark):
     assert copied_passages(spark, 60, 600) == 60
 
