@@ -155,11 +155,20 @@ def _near_windows(passages: Passages, term: np.ndarray, starts: np.ndarray, stop
     """(window, passage number) where a window's product with a piece reaches `least` of the piece's own."""
     longest = np.sqrt((passages.latent ** 2).sum(axis=1).max())
     owners = np.array([i for i, _, _ in passages.pieces])
+
+    def latent_sums(firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        cells = firsts[:, None] + np.arange(STRIDE)
+        use = np.where(cells < ends[:, None], term[np.minimum(cells, len(term) - 1)], len(passages.terms))
+        return passages.basis[use].sum(axis=1)
+
     for at in range(0, len(starts), 1024):
         lot = slice(at, at + 1024)
-        cells = starts[lot, None] + np.arange(WINDOW)
-        use = np.where(cells < stops[lot, None], term[np.minimum(cells, len(term) - 1)], len(passages.terms))
-        windows = passages.basis[use].sum(axis=1)
+        first, end = starts[lot], stops[lot]
+        half = latent_sums(first, end)
+        # A window's second half is the first half of the next one, except at the end of a text or lot.
+        last = np.flatnonzero(np.append(first[1:] != first[:-1] + STRIDE, True) | (end < first + WINDOW))
+        windows = half + np.concatenate([half[1:], half[:1]])
+        windows[last] = half[last] + latent_sums(first[last] + STRIDE, end[last])
         # No product is larger than that of the two lengths.
         close = np.flatnonzero(np.sqrt((windows ** 2).sum(axis=1)) * longest >= least[lot])
         w, p = np.nonzero(windows[close] @ passages.latent.T >= least[lot][close, None])
