@@ -20,8 +20,9 @@ follows its own size, not the size of the days it touches.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -105,7 +106,7 @@ def stream_daily_counts(spark: SparkSession, events: DataFrame, staging_path: st
 
 
 DAILY_KEY = ["day"]
-WINDOW_KEY = ["window_start_us"]
+PANE_KEY = ["pane_us"]
 
 
 def read_daily_counts(spark: SparkSession, changes_path: str) -> DataFrame:
@@ -113,12 +114,16 @@ def read_daily_counts(spark: SparkSession, changes_path: str) -> DataFrame:
     return out.select(F.col("day").cast("date"), "entries", "exits")
 
 
-def _window_starts(ts, size_us: int, slide_us: int):
-    """Starts of the sliding windows [s, s + size) holding ts; s is a multiple of slide."""
-    t = F.unix_micros(ts)
+def _micros(span: dt.timedelta) -> int:
+    return span // dt.timedelta(microseconds=1)
+
+
+def _window_starts(t: Column, size_us: int, slide_us: int) -> Column:
+    """Starts of the sliding windows [s, s + size) holding t; s is a multiple of slide."""
+    if slide_us > size_us:
+        raise ValueError("windows may overlap or touch, but not leave gaps")
     last = t - F.pmod(t, F.lit(slide_us))
-    first = last - F.lit(size_us - slide_us)
-    first = first + F.pmod(F.lit(slide_us) - F.pmod(first, F.lit(slide_us)), F.lit(slide_us))
+    first = last - F.floor((last - t + F.lit(size_us - 1)) / F.lit(slide_us)) * F.lit(slide_us)
     return F.sequence(first, last, F.lit(slide_us))
 
 
@@ -126,31 +131,37 @@ def stream_recent_counts(spark: SparkSession, events: DataFrame, staging_path: s
                          checkpoint_path: str, size: dt.timedelta = dt.timedelta(minutes=10),
                          slide: dt.timedelta = dt.timedelta(minutes=1),
                          trigger: dict | None = None) -> StreamingQuery:
-    """Entries and exits of any category over sliding windows (half-open)."""
+    """Entries and exits of any category over sliding windows (half-open).
+
+    An event is counted once, in its pane: the stretch of time that all windows
+    hold whole or not at all.  `read_recent_counts` adds panes up to windows.
+    """
     from gateflow.session import work_dir
     work_dir(spark)
-    size_us = int(size / dt.timedelta(microseconds=1))
-    slide_us = int(slide / dt.timedelta(microseconds=1))
+    if slide > size:
+        raise ValueError("windows may overlap or touch, but not leave gaps")
+    pane = F.lit(math.gcd(_micros(size), _micros(slide)))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new = stage_batch(spark, batch, staging_path, batch_id).where(is_entry() | is_exit())
-        exploded = new.select(F.explode(_window_starts(F.col("timestamp"), size_us, slide_us)).alias("_s"),
-                              is_entry().alias("_in"), is_exit().alias("_out"))
-        delta = exploded.groupBy("_s").agg(F.count_if("_in").alias("entries"), F.count_if("_out").alias("exits"))
-        write_batch(delta.select(F.col("_s").alias("window_start_us"), "entries", "exits"),
-                       changes_path, batch_id)
+        at = F.unix_micros("timestamp")
+        delta = new.groupBy((at - F.pmod(at, pane)).alias("pane_us")).agg(
+            F.count_if(is_entry()).alias("entries"), F.count_if(is_exit()).alias("exits"))
+        write_batch(delta, changes_path, batch_id)
 
     writer = events.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
     return with_trigger(writer, trigger).start()
 
 
-def read_recent_counts(spark: SparkSession, changes_path: str,
-                       size: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
-    size_us = int(size / dt.timedelta(microseconds=1))
-    out = summed_changes(spark, changes_path, WINDOW_KEY).where((F.col("entries") + F.col("exits")) > 0)
-    return out.select(F.timestamp_micros("window_start_us").alias("window_start"),
-                      F.timestamp_micros(F.col("window_start_us") + F.lit(size_us)).alias("window_end"),
-                      "entries", "exits")
+def read_recent_counts(spark: SparkSession, changes_path: str, size: dt.timedelta = dt.timedelta(minutes=10),
+                       slide: dt.timedelta = dt.timedelta(minutes=1)) -> DataFrame:
+    """The windows that hold an entry or exit; size and slide as in the stream."""
+    panes = summed_changes(spark, changes_path, PANE_KEY)
+    start = F.explode(_window_starts(F.col("pane_us"), _micros(size), _micros(slide))).alias("start")
+    windows = panes.select(start, "entries", "exits").groupBy("start").agg(
+        F.sum("entries").alias("entries"), F.sum("exits").alias("exits"))
+    return windows.select(F.timestamp_micros("start").alias("window_start"),
+                          F.timestamp_micros(F.col("start") + F.lit(_micros(size))).alias("window_end"), "entries", "exits")
 
 
 def _feed_version(feed_path: str, batch_id: int) -> str:

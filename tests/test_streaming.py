@@ -187,3 +187,22 @@ def test_activity_feed_keeps_few_versions(spark, scratch):
     got = counts.read_activity_feed(spark, out).orderBy("rank").collect()
     assert [r.insertion_id for r in got] == [r[0] for r in newest]
     assert len([f for f in os.listdir(out) if f.startswith("version=")]) == counts.FEED_VERSIONS
+
+
+def test_windows_that_no_slide_divides_add_up_from_panes(spark, scratch):
+    landing, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    size, slide = dt.timedelta(minutes=7), dt.timedelta(minutes=3)
+    rows = _rows(2, 20, 0)
+    _land(spark, landing, "a", rows + rows[:3])
+    _land(spark, landing, "b", _rows(1, 9, 50))
+    counts.stream_recent_counts(spark, event_stream(spark, landing + "/*", max_files_per_trigger=1), os.path.join(scratch, "staging"),
+                                out, os.path.join(scratch, "ckpt"), size, slide, {"availableNow": True}).awaitTermination()
+    want = {}
+    for r in rows + _rows(1, 9, 50):
+        at, step = int(r[4].timestamp()), 180
+        for start in range(at - at % step, at - 420, -step):
+            entries, exits = want.get(start, (0, 0))
+            want[start] = (entries + r[5].endswith("_in"), exits + r[5].endswith("_out"))
+    got = counts.read_recent_counts(spark, out, size, slide).select(
+        F.unix_seconds("window_start").alias("s"), F.unix_seconds("window_end").alias("e"), "entries", "exits").collect()
+    assert {r.s: (r.entries, r.exits) for r in got} == want and all(r.e - r.s == 420 for r in got)
