@@ -56,8 +56,8 @@ def ensure_utc(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    This is the cluster's ``spark.checkpoint.dir``.  Only when the session has
-    none (a local test session) is a fresh folder made and registered.
+    This is the cluster's ``spark.checkpoint.dir``.  Only a local session that
+    has none gets a fresh folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -65,6 +65,8 @@ def work_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="gateflow-work-")
     sc.setCheckpointDir(local)
     return local
