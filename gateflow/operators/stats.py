@@ -334,3 +334,37 @@ def hourly_event_counts(ev: DataFrame) -> DataFrame:
     micros = F.unix_micros("timestamp")
     hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
     return ev.groupBy(hour.alias("hour"), *HOURLY_KEY[1:]).agg(F.count(F.lit(1)).alias("events"))
+
+
+WEEK_HOURS = 7 * 24
+
+
+def forecast_traffic(ev: DataFrame, as_of: dt.datetime, weeks: int = 8) -> DataFrame:
+    """Vehicles per gate and UTC hour in the week before `as_of` and the one after, with a forecast.
+
+    The forecast of an hour is the mean of the same hour of the week over up to
+    `weeks` weeks before its own week, fewer for a gate that was first seen
+    later.  `events` is NULL in the coming week.  Gates first counted in the
+    week before `as_of` or later are left out.
+    """
+    start = int(as_of.timestamp()) * 1_000_000
+    hour_us = 3_600_000_000
+    at = F.floor((F.unix_micros("timestamp") - F.lit(start)) / F.lit(hour_us)).alias("at")  # hours after as_of
+    counts = (distinct_events(ev.where(F.col("timestamp").isNotNull() & is_vehicle()), "timestamp")
+              .groupBy("gate", at).agg(F.count(F.lit(1)).alias("n")))
+
+    def seen(first: int, end: int) -> Column:
+        return F.coalesce(F.sum(F.when((F.col("at") >= first) & (F.col("at") < end), F.col("n"))), F.lit(0))
+
+    span = weeks * WEEK_HOURS
+    profile = counts.groupBy("gate", F.pmod("at", F.lit(WEEK_HOURS)).alias("slot")).agg(
+        seen(-WEEK_HOURS, 0).alias("events"), seen(-WEEK_HOURS - span, -WEEK_HOURS).alias("tested"), seen(-span, 0).alias("coming"))
+    grid = (counts.groupBy("gate").agg(F.min("at").alias("first")).where(F.col("first") < -WEEK_HOURS)
+            .select("gate", "first", F.explode(F.sequence(F.lit(-WEEK_HOURS), F.lit(WEEK_HOURS - 1))).alias("at"))
+            .withColumn("slot", F.pmod("at", F.lit(WEEK_HOURS))))
+    past = F.col("at") < 0
+    known = F.least(F.lit(weeks), F.ceil((F.when(past, -WEEK_HOURS).otherwise(0) - F.col("first")) / F.lit(WEEK_HOURS)))
+    return grid.join(profile, ["gate", "slot"], "left").select(
+        "gate", F.timestamp_micros(F.lit(start) + F.col("at") * F.lit(hour_us)).alias("hour"),
+        F.when(past, F.coalesce("events", F.lit(0))).alias("events"),
+        (F.coalesce(F.when(past, F.col("tested")).otherwise(F.col("coming")), F.lit(0)) / known).alias("forecast"))

@@ -224,3 +224,10 @@ def site_occupancy(spark: SparkSession, root: str) -> DataFrame:
 def gate_daily_health(spark: SparkSession, root: str) -> DataFrame:
     """Per gate and day: volume and read quality against the gate's previous 7 active days."""
     return stats.gate_daily_health(events(spark, root))
+
+
+def forecast_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles per gate and hour around the day of the newest vehicle event, with a forecast."""
+    ev = events(spark, root)
+    newest = latest_instant(ev.where("category is not null and category != 'pedestrian'"))
+    return stats.forecast_traffic(ev, newest.replace(hour=0, minute=0, second=0, microsecond=0))
