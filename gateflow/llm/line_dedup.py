@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gateflow.llm.cluster import save, ship_package
+from gateflow.llm.cluster import save, ship_package, tidy
 from gateflow.llm.linking import shared_signatures, similar_groups
 from gateflow.llm.words import mix, text_slices
 from gateflow.plans.warehouse import table
@@ -105,16 +105,9 @@ def _lines(docs: DataFrame) -> DataFrame:
             .where(F.trim("line") != "").withColumn("id", F.xxhash64("line")))
 
 
-def line_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """(row, doc_id, line_no, first_doc_id, first_line_no, kept) for each line of `docs` that isn't blank.
-
-    Lines split at newlines and count from 0.  first_* is the earliest line of
-    the group by doc_id (null first) and position; only that one is kept.
-    Null and empty texts have no lines.  Rows repeated in full count as one
-    document.  Lines are told apart by a 64-bit hash.
-    """
-    ship_package(docs.sparkSession)
-    lines = _lines(docs)
+@tidy
+def _similar_lines(docs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """(id, component) for every line text that is linked to another one."""
     signed = save(lines.select("id", "line", "row", "line_no").mapInArrow(
         _sign, "id long, row long, line_no int, bands array<long>"), "lines")
     shared = save(shared_signatures(signed.select(F.explode("bands").alias("sig"), "id")), "bands")
@@ -126,7 +119,20 @@ def line_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         return (_keyed(docs).join(wanted, "row").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
                 .select("w.id", F.get("lines", F.col("w.line_no")).alias("text")))
 
-    groups = similar_groups(shared, texts_of, char_sets, percent)
+    return similar_groups(shared, texts_of, char_sets, percent)
+
+
+def line_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """(row, doc_id, line_no, first_doc_id, first_line_no, kept) for each line of `docs` that isn't blank.
+
+    Lines split at newlines and count from 0.  first_* is the earliest line of
+    the group by doc_id (null first) and position; only that one is kept.
+    Null and empty texts have no lines.  Rows repeated in full count as one
+    document.  Lines are told apart by a 64-bit hash.
+    """
+    ship_package(docs.sparkSession)
+    lines = _lines(docs)
+    groups = _similar_lines(docs, lines, percent)
     place = F.struct("doc_id", "row", "line_no")
     labelled = (lines.select("row", "doc_id", "line_no", "id").join(groups, "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))

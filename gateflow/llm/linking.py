@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gateflow.llm.cluster import save
+from gateflow.llm.cluster import save, tidy
 from gateflow.llm.components import connected_components
 from gateflow.llm.words import text_slices
 
@@ -116,6 +116,7 @@ def _with_centres(members: DataFrame, centres: int) -> DataFrame:
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
 
 
+@tidy
 def similar_groups(shared: DataFrame, texts_of: TextsOf, sets_of: SetsOf, percent: int,
                    about: DataFrame | None = None) -> DataFrame:
     """(id, component) for every item linked to another one.

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gateflow.llm.cluster import save, ship_package
+from gateflow.llm.cluster import save, ship_package, tidy
 from gateflow.llm.linking import ABOUT_SCHEMA, SKETCH, describe, shared_signatures, similar_groups
 from gateflow.llm.words import mix, shingle_sets, text_slices
 from gateflow.plans.warehouse import table
@@ -62,6 +62,7 @@ def _prefixes(words: int, percent: int):
     return run
 
 
+@tidy
 def ngram_components(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of `docs` (doc_id, text).
 

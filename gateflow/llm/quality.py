@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gateflow.llm.cluster import save, ship_package
+from gateflow.llm.cluster import save, ship_package, tidy
 from gateflow.llm.words import text_slices, word_hashes
 from gateflow.plans.warehouse import table
 
@@ -159,6 +159,7 @@ def quality_features(docs: DataFrame) -> DataFrame:
         run, "doc_id long, x array<double>")
 
 
+@tidy
 def score_quality(docs: DataFrame, labels: DataFrame, may_learn: Column, sample: int = 50_000) -> DataFrame:
     """(doc_id, score, predicted) for every row of `docs`; score is the probability of good quality.
 
