@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from gateflow.operators.ingest import new_events
-from gateflow.schema import EVENT_KEY, EVENT_SCHEMA
+from gateflow.schema import EVENT_COLUMNS, EVENT_KEY, EVENT_SCHEMA
 from gateflow.sources.events import write_events
-from gateflow.sources.key_index import BLOCK, indexed_keys_near, refresh_key_index
+from gateflow.sources.key_index import BLOCK, FOLDERS, indexed_keys_near, refresh_key_index
 
 
 def events(spark, ids, gate="g_in"):
@@ -43,3 +45,15 @@ def test_reads_stay_small_as_the_table_grows(spark, scratch):
         read.append(indexed_keys_near(batch, index).count())
     assert read == [1, 1, 1]
     assert spark.read.parquet(f"{index}/keys").select(*EVENT_KEY).distinct().count() == 140
+
+
+def test_many_gates_share_a_fixed_number_of_folders(spark, scratch):
+    table = f"{scratch}/events"
+    ids = spark.range(3000).select(F.concat(F.lit("g"), F.col("id").cast("string"), F.lit("_in")).alias("gate"))
+    rows = events(spark, ["5"]).drop("gate").crossJoin(ids).select(*EVENT_COLUMNS)
+    write_events(rows, table)
+    index = refresh_key_index(spark, table, f"{table}_keys")
+    stored = spark.read.parquet(f"{index}/keys")
+    assert stored.count() == 3000
+    assert stored.select("folder").distinct().count() <= FOLDERS and len(stored.inputFiles()) <= 2 * FOLDERS
+    assert indexed_keys_near(rows, index).count() == 3000
