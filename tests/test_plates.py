@@ -6,8 +6,10 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from gateflow.operators import plates
+from gateflow.operators.plates import _best_neighbour
 from gateflow.operators.visits import match_visits
 from gateflow.plans import history_queries, jobs, visit_queries
 from gateflow.plans.warehouse import events
@@ -128,3 +130,9 @@ def test_vehicle_profiles_equal_a_plain_summary(spark, data_root, scale):
         assert r.days == len({t.date() for t in times})
         assert r.main_gate == min(gates, key=lambda g: (-gates[g], g))
         assert r.mean_seconds == (pytest.approx(sum(closed) / len(closed)) if closed else None)
+
+
+def test_only_forms_with_a_neighbour_are_grouped(spark):
+    rows = [("AB12", 3), ("AB13", 1), ("XY9876", 5), ("QQ555", 2)]  # made up for the test
+    forms = spark.createDataFrame(rows, "form string, n long").select("form", F.struct((-F.col("n")).alias("n"), "form").alias("rank"))
+    assert [(r.form, r.best.form) for r in _best_neighbour(forms, forms).collect()] == [("AB13", "AB12")]
