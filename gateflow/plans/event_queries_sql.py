@@ -100,11 +100,11 @@ SELECT CAST(ts AS DATE) AS day, count(*) AS count FROM kept GROUP BY 1
 """
 
 RESAMPLE_COUNTS_SQL = _EV + """
-, vans AS (SELECT date_trunc('hour', ts) AS bucket FROM month WHERE category = 'van'),
+, hours AS (SELECT date_trunc('hour', ts) AS bucket, count(*) AS n FROM month GROUP BY 1),
 grid AS (
   SELECT unnest(generate_series(min(bucket), max(bucket), INTERVAL 1 HOUR)) AS bucket
-  FROM vans HAVING count(*) > 0)
-SELECT g.bucket, (SELECT count(*) FROM vans v WHERE v.bucket = g.bucket) AS count FROM grid g
+  FROM hours HAVING count(*) > 0)
+SELECT g.bucket, coalesce(h.n, 0) AS count FROM grid g LEFT JOIN hours h ON h.bucket = g.bucket
 """
 
 WEEKDAY_HOUR_COUNTS_SQL = _EV + """
