@@ -168,13 +168,21 @@ def _feed_version(feed_path: str, batch_id: int) -> str:
     return f"{feed_path.rstrip('/')}/version={batch_id % FEED_VERSIONS}"
 
 
+def _at_newest_instants(rows: DataFrame, n: int) -> DataFrame:
+    """The rows at the n newest instants: few of a large batch, and the n newest events are among them."""
+    instants = rows.where("timestamp is not null").select(F.unix_micros("timestamp").alias("at")).distinct()
+    newest = [r.at for r in instants.orderBy(F.desc("at")).limit(n).collect()]
+    return rows if len(newest) < n else rows.where(F.col("timestamp") >= F.timestamp_micros(F.lit(newest[-1])))
+
+
 def stream_activity_feed(spark: SparkSession, events: DataFrame, feed_path: str, checkpoint_path: str,
                          n: int = 10, trigger: dict | None = None) -> StreamingQuery:
     """The n newest vehicle events, kept current.
 
     Each batch merges its vehicle rows with the previous batch's top n and
     keeps the top n (copies dropped by key), written as the batch's version
-    in place of the one FEED_VERSIONS batches ago.  A row that is not in the top n now can never enter it later, so no other
+    in place of the one FEED_VERSIONS batches ago.  Only the rows at the n
+    newest instants are compared in full.  A row that is not in the top n now can never enter it later, so no other
     state is needed, however late rows arrive.
     """
     from gateflow.functions.events import direction
@@ -186,7 +194,7 @@ def stream_activity_feed(spark: SparkSession, events: DataFrame, feed_path: str,
         rows = batch.where(is_vehicle()).select(*EVENT_COLUMNS)
         if batch_id:
             rows = rows.unionByName(spark.read.parquet(_feed_version(feed_path, batch_id - 1)).select(*EVENT_COLUMNS))
-        top = (rows.dropDuplicates(EVENT_KEY).orderBy(*newest_first()).limit(n)
+        top = (_at_newest_instants(rows, n).dropDuplicates(EVENT_KEY).orderBy(*newest_first()).limit(n)
                    .withColumn("rank", F.row_number().over(Window.orderBy(*newest_first())).cast("int"))
                    .withColumn("direction", direction("gate")))
         top.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_feed_version(feed_path, batch_id))

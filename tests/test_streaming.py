@@ -189,6 +189,15 @@ def test_activity_feed_keeps_few_versions(spark, scratch):
     assert len([f for f in os.listdir(out) if f.startswith("version=")]) == counts.FEED_VERSIONS
 
 
+def test_activity_feed_compares_only_the_newest_instants(spark):
+    # invented rows: the newest one is stored five times, one has no time
+    rows = [(str(i), f"P{i}", "car", None, t(f"2024-03-01 0{i}:00:00"), "site_car_in", None, None) for i in range(9)]
+    rows += [rows[-1]] * 4 + [("x", "PX", "car", None, None, "site_car_in", None, None)]
+    ev = spark.createDataFrame(rows, EVENT_SCHEMA)
+    assert sorted(r.insertion_id for r in counts._at_newest_instants(ev, 3).collect()) == ["6", "7", "8", "8", "8", "8", "8"]
+    assert counts._at_newest_instants(ev, 10).count() == len(rows)  # fewer instants than asked for: every row may be shown
+
+
 def test_windows_that_no_slide_divides_add_up_from_panes(spark, scratch):
     landing, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     size, slide = dt.timedelta(minutes=7), dt.timedelta(minutes=3)
