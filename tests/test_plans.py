@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from gateflow.plans import event_queries, visit_queries
@@ -64,3 +66,11 @@ def test_results_do_not_depend_on_partition_count(spark, sf_small, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1] == results[2]
+
+
+def test_visit_matching_shuffles_only_what_it_reads_of_exits(spark, sf_small):
+    from gateflow.operators.visits import match_visits
+    from gateflow.plans.warehouse import events
+    plan = match_visits(events(spark, sf_small))._jdf.queryExecution().optimizedPlan().toString()
+    for column in ("category", "color", "zone", "description"):
+        assert re.search(rf"CASE WHEN NOT [^,]* THEN {column}#\d+ END AS {column}#", plan), column
