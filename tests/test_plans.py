@@ -74,3 +74,13 @@ def test_visit_matching_shuffles_only_what_it_reads_of_exits(spark, sf_small):
     plan = match_visits(events(spark, sf_small))._jdf.queryExecution().optimizedPlan().toString()
     for column in ("category", "color", "zone", "description"):
         assert re.search(rf"CASE WHEN NOT [^,]* THEN {column}#\d+ END AS {column}#", plan), column
+
+
+def test_loading_by_id_parses_messages_once(spark, sf_small, scratch, monkeypatch):
+    from gateflow.operators import ingest
+    from gateflow.plans import jobs
+    from gateflow.plans.warehouse import events, table
+    seen = []
+    monkeypatch.setattr(ingest, "in_load_order", lambda ev, landed, f=ingest.in_load_order: seen.append(landed) or f(ev, landed))
+    jobs.load_id_keyed_table(spark, events(spark, sf_small), table(spark, sf_small, "gate_payloads"), f"{scratch}/by_id", f"{scratch}/aside")
+    assert "from_json" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
