@@ -49,7 +49,8 @@ def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 
 def start_hourly_counts(spark: SparkSession, table_path: str, counts_path: str) -> None:
     """Count the stored events, unless the counts table has them already."""
-    _write_once(hourly_event_counts(distinct_events(read_events(spark, table_path).select(*EVENT_COLUMNS))), counts_path, FIRST_BATCH)
+    stored = distinct_events(read_events(spark, table_path), "timestamp", *HOURLY_KEY[1:])
+    _write_once(hourly_event_counts(stored), counts_path, FIRST_BATCH)
 
 
 def refresh_hourly_counts(spark: SparkSession, raw: DataFrame, table_path: str, counts_path: str, batch: str) -> DataFrame:

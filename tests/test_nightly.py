@@ -73,3 +73,11 @@ def test_counts_keep_null_as_a_value(spark):
     from gateflow.schema import EVENT_SCHEMA
     got = hourly_event_counts(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()
     assert [tuple(r) for r in got] == [(None, "g_in", None, "red", None, 2)] and len(HOURLY_KEY) == 5
+
+
+def test_first_counts_read_only_the_columns_they_need(spark, sf_small, monkeypatch):
+    counted = []
+    monkeypatch.setattr(nightly, "_write_once", lambda rows, path, batch: counted.append(rows))
+    nightly.start_hourly_counts(spark, f"{sf_small}/gate_events.parquet", "unused")
+    plan = counted[0]._jdf.queryExecution().executedPlan().toString()
+    assert "category" in plan and "license_plate" not in plan and "description" not in plan
