@@ -4,9 +4,9 @@ Rows can be stored days after newer rows, and a row can be stored twice, so
 a watermark would either drop late rows or keep state for ever.  Counts are
 additive, so each micro-batch
 
-1. keeps the batch's rows that no earlier batch has seen (checked against a
-   staging copy of the events, read only for the days the batch touches),
-   and stages them under its own `batch_id`, replacing what it staged before
+1. keeps the batch's countable events that no earlier batch has seen (checked
+   against the staged keys, read only for the days the batch touches), and
+   stages their keys under its own `batch_id`, replacing what it staged before
    if the batch runs again after a failure;
 2. counts just those new rows per day or per window, and writes the counts
    to a change log under `batch_id=<n>`, again replacing its own folder.
@@ -30,7 +30,7 @@ from gateflow.functions.events import is_entry, is_exit, is_vehicle
 from gateflow.schema import EVENT_COLUMNS, EVENT_KEY
 from gateflow.sources.events import table_exists
 from gateflow.streaming.common import with_trigger
-from gateflow.streaming.staging import stage_batch, write_batch
+from gateflow.streaming.staging import stage_new, write_batch
 
 # Versions of the activity feed that stay on disk, so readers of one aren't cut off by the next.
 FEED_VERSIONS = 3
@@ -95,9 +95,9 @@ def stream_daily_counts(spark: SparkSession, events: DataFrame, staging_path: st
     work_dir(spark)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new = stage_batch(spark, batch, staging_path, batch_id)
-        veh = new.where(is_vehicle() & (is_entry() | is_exit()))
-        delta = (veh.groupBy(F.col("event_date").alias("day"))
+        counted = batch.where(is_vehicle() & (is_entry() | is_exit()))
+        new = stage_new(spark, counted, EVENT_KEY, staging_path, batch_id)
+        delta = (new.groupBy(F.col("event_date").alias("day"))
                     .agg(F.count_if(is_entry()).alias("entries"), F.count_if(is_exit()).alias("exits")))
         write_batch(delta, changes_path, batch_id)
 
@@ -143,7 +143,7 @@ def stream_recent_counts(spark: SparkSession, events: DataFrame, staging_path: s
     pane = F.lit(math.gcd(_micros(size), _micros(slide)))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new = stage_batch(spark, batch, staging_path, batch_id).where(is_entry() | is_exit())
+        new = stage_new(spark, batch.where(is_entry() | is_exit()), [*EVENT_KEY, "timestamp"], staging_path, batch_id)
         at = F.unix_micros("timestamp")
         delta = new.groupBy((at - F.pmod(at, pane)).alias("pane_us")).agg(
             F.count_if(is_entry()).alias("entries"), F.count_if(is_exit()).alias("exits"))

@@ -9,7 +9,7 @@ doesn't grow with the number of past batches.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,27 @@ def stage_batch(spark: SparkSession, batch: DataFrame, staging_path: str, batch_
     return rows
 
 
+def stage_new(spark: SparkSession, events: DataFrame, columns: Sequence[str], staging_path: str, batch_id: int) -> DataFrame:
+    """The events that no earlier batch staged, once each, with their day and `columns`; staged under this batch's id.
+
+    For jobs that need few columns: those hold the key, so copies are equal in
+    them.  Copies in the batch and events staged before fall out in one
+    aggregation, and only days that the batch touches are read.  The rows come
+    back from what was staged, so a batch that runs again finds the same ones.
+    """
+    rows = with_event_date(events.where(F.col("timestamp").isNotNull())).select("event_date", *columns)
+    days = event_days(rows)
+    found, seen = rows.withColumn("is_new", F.lit(True)), staged_events(spark, staging_path, days, batch_id - 1)
+    if seen is not None:
+        found = found.unionByName(seen.select("event_date", *columns, F.lit(False).alias("is_new")))
+    new = found.groupBy("event_date", *columns).agg(F.min("is_new").alias("is_new")).where("is_new").drop("is_new")
+    (new.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "event_date")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date", "batch_id").parquet(staging_path))
+    staged = staged_events(spark, staging_path, days, batch_id)
+    return new if staged is None else staged.where(F.col("batch_id") == batch_id).select("event_date", *columns)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch's results to its own folder of a log, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")

@@ -74,6 +74,15 @@ def test_daily_counts_survive_a_replayed_batch(spark, scratch):
     assert staged.count() == staged.select("gate", "insertion_id").distinct().count()
 
 
+def test_daily_counts_stage_only_the_keys_that_they_count(spark, scratch):
+    landing, staging, out = (os.path.join(scratch, x) for x in ("in", "staging", "out"))
+    _land(spark, landing, "a", _rows(2, 20, 0))
+    counts.stream_daily_counts(spark, event_stream(spark, landing), staging, out, os.path.join(scratch, "ckpt")).awaitTermination()
+    staged = spark.read.parquet(staging)
+    assert set(staged.columns) == {"gate", "insertion_id", "event_date", "batch_id"}
+    assert staged.count() == sum(r[2] != "pedestrian" for r in _rows(2, 20, 0))
+
+
 def test_visit_stream_survives_a_replayed_batch(spark, scratch):
     landing, ckpt, staging, out = (os.path.join(scratch, x) for x in ("in", "ckpt", "staging", "out"))
     rows = _rows(2, 30, 0)
@@ -212,6 +221,7 @@ def test_windows_that_no_slide_divides_add_up_from_panes(spark, scratch):
         for start in range(at - at % step, at - 420, -step):
             entries, exits = want.get(start, (0, 0))
             want[start] = (entries + r[5].endswith("_in"), exits + r[5].endswith("_out"))
+    assert set(spark.read.parquet(os.path.join(scratch, "staging")).columns) == {"gate", "insertion_id", "timestamp", "event_date", "batch_id"}
     got = counts.read_recent_counts(spark, out, size, slide).select(
         F.unix_seconds("window_start").alias("s"), F.unix_seconds("window_end").alias("e"), "entries", "exits").collect()
     assert {r.s: (r.entries, r.exits) for r in got} == want and all(r.e - r.s == 420 for r in got)
