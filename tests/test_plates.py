@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections import Counter, defaultdict
 
@@ -90,6 +91,18 @@ def test_corrected_visits_equal_a_plain_search(spark, data_root, scale, scratch)
     assert want
 
 
+def test_a_new_visits_table_is_written_once(spark, scratch, monkeypatch):
+    # invented events: the exit's plate was misread, other events show which plate is meant
+    rows = [(str(i), plate, "car", "white", dt.datetime(2025, 1, 1, hour, i, tzinfo=dt.timezone.utc), gate, "1", "d")
+            for i, (plate, hour, gate) in enumerate([("AB123", 7, "s_car_in"), ("AB123", 8, "s_car_in"), ("AB12", 9, "s_car_out")])]
+    written = []
+    monkeypatch.setattr(jobs, "write_visits", lambda *args, write=jobs.write_visits, **more: written.append(args) or write(*args, **more))
+    jobs.correct_misread_visits(spark, spark.createDataFrame(rows, EVENT_SCHEMA), f"{scratch}/visits")
+    assert len(written) == 1
+    assert sorted((r.insertion_id, r.exit_insertion_id) for r in jobs.read_visits(spark, f"{scratch}/visits").collect()) == [
+        ("0", "2"), ("1", "2")]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_filled_attributes_equal_a_plain_count(spark, data_root, scale):
     root = f"{data_root}/{scale}"
