@@ -59,7 +59,8 @@ def refresh_key_index(spark: SparkSession, table_path: str, index_path: str) ->
     new = [f for f in files if f.rsplit("/", 1)[-1] not in known]
     if new:
         keys = spark.read.parquet(*new) if known else read_events(spark, table_path)
-        (keys.select(*EVENT_KEY).distinct().withColumn("block", _block()).withColumn("folder", _folder())
+        # the table holds each event once; a key kept twice would do no harm
+        (keys.select(*EVENT_KEY).withColumn("block", _block()).withColumn("folder", _folder())
          .hint("rebalance", "folder").write.mode("append").partitionBy("folder").parquet(f"{current}/keys"))
         spark.createDataFrame([(n,) for n in sorted(_names(new))], "name string").write.mode("append").parquet(f"{current}/files")
     return current
