@@ -15,6 +15,9 @@ Reading sums the change log per day or window.  A re-run batch finds the
 same new rows (only earlier batches count as seen) and writes the same
 counts, so a restart neither loses nor double counts, and a batch's cost
 follows its own size, not the size of the days it touches.
+
+The stream itself selects the few columns that are counted: a batch is read
+more than once, and Spark can't leave out columns of its files any more.
 """
 
 from __future__ import annotations
@@ -94,14 +97,15 @@ def stream_daily_counts(spark: SparkSession, events: DataFrame, staging_path: st
     from gateflow.session import work_dir
     work_dir(spark)
 
+    counted = events.where(is_vehicle() & (is_entry() | is_exit())).select(*EVENT_KEY, "timestamp")
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.where(is_vehicle() & (is_entry() | is_exit()))
-        new = stage_new(spark, counted, EVENT_KEY, staging_path, batch_id)
+        new = stage_new(spark, batch, EVENT_KEY, staging_path, batch_id)
         delta = (new.groupBy(F.col("event_date").alias("day"))
                     .agg(F.count_if(is_entry()).alias("entries"), F.count_if(is_exit()).alias("exits")))
         write_batch(delta, changes_path, batch_id)
 
-    writer = events.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
+    writer = counted.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
     return with_trigger(writer, trigger).start()
 
 
@@ -141,15 +145,16 @@ def stream_recent_counts(spark: SparkSession, events: DataFrame, staging_path: s
     if slide > size:
         raise ValueError("windows may overlap or touch, but not leave gaps")
     pane = F.lit(math.gcd(_micros(size), _micros(slide)))
+    counted = events.where(is_entry() | is_exit()).select(*EVENT_KEY, "timestamp")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new = stage_new(spark, batch.where(is_entry() | is_exit()), [*EVENT_KEY, "timestamp"], staging_path, batch_id)
+        new = stage_new(spark, batch, [*EVENT_KEY, "timestamp"], staging_path, batch_id)
         at = F.unix_micros("timestamp")
         delta = new.groupBy((at - F.pmod(at, pane)).alias("pane_us")).agg(
             F.count_if(is_entry()).alias("entries"), F.count_if(is_exit()).alias("exits"))
         write_batch(delta, changes_path, batch_id)
 
-    writer = events.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
+    writer = counted.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
     return with_trigger(writer, trigger).start()
 
 
