@@ -14,7 +14,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gateflow.schema import EVENT_COLUMNS, EVENT_KEY
 from gateflow.sources.events import table_exists, with_event_date
 
 
@@ -32,23 +31,14 @@ def staged_events(spark: SparkSession, staging_path: str, days: Iterable[dt.date
     return spark.read.option("basePath", root).parquet(*folders).where(F.col("batch_id") <= upto)
 
 
-def stage_batch(spark: SparkSession, batch: DataFrame, staging_path: str, batch_id: int) -> DataFrame:
-    """The batch's rows that no earlier batch staged, staged under this batch's id.
+def stage_rows(rows: DataFrame, staging_path: str, batch_id: int) -> None:
+    """Stage a batch's rows, with their day, as they come: no shuffle, and copies stay.
 
-    Copies share a row's instant and so its day.  A batch that runs again finds
-    the same new rows and replaces what it staged before.
+    A batch that runs again replaces what it staged before.
     """
-    rows = with_event_date(batch.where(F.col("timestamp").isNotNull()).select(*EVENT_COLUMNS).distinct())
-    rows = rows.checkpoint(eager=True)
-    seen = staged_events(spark, staging_path, event_days(rows), batch_id - 1)
-    if seen is not None:
-        seen = seen.select(*(F.col(c).alias(f"seen_{c}") for c in EVENT_KEY))
-        same = [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in EVENT_KEY]
-        rows = rows.join(seen, same, "left_anti").checkpoint(eager=True)
     (rows.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "batch_id").parquet(staging_path))
-    return rows
 
 
 def stage_new(spark: SparkSession, events: DataFrame, columns: Sequence[str], staging_path: str, batch_id: int) -> DataFrame:
@@ -65,9 +55,7 @@ def stage_new(spark: SparkSession, events: DataFrame, columns: Sequence[str], st
     if seen is not None:
         found = found.unionByName(seen.select("event_date", *columns, F.lit(False).alias("is_new")))
     new = found.groupBy("event_date", *columns).agg(F.min("is_new").alias("is_new")).where("is_new").drop("is_new")
-    (new.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "event_date")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date", "batch_id").parquet(staging_path))
+    stage_rows(new.hint("rebalance", "event_date"), staging_path, batch_id)
     staged = staged_events(spark, staging_path, days, batch_id)
     return new if staged is None else staged.where(F.col("batch_id") == batch_id).select("event_date", *columns)
 

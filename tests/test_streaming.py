@@ -167,6 +167,20 @@ def test_folding_the_change_log_keeps_the_counts(spark, scratch):
     assert sorted(map(tuple, counts.read_daily_counts(spark, out).collect())) == want
 
 
+def test_visit_stream_writes_what_describes_an_entry_once(spark, scratch):
+    landing, ckpt, staging, out = (os.path.join(scratch, x) for x in ("in", "ckpt", "staging", "out"))
+    # invented events: an entry whose exit comes in the next batch
+    for name, row in (("a", ("1", "AA", "car", "white", t("2024-03-01 08:00:00"), "s_car_in", "1", "d")),
+                      ("b", ("2", "AA", "car", "white", t("2024-03-01 09:00:00"), "s_car_out", "1", "d"))):
+        _land(spark, landing, name, [row])
+        visits.stream_visits(spark, event_stream(spark, landing), staging, out, ckpt).awaitTermination()
+    assert set(spark.read.parquet(staging).columns) == {"license_plate", "timestamp", "gate", "insertion_id",
+                                                        "event_date", "batch_id"}
+    assert [r.color for r in spark.read.parquet(out).orderBy("batch_id").collect()] == ["white", None]
+    assert [(r.color, r.exit_insertion_id, r.duration) for r in visits.read_stream_visits(spark, out).collect()] == [
+        ("white", "2", 3600.0)]
+
+
 def test_late_rows_correct_visits_already_emitted(spark, scratch):
     landing, ckpt, staging, out = (os.path.join(scratch, x) for x in ("in", "ckpt", "staging", "out"))
 
